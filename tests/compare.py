@@ -46,6 +46,11 @@ def _sort_key(row):
     return out
 
 
+def _magnitude(row) -> float:
+    nums = [abs(float(v)) for v in row if isinstance(v, (int, float)) and not isinstance(v, bool)]
+    return max(nums, default=0.0)
+
+
 def _close(a, b, rel=1e-9, abs_tol=1e-9):
     if a is None or b is None:
         return a is None and b is None
@@ -65,5 +70,9 @@ def assert_same_rows(df, data_dir: str, sql: str, rel: float = 1e-9) -> int:
     expected.sort(key=_sort_key)
     for a, e in zip(actual, expected):
         assert len(a) == len(e)
-        assert all(_close(x, y, rel) for x, y in zip(a, e)), (a, e)
+        # Sums of doubles differ in their last bits with the summation order; a
+        # difference of two large sums keeps that noise, so the absolute
+        # tolerance follows the largest value in the row.
+        noise = 1e-12 * max(_magnitude(a), _magnitude(e))
+        assert all(_close(x, y, rel, max(1e-9, noise)) for x, y in zip(a, e)), (a, e)
     return len(actual)
