@@ -59,7 +59,7 @@ class Output:
     partition_by: Sequence[str] = field(default_factory=tuple)
 
 
-def _stage_and_publish(store: Store, job: str, lo: int | None, hi: int, outputs: Sequence[Output]) -> list[str]:
+def stage_and_publish(store: Store, job: str, lo: int | None, hi: int, outputs: Sequence[Output]) -> list[str]:
     """Steps 2 and 3 of a run: stage every output (unless already staged), then publish.
 
     Returns the staging folders written by this call.
@@ -105,14 +105,14 @@ def run_job(
         elif lo is not None and hi <= lo:
             return None
         store.start_run(job, lo, hi)
-    made = _stage_and_publish(store, job, lo, hi, outputs(cursor_slice(source, lo, hi, ts=ts)))
+    made = stage_and_publish(store, job, lo, hi, outputs(cursor_slice(source, lo, hi, ts=ts)))
     store.set_cursor(job, hi)
     for path in made:
         store.remove_own(path)
     return lo, hi
 
 
-def _touched(stored: DataFrame, delta: DataFrame) -> DataFrame:
+def touched_days(stored: DataFrame, delta: DataFrame) -> DataFrame:
     """Stored rows on the days the delta touches (pruned to those day partitions)."""
     return stored.join(delta.select("day").distinct(), "day", "left_semi")
 
@@ -120,7 +120,7 @@ def _touched(stored: DataFrame, delta: DataFrame) -> DataFrame:
 # -- prices --------------------------------------------------------------------------
 
 
-def _merge_closes(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_closes(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The newer close per key of stored and new rows, by ``(ts, logindex)``."""
     cols = stored.columns
     return keep_last(stored.unionByName(new.select(*cols)), keys, order=("ts", "logindex"))
@@ -136,8 +136,8 @@ def refresh_daily_prices(store: Store, swaps: DataFrame, hi: int | None = None):
     def outputs(new_swaps: DataFrame) -> list[Output]:
         def merged(_: dict) -> DataFrame:
             new = price_ops.daily_close(new_swaps)
-            stored = _touched(store.read("daily_prices", schemas.DAILY_PRICES), new)
-            return _merge_closes(stored, new, ["token", "day"])
+            stored = touched_days(store.read("daily_prices", schemas.DAILY_PRICES), new)
+            return merge_closes(stored, new, ["token", "day"])
 
         return [Output("daily_prices", schemas.DAILY_PRICES, merged, "daily_prices", DAY_PARTITIONED)]
 
@@ -155,7 +155,7 @@ def refresh_hourly_prices(store: Store, swaps: DataFrame, now: int | None = None
     def outputs(new_swaps: DataFrame) -> list[Output]:
         def merged(_: dict) -> DataFrame:
             new = price_ops.hourly_close(new_swaps)
-            return _merge_closes(store.read("hourly_prices", schemas.HOURLY_PRICES), new, ["token", "bucket"])
+            return merge_closes(store.read("hourly_prices", schemas.HOURLY_PRICES), new, ["token", "bucket"])
 
         return [Output("hourly_prices", schemas.HOURLY_PRICES, merged, "hourly_prices")]
 
@@ -179,7 +179,7 @@ def roll_up_prices(store: Store, per_day: bool = False) -> None:
     stamp = int(time.time() * 1000)
     staging = store.staging("roll_up", None, stamp, "daily_prices")
     merged = merge_replace(
-        _touched(store.read("daily_prices", schemas.DAILY_PRICES), moved),
+        touched_days(store.read("daily_prices", schemas.DAILY_PRICES), moved),
         moved,
         ["token", "day"],
         ["ts", "logindex", "price_usd"],
@@ -193,18 +193,19 @@ def roll_up_prices(store: Store, per_day: bool = False) -> None:
 # -- swap flows and balances -------------------------------------------------------------
 
 
-def _flow_outputs(
+def flow_outputs(
     store: Store,
-    delta: Callable[[], DataFrame],
+    delta: Callable[[dict[str, DataFrame]], DataFrame],
     prefix: str,
     balances_schema: T.StructType,
     extra: Sequence[Output] = (),
 ) -> list[Output]:
+    """Stage one delta of daily flows, then merge it into stored daily flows and balances."""
     flows_table, balances_table = f"{prefix}_daily_flows", f"{prefix}_balances"
 
     def flows(staged: dict) -> DataFrame:
         d = staged["delta"]
-        stored = _touched(store.read(flows_table, schemas.DAILY_FLOWS), d)
+        stored = touched_days(store.read(flows_table, schemas.DAILY_FLOWS), d)
         return merge_add(stored, d, FLOW_KEY, ["amount"])
 
     def balances(staged: dict) -> DataFrame:
@@ -213,7 +214,7 @@ def _flow_outputs(
         return merge_add(store.read(balances_table, balances_schema), d, BALANCE_KEY, ["balance"])
 
     return [
-        Output("delta", schemas.DAILY_FLOWS, lambda _: delta()),
+        Output("delta", schemas.DAILY_FLOWS, delta),
         Output(flows_table, schemas.DAILY_FLOWS, flows, flows_table, DAY_PARTITIONED),
         Output(balances_table, balances_schema, balances, balances_table),
         *extra,
@@ -228,8 +229,8 @@ def refresh_swap_flows(store: Store, swaps: DataFrame, hi: int | None = None):
     """
 
     def outputs(new_swaps: DataFrame) -> list[Output]:
-        return _flow_outputs(
-            store, lambda: position_ops.swap_daily_flows(new_swaps), "swap", schemas.BALANCES
+        return flow_outputs(
+            store, lambda _: position_ops.swap_daily_flows(new_swaps), "swap", schemas.BALANCES
         )
 
     return run_job(store, SWAP_FLOWS_JOB, swaps, outputs, hi)
@@ -272,9 +273,9 @@ def refresh_transfer_flows(
 
     def outputs(new_transfers: DataFrame) -> list[Output]:
         extra = [] if token_prices is None else [_net_worth_output(store, token_prices, "transfer_balances")]
-        return _flow_outputs(
+        return flow_outputs(
             store,
-            lambda: _transfer_delta(new_transfers, token_decimals),
+            lambda _: _transfer_delta(new_transfers, token_decimals),
             "transfer",
             schemas.TRANSFER_BALANCES,
             extra,
