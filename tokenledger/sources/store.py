@@ -93,6 +93,10 @@ class Store:
         return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
     def write(self, df: DataFrame, path: str, partition_by: Sequence[str] = (), dynamic: bool = False) -> None:
+        if partition_by:
+            # Gather each partition's rows into few tasks so that a day folder
+            # gets few files; adaptive execution still splits a very large day.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
