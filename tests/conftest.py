@@ -7,7 +7,10 @@ from tokenledger.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(master="local[4]", shuffle_partitions=8)
+    warehouse = str(tmp_path_factory.mktemp("warehouse"))
+    session = build_session(
+        master="local[4]", shuffle_partitions=8, extra={"spark.sql.warehouse.dir": warehouse}
+    )
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session

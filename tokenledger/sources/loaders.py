@@ -67,7 +67,7 @@ def _load_events(
     clean = accepted.dropDuplicates(key).withColumn("day", utc_day("ts"))
     store.write(rejected, store.path(f"quarantine_{name}"))
     store.write(clean, store.path(name), ("day",), dynamic=True)
-    return store.spark.read.parquet(store.path(name)).select(*clean.columns)
+    return store.spark.read.schema(clean.schema).parquet(store.path(name)).select(*clean.columns)
 
 
 def load_swaps(spark: SparkSession, source: str, store: Store) -> DataFrame:
@@ -108,3 +108,26 @@ def load_lookup_tables(spark: SparkSession, sources: dict[str, str], store: Stor
     for part in counts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL of the accepted rows and of the lookup load counts.
+
+LOAD_TRANSFERS_SQL = """
+SELECT DISTINCT ts, from_addr, to_addr, address, value, tx_hash, log_index,
+       CAST(make_timestamp(ts * 1000000) AS DATE) AS day
+FROM transfers
+WHERE ts IS NOT NULL AND address IS NOT NULL AND tx_hash IS NOT NULL AND log_index IS NOT NULL
+  AND regexp_full_match(value, '[0-9]{1,78}')"""
+
+LOAD_SWAPS_SQL = """
+SELECT DISTINCT *, CAST(make_timestamp(ts * 1000000) AS DATE) AS day
+FROM swaps
+WHERE ts IS NOT NULL AND logindex IS NOT NULL AND pair_id IS NOT NULL
+  AND NOT coalesce(token0_inbalance < 0 OR token1_inbalance < 0, false)
+  AND NOT coalesce(token0_outbalance > 0 OR token1_outbalance > 0, false)"""
+
+LOAD_LOOKUP_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows_read, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS rows_written"
+    for name in ("pairs", "token_decimals", "token_prices", "weth_history")
+)
