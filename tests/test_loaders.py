@@ -9,10 +9,10 @@ def test_load_swaps_and_transfers(spark, data_dir, tmp_path):
     swaps = loaders.load_swaps(spark, input_path(data_dir, "swaps"), store)
     assert_same_rows(swaps, data_dir, loaders.LOAD_SWAPS_SQL)
     transfers = loaders.load_transfers(spark, input_path(data_dir, "transfers"), store)
-    assert_same_rows(transfers, data_dir, loaders.LOAD_TRANSFERS_SQL)
+    first = assert_same_rows(transfers, data_dir, loaders.LOAD_TRANSFERS_SQL)
     # Loading again gives the same table.
     again = loaders.load_transfers(spark, input_path(data_dir, "transfers"), store)
-    assert again.count() == transfers.count()
+    assert assert_same_rows(again, data_dir, loaders.LOAD_TRANSFERS_SQL) == first
     quarantined = spark.read.parquet(store.path("quarantine_transfers"))
     assert quarantined.where("reason IS NULL").count() == 0
 
