@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenledger.functions import ZERO_ADDRESS, is_raw_amount, scaled_amount, utc_day
-from tokenledger.operators.events import TRANSFER_KEY
+from tokenledger.operators.events import distinct_transfers
 from tokenledger.operators.positions import approx_distinct, sum_balances, sum_daily_flows
 from tokenledger.schemas import LOOKBACK_DAYS
 
@@ -33,18 +33,17 @@ def chain_decimals(token_decimals: DataFrame, chain_id: int = 1) -> DataFrame:
     )
 
 
-def scale_transfers(transfers: DataFrame, token_decimals: DataFrame, chain_id: int = 1) -> DataFrame:
-    """Whole-token amounts of valid transfers of tokens with decimals on ``chain_id``.
+def scaled_rows(transfers: DataFrame, token_decimals: DataFrame, chain_id: int = 1) -> DataFrame:
+    """Valid transfers of tokens with decimals on ``chain_id``, scaled, repeats not yet removed.
 
-    Malformed values (empty, hex, NULL) and tokens without decimals are dropped
-    before the de-duplication shuffle, and only the scaled amount travels.
-    The decimals lookup is small and fixed in size; the planner broadcasts it
-    on its measured size.
+    Malformed values (empty, hex, NULL) and tokens without decimals are
+    dropped here, before any shuffle.  The decimals lookup is small and fixed
+    in size; the planner broadcasts it on its measured size.
     """
     decimals = chain_decimals(token_decimals, chain_id)
     valid = transfers.where(is_raw_amount("value"))
     joined = valid.join(decimals, valid["address"] == decimals["token_id"])
-    scaled = joined.select(
+    return joined.select(
         "ts",
         "tx_hash",
         "log_index",
@@ -53,7 +52,27 @@ def scale_transfers(transfers: DataFrame, token_decimals: DataFrame, chain_id: i
         F.col("address").alias("token"),
         scaled_amount("value", "token_decimals").alias("amount"),
     )
-    return scaled.dropDuplicates(TRANSFER_KEY).withColumn("day", utc_day("ts")).select(*SCALED_COLUMNS)
+
+
+def scale_transfers(transfers: DataFrame, token_decimals: DataFrame, chain_id: int = 1) -> DataFrame:
+    """Whole-token amounts of distinct valid transfers of tokens with decimals on ``chain_id``.
+
+    Copies of a transfer are identical, so the de-duplication keeps the
+    distinct scaled rows: only the scaled amount travels in the shuffle.
+    """
+    scaled = distinct_transfers(scaled_rows(transfers, token_decimals, chain_id))
+    return scaled.withColumn("day", utc_day("ts")).select(*SCALED_COLUMNS)
+
+
+def flows_anchor(transfers: DataFrame, token_decimals: DataFrame, chain_id: int = 1) -> DataFrame:
+    """One row, column ``anchor``: the newest day of the daily flows of these transfers.
+
+    A maximum does not care about repeated rows, so this reads the transfers
+    without the de-duplication shuffle.
+    """
+    rows = scaled_rows(transfers, token_decimals, chain_id)
+    has_account = F.col("from_addr").isNotNull() | F.col("to_addr").isNotNull()
+    return rows.where(has_account).agg(F.max(utc_day("ts")).alias("anchor"))
 
 
 def transfer_ledger(scaled: DataFrame) -> DataFrame:
@@ -83,10 +102,38 @@ def newest_day(daily_flows: DataFrame) -> DataFrame:
     return daily_flows.agg(F.max("day").alias("anchor"))
 
 
+def _recent_sums(days: Sequence[int]) -> list[Column]:
+    return [
+        F.sum(F.when(F.col("day") > F.date_sub("anchor", n), F.col("amount"))).alias(f"_recent_{n}")
+        for n in days
+    ]
+
+
+def _lookback_columns(days: Sequence[int]) -> list[Column]:
+    return [
+        (F.col("balance") - F.coalesce(f"_recent_{n}", F.lit(0.0))).alias(f"balance_{n}d_ago") for n in days
+    ]
+
+
+def lookback_from_flows(
+    daily_flows: DataFrame, anchor: DataFrame, days: Sequence[int] = LOOKBACK_DAYS
+) -> DataFrame:
+    """Balances and look-backs from daily flows in a single aggregation.
+
+    ``anchor`` is a one-row table with column ``anchor`` (the newest flow day).
+    """
+    sums = (
+        daily_flows.crossJoin(F.broadcast(anchor))
+        .groupBy("account", "token")
+        .agg(F.sum("amount").alias("balance"), *_recent_sums(days))
+    )
+    return sums.select("account", "token", "balance", *_lookback_columns(days))
+
+
 def lookback_balances(
     balances: DataFrame, daily_flows: DataFrame, days: Sequence[int] = LOOKBACK_DAYS
 ) -> DataFrame:
-    """Balances now and ``N`` days before the newest day of the flows, for each ``N``.
+    """Stored balances now and ``N`` days before the newest day of the flows, for each ``N``.
 
     ``balance_Nd_ago = balance - sum(flows with day > anchor - N)``: the balance
     at the end of day ``anchor - N``.  All horizons come from one conditional
@@ -97,20 +144,10 @@ def lookback_balances(
         daily_flows.crossJoin(anchor)
         .where(F.col("day") > F.date_sub("anchor", max(days)))
         .groupBy("account", "token")
-        .agg(
-            *[
-                F.sum(F.when(F.col("day") > F.date_sub("anchor", n), F.col("amount"))).alias(f"_recent_{n}")
-                for n in days
-            ]
-        )
+        .agg(*_recent_sums(days))
     )
     joined = balances.select("account", "token", "balance").join(recent, ["account", "token"], "left")
-    return joined.select(
-        "account",
-        "token",
-        "balance",
-        *[(F.col("balance") - F.coalesce(f"_recent_{n}", F.lit(0.0))).alias(f"balance_{n}d_ago") for n in days],
-    )
+    return joined.select("account", "token", "balance", *_lookback_columns(days))
 
 
 def _positive_value(balance: Column, price: Column) -> Column:

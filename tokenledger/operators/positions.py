@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from tokenledger.functions import utc_day
 from tokenledger.operators.events import distinct_swaps
-from tokenledger.operators.prices import legs_of
+from tokenledger.operators.prices import distinct_legs, legs_of
 
 PAIR_KEY = ["maker_addr", "pair_id", "base_token", "is_weth", "is_usdc", "is_usdt", "is_dai"]
+AMOUNTS = ["token0_inbalance", "token0_outbalance", "token1_inbalance", "token1_outbalance"]
 
 # Lowest relative standard error setting of the distinct-count sketches used by
 # the approximate activity counts (about 0.8% at 2**14 buckets).
@@ -34,7 +35,7 @@ def _side_flow(i: int) -> Column:
 def daily_pair_flows(swaps: DataFrame) -> DataFrame:
     """Net amount of each pool side per pair key and UTC day; NULL makers form a group."""
     return (
-        distinct_swaps(swaps)
+        distinct_swaps(swaps, [*PAIR_KEY, *AMOUNTS])
         .groupBy(*PAIR_KEY, utc_day("ts").alias("day"))
         .agg(_side_flow(0).alias("amount0"), _side_flow(1).alias("amount1"))
     )
@@ -46,7 +47,7 @@ def pair_positions(swaps: DataFrame, pairs: DataFrame) -> DataFrame:
     Aggregation runs before the join, so the join sees one row per position.
     """
     positions = (
-        distinct_swaps(swaps)
+        distinct_swaps(swaps, [*PAIR_KEY, *AMOUNTS])
         .groupBy(*PAIR_KEY)
         .agg(_side_flow(0).alias("amount0"), _side_flow(1).alias("amount1"))
     )
@@ -121,13 +122,16 @@ def daily_wallet_value(valued_positions: DataFrame) -> DataFrame:
     return valued_positions.groupBy("maker_addr", "day").agg(_value_total().alias("value_usd"))
 
 
-def swap_flow_legs(swaps: DataFrame) -> DataFrame:
-    """Legs with a maker, as ``(account, token, day, amount)``; a NULL in or out amount counts as 0."""
-    legs = legs_of(swaps).where(F.col("maker_addr").isNotNull())
+def _flow_entries(legs: DataFrame) -> DataFrame:
     amount = F.coalesce("inbalance", F.lit(0.0)) + F.coalesce("outbalance", F.lit(0.0))
     return legs.select(F.col("maker_addr").alias("account"), "token", "day", amount.alias("amount"))
 
 
+def swap_flow_legs(swaps: DataFrame) -> DataFrame:
+    """Legs with a maker, as ``(account, token, day, amount)``; a NULL in or out amount counts as 0."""
+    return _flow_entries(legs_of(swaps).where(F.col("maker_addr").isNotNull()))
+
+
 def sum_daily_flows(entries: DataFrame) -> DataFrame:
     """Sum ``(account, token, day, amount)`` entries to one row per account, token and day."""
     return entries.groupBy("account", "token", "day").agg(F.sum("amount").alias("amount"))
@@ -135,7 +139,8 @@ def sum_daily_flows(entries: DataFrame) -> DataFrame:
 
 def swap_daily_flows(swaps: DataFrame) -> DataFrame:
     """Net amount of each token a wallet moved through swaps per UTC day, both sides added."""
-    return sum_daily_flows(swap_flow_legs(distinct_swaps(swaps)))
+    legs = distinct_legs(swaps).where(F.col("maker_addr").isNotNull())
+    return sum_daily_flows(_flow_entries(legs))
 
 
 def sum_balances(daily_flows: DataFrame) -> DataFrame:
@@ -149,7 +154,7 @@ def daily_token_volume_usd(swaps: DataFrame) -> DataFrame:
     A swap with the token on both sides adds its size twice to the volume but
     counts once; counting is a plain conditional count, not a distinct count.
     """
-    legs = legs_of(distinct_swaps(swaps), keep=("token0_id", "token1_id"))
+    legs = distinct_legs(swaps, keep=("token0_id", "token1_id"))
     counts_swap = (F.col("side") == 1) | ~F.coalesce(F.col("token0_id") == F.col("token1_id"), F.lit(False))
     return legs.groupBy("token", "day").agg(
         F.sum("txn_amount_usd").alias("volume_usd"),
@@ -160,7 +165,7 @@ def daily_token_volume_usd(swaps: DataFrame) -> DataFrame:
 def top_pools_by_volume(swaps: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` pools with the largest USD volume on each UTC day (ties by pool id)."""
     per_pool = (
-        distinct_swaps(swaps)
+        distinct_swaps(swaps, ["pair_id", "txn_amount_usd"])
         .groupBy("pair_id", utc_day("ts").alias("day"))
         .agg(F.sum("txn_amount_usd").alias("volume_usd"), F.count(F.lit(1)).alias("swaps"))
         .where(F.col("volume_usd").isNotNull())

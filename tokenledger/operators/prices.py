@@ -59,9 +59,27 @@ def legs_of(swaps: DataFrame, sides: tuple[int, ...] = (0, 1), keep: tuple[str,
     )
 
 
+# Swap columns that legs are built from.
+LEG_SOURCE_COLUMNS = [
+    "maker_addr",
+    "txn_amount_usd",
+    "token0_id",
+    "token1_id",
+    "token0_inbalance",
+    "token0_outbalance",
+    "token1_inbalance",
+    "token1_outbalance",
+]
+
+
+def distinct_legs(swaps: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Legs of distinct swaps; only the columns legs need take part in the de-duplication."""
+    return legs_of(distinct_swaps(swaps, [*LEG_SOURCE_COLUMNS, *keep]), keep=keep)
+
+
 def swap_legs(swaps: DataFrame) -> DataFrame:
     """One row per pool side of every distinct swap, with its token and net amount."""
-    return legs_of(distinct_swaps(swaps)).select(*LEG_COLUMNS)
+    return distinct_legs(swaps).select(*LEG_COLUMNS)
 
 
 def with_leg_price(legs: DataFrame) -> DataFrame:
@@ -71,7 +89,7 @@ def with_leg_price(legs: DataFrame) -> DataFrame:
 
 def leg_prices(swaps: DataFrame) -> DataFrame:
     """Implied USD price of the token on each leg of every distinct swap."""
-    return with_leg_price(legs_of(distinct_swaps(swaps))).select(*PRICE_COLUMNS)
+    return with_leg_price(distinct_legs(swaps)).select(*PRICE_COLUMNS)
 
 
 def _priced_legs(swaps: DataFrame) -> DataFrame:

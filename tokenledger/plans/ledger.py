@@ -67,9 +67,15 @@ TOKEN_BALANCES_SQL = f"""WITH {LEDGER_CTE}
 SELECT account, token, balance FROM balances"""
 
 
+def _anchor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.flows_anchor(
+        read_input(spark, data_dir, "transfers"), read_input(spark, data_dir, "token_decimals")
+    )
+
+
 def _lookbacks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    flows = _flows(spark, data_dir)
-    return ops.lookback_balances(ops.token_balances(flows), flows), flows
+    anchor = _anchor(spark, data_dir)
+    return ops.lookback_from_flows(_flows(spark, data_dir), anchor), anchor
 
 
 def lookback_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,9 +169,9 @@ FROM balances b JOIN latest l ON b.token = l.token GROUP BY b.account"""
 
 def net_worth_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wallet net worth now and 7, 30 and 365 days back, valuing past balances at past closes."""
-    lookbacks, flows = _lookbacks(spark, data_dir)
+    lookbacks, anchor = _lookbacks(spark, data_dir)
     closes = price_ops.daily_close(read_input(spark, data_dir, "swaps"))
-    return ops.net_worth_lookback(lookbacks, closes, ops.newest_day(flows), (0, 7, 30, 365))
+    return ops.net_worth_lookback(lookbacks, closes, anchor, (0, 7, 30, 365))
 
 
 def _as_of_price_cte(n: int) -> str:

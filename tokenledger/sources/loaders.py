@@ -64,7 +64,9 @@ def _load_events(
     store: Store, raw: DataFrame, name: str, reason: Column, key: list[str]
 ) -> DataFrame:
     accepted, rejected = split_rejected(raw, reason)
-    clean = accepted.dropDuplicates(key).withColumn("day", utc_day("ts"))
+    # Copies share every column, so the distinct rows are one row per event.
+    clean = accepted.select(*key, *[c for c in accepted.columns if c not in key]).distinct()
+    clean = clean.select(*accepted.columns).withColumn("day", utc_day("ts"))
     store.write(rejected, store.path(f"quarantine_{name}"))
     store.write(clean, store.path(name), ("day",), dynamic=True)
     return store.spark.read.schema(clean.schema).parquet(store.path(name)).select(*clean.columns)

@@ -24,7 +24,7 @@ from tokenledger.functions import hour_bucket, utc_day
 from tokenledger.operators import ledger as ledger_ops
 from tokenledger.operators import positions as position_ops
 from tokenledger.operators import prices as price_ops
-from tokenledger.operators.events import SWAP_KEY, TRANSFER_KEY, distinct_swaps
+from tokenledger.operators.events import SWAP_KEY, TRANSFER_KEY, distinct_swaps, distinct_transfers
 from tokenledger.plans.jobs import (
     DAY_PARTITIONED,
     Output,
@@ -235,7 +235,7 @@ def stream_load_transfers(
         rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(store.path("quarantine_transfers"))
-        fresh = accepted.dropDuplicates(TRANSFER_KEY).withColumn("day", utc_day("ts"))
+        fresh = distinct_transfers(accepted).select(*accepted.columns).withColumn("day", utc_day("ts"))
         stored = touched_days(store.read("transfers", TRANSFERS_WITH_DAY), fresh).select(*TRANSFER_KEY, "day")
         new = fresh.join(stored, [*TRANSFER_KEY, "day"], "left_anti")
         new.select(*[f.name for f in TRANSFERS_WITH_DAY.fields]).write.mode("append").partitionBy("day").parquet(target)
