@@ -69,8 +69,10 @@ def stage_and_publish(store: Store, job: str, lo: int | None, hi: int, outputs:
     for out in outputs:
         path = store.staging(job, lo, hi, out.name)
         if not store.staged(path):
+            # Staging is read back whole, so it is written flat; the day layout
+            # is applied once, when the target is published.
             df = out.build(staged).select(*[f.name for f in out.schema.fields])
-            store.write(df, path, out.partition_by)
+            store.write(df, path)
             made.append(path)
         staged[out.name] = store.spark.read.schema(out.schema).parquet(path)
     for out in outputs:
@@ -184,7 +186,7 @@ def roll_up_prices(store: Store, per_day: bool = False) -> None:
         ["token", "day"],
         ["ts", "logindex", "price_usd"],
     )
-    store.write(merged.select(*[f.name for f in schemas.DAILY_PRICES.fields]), staging, DAY_PARTITIONED)
+    store.write(merged.select(*[f.name for f in schemas.DAILY_PRICES.fields]), staging)
     store.publish(staging, "daily_prices", schemas.DAILY_PRICES, DAY_PARTITIONED)
     store.replace("hourly_prices", store.spark.createDataFrame([], schemas.HOURLY_PRICES), schemas.HOURLY_PRICES)
     store.remove_own(staging)
