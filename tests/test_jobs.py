@@ -80,8 +80,8 @@ def test_refresh_lookbacks(spark, t, tmp_path):
 
 def test_chunked_backfill_resumes(spark, t, tmp_path):
     store = _store(spark, tmp_path, "chunks")
-    rounds = jobs.chunked_backfill_balances(store, t["transfers"], t["token_decimals"], window_days=30)
-    assert rounds > 3
+    steps = jobs.chunked_backfill_balances(store, t["transfers"], t["token_decimals"], window_days=30)
+    assert steps > 3
     assert jobs.chunked_backfill_balances(store, t["transfers"], t["token_decimals"]) == 0
     assert _balances(store) == EXPECTED_BALANCES
 

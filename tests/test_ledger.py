@@ -18,11 +18,13 @@ CASES = [
     (ledger.token_supply, ledger.TOKEN_SUPPLY_SQL),
     (ledger.negative_balances, ledger.NEGATIVE_BALANCES_SQL),
     (ledger.daily_balance_history, ledger.DAILY_BALANCE_HISTORY_SQL),
+    (ledger.daily_transfer_volume, ledger.DAILY_TRANSFER_VOLUME_SQL),
+    (ledger.token_holders, ledger.TOKEN_HOLDERS_SQL),
 ]
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_dir, query, sql):
+def test_matches_stated_sql(spark, data_dir, query, sql):
     assert_same_rows(query(spark, data_dir), data_dir, sql, rel=1e-7)
 
 

@@ -19,7 +19,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_dir, query, sql):
+def test_matches_stated_sql(spark, data_dir, query, sql):
     assert_same_rows(query(spark, data_dir), data_dir, sql)
 
 

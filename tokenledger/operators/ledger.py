@@ -291,3 +291,24 @@ def daily_token_senders_approx(transfers: DataFrame) -> DataFrame:
         .groupBy(F.col("address").alias("token"), utc_day("ts").alias("day"))
         .agg(approx_distinct("from_addr").alias("senders"))
     )
+
+
+def daily_transfer_volume(scaled: DataFrame) -> DataFrame:
+    """Number of distinct transfers and whole-token amount moved per token and UTC day."""
+    return scaled.groupBy("token", "day").agg(
+        F.count(F.lit(1)).alias("transfers"), F.sum("amount").alias("amount")
+    )
+
+
+def token_holders(balances: DataFrame) -> DataFrame:
+    """Per token: wallets holding a positive balance, the amount they hold, and the largest holder's share.
+
+    ``top_share`` is NULL when no wallet holds a positive balance.
+    """
+    positive = F.col("balance") > 0
+    per_token = balances.groupBy("token").agg(
+        F.count(F.when(positive, 1)).alias("holders"),
+        F.coalesce(F.sum(F.when(positive, F.col("balance"))), F.lit(0.0)).alias("held"),
+        F.max(F.when(positive, F.col("balance"))).alias("top_balance"),
+    )
+    return per_token.withColumn("top_share", F.try_divide(F.col("top_balance"), F.col("held")))

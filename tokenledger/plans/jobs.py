@@ -332,26 +332,26 @@ def chunked_backfill_balances(
 ) -> int:
     """Backfill by repeated cursor runs over ``window_days`` windows until caught up.
 
-    Each round is one ordinary refresh with ``hi = min(cursor + window, newest ts)``,
-    so a stop between rounds resumes from the stored cursor.  Returns the number
-    of rounds run.
+    Each step is one ordinary refresh with ``hi = min(cursor + window, newest ts)``,
+    so a stop between steps resumes from the stored cursor.  Returns the number
+    of steps run.
     """
     bounds = transfers.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
     if bounds["hi"] is None:
         return 0
     newest = int(bounds["hi"])
     if store.cursor(TRANSFER_FLOWS_JOB) is None and store.pending_run(TRANSFER_FLOWS_JOB) is None:
-        # The first round starts just below the oldest event.
+        # The first step starts just below the oldest event.
         store.set_cursor(TRANSFER_FLOWS_JOB, int(bounds["lo"]) - 1)
-    rounds = 0
+    steps = 0
     while True:
         pending = store.pending_run(TRANSFER_FLOWS_JOB)
         cursor = store.cursor(TRANSFER_FLOWS_JOB)
         if pending is None and cursor is not None and cursor >= newest:
-            return rounds
+            return steps
         hi = None if pending is not None else min(cursor + window_days * 86400, newest)
         refresh_transfer_flows(store, transfers, token_decimals, hi=hi)
-        rounds += 1
+        steps += 1
 
 
 def stored_table(store: Store, table: str) -> DataFrame:

@@ -248,3 +248,29 @@ def daily_token_senders_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_TOKEN_SENDERS_EXACT_SQL = f"""
 SELECT address AS token, {SQL_DAY.format(ts="ts")} AS day, count(DISTINCT from_addr) AS senders
 FROM transfers WHERE from_addr IS NOT NULL GROUP BY address, day"""
+
+
+def daily_transfer_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct transfers and whole-token amount moved per token and UTC day."""
+    return ops.daily_transfer_volume(scaled(spark, data_dir))
+
+
+DAILY_TRANSFER_VOLUME_SQL = f"""WITH {LEDGER_CTE}
+SELECT token, day, count(*) AS transfers, sum(amount) AS amount FROM scaled GROUP BY token, day"""
+
+
+def token_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holders of each token, the amount they hold and the largest holder's share."""
+    return ops.token_holders(ops.token_balances(_flows(spark, data_dir)))
+
+
+TOKEN_HOLDERS_SQL = f"""WITH {LEDGER_CTE},
+per_token AS (
+    SELECT token, count(*) FILTER (WHERE balance > 0) AS holders,
+           coalesce(sum(balance) FILTER (WHERE balance > 0), 0) AS held,
+           max(balance) FILTER (WHERE balance > 0) AS top_balance
+    FROM balances GROUP BY token
+)
+SELECT token, holders, held, top_balance,
+       CASE WHEN held = 0 THEN NULL ELSE top_balance / held END AS top_share
+FROM per_token"""

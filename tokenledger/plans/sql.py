@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL used to test the queries.
+"""Building blocks of the SQL statements that state what the queries return.
 
 Each query module keeps the SQL that states its result (in the DuckDB dialect,
 over views named like the input tables) as a top-level constant next to its

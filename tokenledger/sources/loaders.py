@@ -112,7 +112,7 @@ def load_lookup_tables(spark: SparkSession, sources: dict[str, str], store: Stor
     return out
 
 
-# Reference SQL of the accepted rows and of the lookup load counts.
+# SQL stating the accepted rows and the lookup load counts, used by the tests.
 
 LOAD_TRANSFERS_SQL = """
 SELECT DISTINCT ts, from_addr, to_addr, address, value, tx_hash, log_index,
