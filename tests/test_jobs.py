@@ -112,3 +112,53 @@ def test_swap_flow_jobs(spark, t, tmp_path):
     got = {(r.account, r.token): r.balance for r in jobs.stored_table(store, "swap_balances").collect()}
     expected = {(r.account, r.token): r.balance for r in positions.sum_balances(positions.swap_daily_flows(t["swaps"])).collect()}
     assert got == expected
+
+
+def test_lookbacks_restored_after_an_interrupted_overwrite(spark, t, tmp_path, monkeypatch):
+    store = _store(spark, tmp_path, "interrupted")
+    jobs.backfill_transfer_tables(store, t["transfers"], t["token_decimals"])
+    real = Store.publish
+
+    def destroy_then_stop(self, staged, table, schema, partition_by=()):
+        # An overwrite stopped after it removed the old table and before it wrote the new one.
+        self.remove_own(self.path(table))
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(Store, "publish", destroy_then_stop)
+    with pytest.raises(RuntimeError):
+        jobs.refresh_lookbacks(store)
+    monkeypatch.setattr(Store, "publish", real)
+    jobs.refresh_lookbacks(store)
+    rows = {(r.account, r.token): r for r in jobs.stored_table(store, "transfer_balances").collect()}
+    assert {k: r.balance for k, r in rows.items()} == EXPECTED_BALANCES
+    assert rows[("w1", "A")].balance_30d_ago == 70.0
+
+
+@pytest.mark.parametrize("fail_at", ["publish", "replace"])
+def test_roll_up_stopped_then_rerun(spark, t, tmp_path, monkeypatch, fail_at):
+    swaps = t["swaps"]
+    cut = epoch("2023-01-02 00:00")
+
+    def built(name):
+        store = _store(spark, tmp_path, name)
+        store.write(prices.daily_close(swaps.where(F.col("ts") < cut)), store.path("daily_prices"), jobs.DAY_PARTITIONED)
+        store.write(prices.hourly_close(swaps.where(F.col("ts") >= cut)), store.path("hourly_prices"))
+        return store
+
+    clean = built(f"clean-{fail_at}")
+    jobs.roll_up_prices(clean, per_day=True)
+    expected = sorted(tuple(r) for r in jobs.stored_table(clean, "daily_prices").collect())
+
+    store = built(f"stopped-{fail_at}")
+    real = getattr(Store, fail_at)
+
+    def stop(self, *args, **kwargs):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(Store, fail_at, stop)
+    with pytest.raises(RuntimeError):
+        jobs.roll_up_prices(store, per_day=True)
+    monkeypatch.setattr(Store, fail_at, real)
+    jobs.roll_up_prices(store, per_day=True)
+    assert sorted(tuple(r) for r in jobs.stored_table(store, "daily_prices").collect()) == expected
+    assert jobs.stored_table(store, "hourly_prices").count() == 0

@@ -46,6 +46,9 @@ DAILY_PRICES_JOB = "daily_prices"
 HOURLY_PRICES_JOB = "hourly_prices"
 SWAP_FLOWS_JOB = "swap_flows"
 TRANSFER_FLOWS_JOB = "transfer_flows"
+ROLL_UP_JOB = "roll_up"
+NET_WORTH_JOB = "net_worth"
+LOOKBACKS_JOB = "lookbacks"
 
 
 @dataclass
@@ -114,6 +117,36 @@ def run_job(
     return lo, hi
 
 
+def run_snapshot_job(
+    store: Store,
+    job: str,
+    outputs: Sequence[Output],
+    finish: Callable[[], None] | None = None,
+) -> int:
+    """Run a job without an event cursor (a roll-up or a snapshot rewrite) safely.
+
+    The run gets an id logged before anything is written; a run stopped at any
+    step is completed on the next call from its own staging, so a target
+    half-replaced by an interrupted overwrite is restored, never recomputed
+    from.  ``finish`` runs after publishing and before the run is recorded.
+    Returns the run id.
+    """
+    pending = store.pending_run(job)
+    if pending is not None:
+        run_id = pending[1]
+    else:
+        last = store.cursor(job)
+        run_id = max(int(time.time() * 1000), (last or 0) + 1)
+        store.start_run(job, None, run_id)
+    made = stage_and_publish(store, job, None, run_id, outputs)
+    if finish is not None:
+        finish()
+    store.set_cursor(job, run_id)
+    for path in made:
+        store.remove_own(path)
+    return run_id
+
+
 def touched_days(stored: DataFrame, delta: DataFrame) -> DataFrame:
     """Stored rows on the days the delta touches (pruned to those day partitions)."""
     return stored.join(delta.select("day").distinct(), "day", "left_semi")
@@ -164,32 +197,31 @@ def refresh_hourly_prices(store: Store, swaps: DataFrame, now: int | None = None
     return run_job(store, HOURLY_PRICES_JOB, swaps, outputs, hi=now)
 
 
-def roll_up_prices(store: Store, per_day: bool = False) -> None:
+def roll_up_prices(store: Store, per_day: bool = False) -> int:
     """Move the latest intraday close of each token (of each day, if ``per_day``) into the daily table.
 
     The moved row replaces the daily row with the same token and day or is
-    inserted; then the intraday table is emptied.  Rerunning after a stop
-    before the emptying moves the same rows again, which changes nothing.
+    inserted; then the intraday table is emptied.  A rerun after a stop
+    completes the same run from its staging.
     """
-    intraday = store.read("hourly_prices", schemas.HOURLY_PRICES).withColumn(
-        "day", utc_day(F.unix_seconds("bucket"))
-    )
-    keys = ["token", "day"] if per_day else ["token"]
-    moved = keep_last(intraday, keys, order=("bucket", "ts", "logindex")).select(
-        *[f.name for f in schemas.DAILY_PRICES.fields]
-    )
-    stamp = int(time.time() * 1000)
-    staging = store.staging("roll_up", None, stamp, "daily_prices")
-    merged = merge_replace(
-        touched_days(store.read("daily_prices", schemas.DAILY_PRICES), moved),
-        moved,
-        ["token", "day"],
-        ["ts", "logindex", "price_usd"],
-    )
-    store.write(merged.select(*[f.name for f in schemas.DAILY_PRICES.fields]), staging)
-    store.publish(staging, "daily_prices", schemas.DAILY_PRICES, DAY_PARTITIONED)
-    store.replace("hourly_prices", store.spark.createDataFrame([], schemas.HOURLY_PRICES), schemas.HOURLY_PRICES)
-    store.remove_own(staging)
+
+    def merged(_: dict) -> DataFrame:
+        intraday = store.read("hourly_prices", schemas.HOURLY_PRICES).withColumn(
+            "day", utc_day(F.unix_seconds("bucket"))
+        )
+        keys = ["token", "day"] if per_day else ["token"]
+        moved = keep_last(intraday, keys, order=("bucket", "ts", "logindex")).select(
+            *[f.name for f in schemas.DAILY_PRICES.fields]
+        )
+        stored = touched_days(store.read("daily_prices", schemas.DAILY_PRICES), moved)
+        return merge_replace(stored, moved, ["token", "day"], ["ts", "logindex", "price_usd"])
+
+    def empty_intraday() -> None:
+        empty = store.spark.createDataFrame([], schemas.HOURLY_PRICES)
+        store.replace("hourly_prices", empty, schemas.HOURLY_PRICES)
+
+    outputs = [Output("daily_prices", schemas.DAILY_PRICES, merged, "daily_prices", DAY_PARTITIONED)]
+    return run_snapshot_job(store, ROLL_UP_JOB, outputs, finish=empty_intraday)
 
 
 # -- swap flows and balances -------------------------------------------------------------
@@ -286,26 +318,21 @@ def refresh_transfer_flows(
     return run_job(store, TRANSFER_FLOWS_JOB, transfers, outputs, hi)
 
 
-def refresh_net_worth(store: Store, token_prices: DataFrame) -> None:
+def refresh_net_worth(store: Store, token_prices: DataFrame) -> int:
     """Recompute net worth from stored balances and upsert it; absent accounts keep their row."""
-    stamp = int(time.time() * 1000)
-    out = _net_worth_output(store, token_prices, None)
-    staging = store.staging("net_worth", None, stamp, out.name)
-    store.write(out.build({}).select(*[f.name for f in out.schema.fields]), staging)
-    store.publish(staging, "net_worth", schemas.NET_WORTH)
-    store.remove_own(staging)
+    return run_snapshot_job(store, NET_WORTH_JOB, [_net_worth_output(store, token_prices, None)])
 
 
-def refresh_lookbacks(store: Store) -> None:
+def refresh_lookbacks(store: Store) -> int:
     """Rewrite every look-back column of the stored balances from the stored daily flows."""
-    stamp = int(time.time() * 1000)
-    staging = store.staging("lookbacks", None, stamp, "transfer_balances")
-    balances = store.read("transfer_balances", schemas.TRANSFER_BALANCES)
-    flows = store.read("transfer_daily_flows", schemas.DAILY_FLOWS)
-    fresh = ledger_ops.lookback_balances(balances, flows)
-    store.write(fresh.select(*[f.name for f in schemas.TRANSFER_BALANCES.fields]), staging)
-    store.publish(staging, "transfer_balances", schemas.TRANSFER_BALANCES)
-    store.remove_own(staging)
+
+    def fresh(_: dict) -> DataFrame:
+        balances = store.read("transfer_balances", schemas.TRANSFER_BALANCES)
+        flows = store.read("transfer_daily_flows", schemas.DAILY_FLOWS)
+        return ledger_ops.lookback_balances(balances, flows)
+
+    outputs = [Output("transfer_balances", schemas.TRANSFER_BALANCES, fresh, "transfer_balances")]
+    return run_snapshot_job(store, LOOKBACKS_JOB, outputs)
 
 
 def transfer_balance_run(
