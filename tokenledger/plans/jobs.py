@@ -98,11 +98,12 @@ def run_job(
     read once at the start).  An unfinished earlier run is completed first,
     with its own range.
     """
-    pending = store.pending_run(job)
+    current = store.cursor(job)
+    pending = store.pending_run(job, current)
     if pending is not None:
         lo, hi = pending
     else:
-        lo = store.cursor(job)
+        lo = current
         if hi is None:
             hi = cursor_slice(source, lo, ts=ts).agg(F.max(ts)).first()[0]
             if hi is None:
@@ -131,11 +132,11 @@ def run_snapshot_job(
     from.  ``finish`` runs after publishing and before the run is recorded.
     Returns the run id.
     """
-    pending = store.pending_run(job)
+    last = store.cursor(job)
+    pending = store.pending_run(job, last)
     if pending is not None:
         run_id = pending[1]
     else:
-        last = store.cursor(job)
         run_id = max(int(time.time() * 1000), (last or 0) + 1)
         store.start_run(job, None, run_id)
     made = stage_and_publish(store, job, None, run_id, outputs)

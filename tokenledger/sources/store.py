@@ -136,9 +136,15 @@ class Store:
     def set_cursor(self, job: str, ts: int) -> None:
         self._append("cursors", (job, int(ts)), CURSOR_LOG)
 
-    def pending_run(self, job: str) -> tuple[int | None, int] | None:
-        """The unfinished run of ``job`` (its range), if a previous attempt stopped early."""
-        current = self.cursor(job)
+    _UNREAD = object()
+
+    def pending_run(self, job: str, current: object = _UNREAD) -> tuple[int | None, int] | None:
+        """The unfinished run of ``job`` (its range), if a previous attempt stopped early.
+
+        ``current`` is the job's cursor when the caller has just read it.
+        """
+        if current is Store._UNREAD:
+            current = self.cursor(job)
         runs = self._log("pending_runs", RUN_LOG).where(F.col("job") == job)
         if current is not None:
             runs = runs.where(F.col("hi") > current)

@@ -79,7 +79,7 @@ def apply_batch_once(store: Store, job: str, batch_id: int, outputs: Sequence[Ou
     done = store.cursor(job)
     if done is not None and batch_id <= done:
         return False
-    pending = store.pending_run(job)
+    pending = store.pending_run(job, done)
     if pending is None or pending[1] != batch_id:
         store.start_run(job, None, batch_id)
     made = stage_and_publish(store, job, None, batch_id, outputs)
