@@ -103,3 +103,12 @@ def test_daily_balance_history_ends_at_balance(t):
 def test_token_supply(t):
     got = {r.token: (r.minted, r.burned, r.supply) for r in ledger.token_supply(ledger.scale_transfers(t["transfers"], t["token_decimals"])).collect()}
     assert got["A"] == (100.0, 0.0, 100.0) and got["U"] == (0.0, 0.0, 0.0)
+
+
+def test_side_prices_from_two_tables(t):
+    # Side 1 comes from a second table: here the same swaps without the last one.
+    side1 = t["swaps"].where("logindex <> 1")
+    rows = sorted(((r.token, r.price_usd) for r in prices.latest_side_prices(t["swaps"], side1).collect()), key=str)
+    # Side 0: A ends at 420 (Jan 2), USDC at 1 (Jan 3).  Side 1 without the Jan 3 swap:
+    # WETH ends at 2100 (Jan 2) and A at 300 (Jan 1, 11:50), so A gives two rows.
+    assert rows == sorted([("A", 420.0), ("A", 300.0), ("WETH", 2100.0), ("USDC", 1.0)], key=str)

@@ -81,3 +81,57 @@ def test_keep_last_matches_brute_force(spark, events):
         if token not in expected or (ts, logindex, side) > expected[token][:3]:
             expected[token] = (ts, logindex, side, price)
     assert got == expected
+
+
+SPLITS = st.lists(st.integers(0, 9), min_size=1, max_size=3, unique=True)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(SPLITS)
+def test_any_split_by_time_equals_one_batch(spark, tmp_path_factory, cuts):
+    from pyspark.sql import functions as F
+
+    from tokenledger.plans import jobs
+    from tokenledger.sources.store import Store
+    from tests.handworked import TRANSFERS, frames
+    from tests.test_handworked import EXPECTED_BALANCES
+
+    t = frames(spark)
+    times = sorted(r[0] for r in TRANSFERS)
+    store = Store(spark, str(tmp_path_factory.mktemp("split")))
+    for cut in sorted(cuts):
+        bound = times[min(cut, len(times) - 1)]
+        jobs.refresh_transfer_flows(store, t["transfers"].where(F.col("ts") <= bound), t["token_decimals"])
+    jobs.refresh_transfer_flows(store, t["transfers"], t["token_decimals"])
+    got = {(r.account, r.token): r.balance for r in jobs.stored_table(store, "transfer_balances").collect()}
+    assert got == EXPECTED_BALANCES
+
+
+def test_lookback_is_the_sum_of_flows_up_to_the_horizon(spark, data_root):
+    import datetime as dt
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tokenledger.operators import ledger as L
+    from tokenledger.plans import ledger
+
+    d = os.path.join(data_root, "sf0.01")
+    flows = ledger.transfer_daily_flows(spark, d).cache()
+    anchor = flows.agg(F.max("day")).first()[0]
+    looked = {(r.account, r.token): r for r in L.lookback_balances(L.token_balances(flows), flows).collect()}
+    gross = dict(
+        ((r.account, r.token), r.g)
+        for r in flows.groupBy("account", "token").agg(F.sum(F.abs("amount")).alias("g")).collect()
+    )
+    for n in (7, 365):
+        bound = anchor - dt.timedelta(days=n)
+        direct = dict(
+            ((r.account, r.token), r.s)
+            for r in flows.where(F.col("day") <= bound).groupBy("account", "token").agg(F.sum("amount").alias("s")).collect()
+        )
+        for key, row in looked.items():
+            got, want = row[f"balance_{n}d_ago"], direct.get(key, 0.0)
+            # Both are sums of the same doubles in another order and grouping.
+            assert abs(got - want) <= 1e-12 * gross[key] + 1e-12, (key, n, got, want)
+    flows.unpersist()
