@@ -16,7 +16,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokenledger.functions import hour_bucket, keep_last, leg_price, utc_day
+from tokenledger.functions import epoch_of_day, hour_bucket, keep_last, leg_price, utc_day
+from tokenledger.functions.columns import SECONDS_PER_DAY
 from tokenledger.operators.events import distinct_swaps
 
 LEG_COLUMNS = [
@@ -117,12 +118,17 @@ def newest_flow_day(swaps: DataFrame) -> DataFrame:
 def hourly_close_latest_day(swaps: DataFrame, label_minutes: int = 30) -> DataFrame:
     """Hourly closes (legs of all makers) within the newest day that has wallet swap flows.
 
-    The newest day is a one-row global aggregate, joined back on the day, so the
-    broadcast is bounded by construction.
+    The newest day is resolved first (one value), then applied to ``ts`` as
+    literal bounds, so the scan for the closes reads only row groups that can
+    hold that day.  No maker at all gives no rows.
     """
-    day = newest_flow_day(swaps)
-    legs = _priced_legs(swaps).join(F.broadcast(day), "day")
-    legs = legs.withColumn("bucket", hour_bucket("ts", label_minutes))
+    newest = newest_flow_day(swaps).first()[0]
+    if newest is None:
+        day_swaps = swaps.where(F.lit(False))
+    else:
+        start = epoch_of_day(newest)
+        day_swaps = swaps.where((F.col("ts") >= start) & (F.col("ts") < start + SECONDS_PER_DAY))
+    legs = _priced_legs(day_swaps).withColumn("bucket", hour_bucket("ts", label_minutes))
     return keep_last(legs, ["token", "bucket"]).select(*BUCKET_COLUMNS)
 
 
