@@ -86,6 +86,11 @@ def transfer_ledger(scaled: DataFrame) -> DataFrame:
     )
 
 
+def account_entries(ledger: DataFrame) -> DataFrame:
+    """Ledger entries with a non-NULL account, as ``(account, token, day, amount)``."""
+    return ledger.where(F.col("account").isNotNull()).select("account", "token", "day", "amount")
+
+
 def transfer_daily_flows(ledger: DataFrame, keep_null_account: bool = False) -> DataFrame:
     """Net change per account, token and UTC day; NULL accounts (mints from NULL) only on request."""
     entries = ledger if keep_null_account else ledger.where(F.col("account").isNotNull())
@@ -93,7 +98,10 @@ def transfer_daily_flows(ledger: DataFrame, keep_null_account: bool = False) ->
 
 
 def token_balances(daily_flows: DataFrame) -> DataFrame:
-    """All-time balance per account and token; zero and negative balances stay."""
+    """All-time balance per account and token; zero and negative balances stay.
+
+    Takes daily flows or ledger entries (both have ``account, token, amount``).
+    """
     return sum_balances(daily_flows)
 
 
@@ -118,7 +126,7 @@ def _lookback_columns(days: Sequence[int]) -> list[Column]:
 def lookback_from_flows(
     daily_flows: DataFrame, anchor: DataFrame, days: Sequence[int] = LOOKBACK_DAYS
 ) -> DataFrame:
-    """Balances and look-backs from daily flows in a single aggregation.
+    """Balances and look-backs from daily flows (or ledger entries) in a single aggregation.
 
     ``anchor`` is a one-row table with column ``anchor`` (the newest flow day).
     """
@@ -221,12 +229,8 @@ def negative_balances(ledger: DataFrame, tolerance: float = 1e-9) -> DataFrame:
 
     The relative bound keeps rounding noise of an emptied balance out of the audit.
     """
-    entries = ledger.where(F.col("account").isNotNull())
-    daily = entries.groupBy("account", "token", "day").agg(
-        F.sum("amount").alias("amount"), F.sum(F.abs("amount")).alias("gross")
-    )
-    totals = daily.groupBy("account", "token").agg(
-        F.sum("amount").alias("balance"), F.sum("gross").alias("gross")
+    totals = account_entries(ledger).groupBy("account", "token").agg(
+        F.sum("amount").alias("balance"), F.sum(F.abs("amount")).alias("gross")
     )
     return totals.where(F.col("balance") < -tolerance * F.col("gross"))
 

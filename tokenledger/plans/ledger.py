@@ -22,6 +22,15 @@ def _flows(spark: SparkSession, data_dir: str, keep_null_account: bool = False)
     return ops.transfer_daily_flows(ops.transfer_ledger(scaled(spark, data_dir)), keep_null_account)
 
 
+def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger entries with an account, as (account, token, day, amount).
+
+    Balances and look-backs sum these directly: the same totals as summing the
+    daily flows, with one shuffle fewer.
+    """
+    return ops.account_entries(ops.transfer_ledger(scaled(spark, data_dir)))
+
+
 def scale_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw integer transfer values as whole-token amounts using chain 1 decimals."""
     return scaled(spark, data_dir)
@@ -60,7 +69,7 @@ SELECT account, token, day, sum(amount) AS amount FROM ledger GROUP BY account,
 
 def token_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current balance of every wallet in every token, from all transfers."""
-    return ops.token_balances(_flows(spark, data_dir))
+    return ops.token_balances(_entries(spark, data_dir))
 
 
 TOKEN_BALANCES_SQL = f"""WITH {LEDGER_CTE}
@@ -75,7 +84,7 @@ def _anchor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lookbacks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     anchor = _anchor(spark, data_dir)
-    return ops.lookback_from_flows(_flows(spark, data_dir), anchor), anchor
+    return ops.lookback_from_flows(_entries(spark, data_dir), anchor), anchor
 
 
 def lookback_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +120,7 @@ SELECT * FROM lookbacks"""
 def net_worth(spark: SparkSession, data_dir: str) -> DataFrame:
     """USD net worth of every wallet: positive token balances times current token prices."""
     return ops.net_worth(
-        ops.token_balances(_flows(spark, data_dir)), read_input(spark, data_dir, "token_prices")
+        ops.token_balances(_entries(spark, data_dir)), read_input(spark, data_dir, "token_prices")
     )
 
 
@@ -129,7 +138,7 @@ SELECT account, net_worth_usd FROM net_worth"""
 def portfolio_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per wallet and token: balance, current price and USD value, the detail behind net worth."""
     return ops.portfolio_values(
-        ops.token_balances(_flows(spark, data_dir)), read_input(spark, data_dir, "token_prices")
+        ops.token_balances(_entries(spark, data_dir)), read_input(spark, data_dir, "token_prices")
     )
 
 
@@ -155,7 +164,7 @@ ORDER BY net_worth_usd DESC, account ASC LIMIT 100"""
 def net_worth_from_swap_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wallet net worth valued with prices implied by the latest swaps instead of the price list."""
     latest = price_ops.latest_leg_prices(read_input(spark, data_dir, "swaps"))
-    return ops.net_worth_at_prices(ops.token_balances(_flows(spark, data_dir)), latest)
+    return ops.net_worth_at_prices(ops.token_balances(_entries(spark, data_dir)), latest)
 
 
 NET_WORTH_FROM_SWAP_PRICES_SQL = f"""WITH {LEDGER_CTE}, {PRICED_LEGS_CTE},
@@ -261,7 +270,7 @@ SELECT token, day, count(*) AS transfers, sum(amount) AS amount FROM scaled GROU
 
 def token_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holders of each token, the amount they hold and the largest holder's share."""
-    return ops.token_holders(ops.token_balances(_flows(spark, data_dir)))
+    return ops.token_holders(ops.token_balances(_entries(spark, data_dir)))
 
 
 TOKEN_HOLDERS_SQL = f"""WITH {LEDGER_CTE},
