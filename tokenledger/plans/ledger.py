@@ -11,7 +11,7 @@ from tokenledger.plans.sql import DAILY_CLOSE_CTE, LEDGER_CTE, PRICED_LEGS_CTE,
 from tokenledger.sources.tables import read_input
 
 
-def scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid, de-duplicated transfers scaled to whole tokens with chain 1 decimals."""
     return ops.scale_transfers(
         read_input(spark, data_dir, "transfers"), read_input(spark, data_dir, "token_decimals")
@@ -19,7 +19,7 @@ def scaled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flows(spark: SparkSession, data_dir: str, keep_null_account: bool = False) -> DataFrame:
-    return ops.transfer_daily_flows(ops.transfer_ledger(scaled(spark, data_dir)), keep_null_account)
+    return ops.transfer_daily_flows(ops.transfer_ledger(_scaled(spark, data_dir)), keep_null_account)
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,12 +28,12 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
     Balances and look-backs sum these directly: the same totals as summing the
     daily flows, with one shuffle fewer.
     """
-    return ops.account_entries(ops.transfer_ledger(scaled(spark, data_dir)))
+    return ops.account_entries(ops.transfer_ledger(_scaled(spark, data_dir)))
 
 
 def scale_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw integer transfer values as whole-token amounts using chain 1 decimals."""
-    return scaled(spark, data_dir)
+    return _scaled(spark, data_dir)
 
 
 SCALE_TRANSFERS_SQL = f"""WITH {LEDGER_CTE}
@@ -42,7 +42,7 @@ SELECT ts, tx_hash, log_index, from_addr, to_addr, token, day, amount FROM scale
 
 def transfer_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Double-entry ledger: a debit for the sender and a credit for the receiver of every transfer."""
-    return ops.transfer_ledger(scaled(spark, data_dir))
+    return ops.transfer_ledger(_scaled(spark, data_dir))
 
 
 TRANSFER_LEDGER_SQL = f"""WITH {LEDGER_CTE}
@@ -211,7 +211,7 @@ GROUP BY l.account"""
 
 def token_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minted, burned and net supply of every token, from transfers to and from the null address."""
-    return ops.token_supply(scaled(spark, data_dir))
+    return ops.token_supply(_scaled(spark, data_dir))
 
 
 TOKEN_SUPPLY_SQL = f"""WITH {LEDGER_CTE}
@@ -225,7 +225,7 @@ FROM scaled GROUP BY token"""
 
 def negative_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit of wallet-token balances below zero (beyond rounding of an emptied balance)."""
-    return ops.negative_balances(ops.transfer_ledger(scaled(spark, data_dir)))
+    return ops.negative_balances(ops.transfer_ledger(_scaled(spark, data_dir)))
 
 
 NEGATIVE_BALANCES_SQL = f"""WITH {LEDGER_CTE},
@@ -261,7 +261,7 @@ FROM transfers WHERE from_addr IS NOT NULL GROUP BY address, day"""
 
 def daily_transfer_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct transfers and whole-token amount moved per token and UTC day."""
-    return ops.daily_transfer_volume(scaled(spark, data_dir))
+    return ops.daily_transfer_volume(_scaled(spark, data_dir))
 
 
 DAILY_TRANSFER_VOLUME_SQL = f"""WITH {LEDGER_CTE}
