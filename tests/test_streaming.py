@@ -89,3 +89,15 @@ def test_hourly_stream_emits_closed_hours(spark, tmp_path):
     emitted = {(r.token, r.bucket): (r.ts, r.logindex, r.price_usd) for r in spark.read.parquet(out).collect()}
     batch = {(r.token, r.bucket): (r.ts, r.logindex, r.price_usd) for r in prices.hourly_close(t["swaps"]).collect()}
     assert emitted and all(batch[k] == v for k, v in emitted.items())
+
+
+def test_stream_from_a_streaming_dataframe(spark, tmp_path):
+    from tokenledger import schemas
+
+    t = frames(spark)
+    landing, store = str(tmp_path / "landing"), Store(spark, str(tmp_path / "store"))
+    _land(t["swaps"], landing)
+    stream = spark.readStream.schema(schemas.SWAPS).parquet(landing)
+    streams.stream_daily_prices(spark, stream, store, str(tmp_path / "c")).awaitTermination()
+    stored = sorted(tuple(r) for r in jobs.stored_table(store, "daily_prices").collect())
+    assert stored == sorted(tuple(r) for r in prices.daily_close(t["swaps"]).collect())

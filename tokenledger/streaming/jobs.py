@@ -66,12 +66,23 @@ SWAPS_WITH_DAY = T.StructType(schemas.SWAPS.fields + [T.StructField("day", T.Dat
 TRANSFERS_WITH_DAY = T.StructType(schemas.TRANSFERS.fields + [T.StructField("day", T.DateType())])
 
 
-def read_stream(spark: SparkSession, source_dir: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of Parquet files as a stream, in arrival order, with an explicit schema."""
+def read_stream(
+    spark: SparkSession,
+    source: str | DataFrame,
+    schema: T.StructType,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The input stream: a folder of Parquet files read in arrival order with an explicit schema,
+    or a streaming DataFrame built by the caller (Kafka, a table, ...) with the columns of ``schema``.
+    """
+    if isinstance(source, DataFrame):
+        if not source.isStreaming:
+            raise ValueError("expected a streaming DataFrame or a folder of files")
+        return source.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
 
 
 def apply_batch_once(store: Store, job: str, batch_id: int, outputs: Sequence[Output]) -> bool:
@@ -121,7 +132,7 @@ def _seen_output(store: Store, seen_table: str, seen_schema: T.StructType, key:
 
 def stream_daily_prices(
     spark: SparkSession,
-    source_dir: str,
+    source: str | DataFrame,
     store: Store,
     checkpoint: str,
     available_now: bool = True,
@@ -140,7 +151,7 @@ def stream_daily_prices(
             store, job, batch_id, [Output("daily_prices", schemas.DAILY_PRICES, merged, "daily_prices", DAY_PARTITIONED)]
         )
 
-    stream = read_stream(spark, source_dir, schemas.SWAPS, max_files_per_trigger)
+    stream = read_stream(spark, source, schemas.SWAPS, max_files_per_trigger)
     return _start(stream, handle, checkpoint, available_now, job)
 
 
@@ -149,7 +160,7 @@ def stream_daily_prices(
 
 def stream_swap_balances(
     spark: SparkSession,
-    source_dir: str,
+    source: str | DataFrame,
     store: Store,
     checkpoint: str,
     available_now: bool = True,
@@ -173,7 +184,7 @@ def stream_swap_balances(
         ]
         apply_batch_once(store, job, batch_id, outputs)
 
-    stream = read_stream(spark, source_dir, schemas.SWAPS, max_files_per_trigger)
+    stream = read_stream(spark, source, schemas.SWAPS, max_files_per_trigger)
     return _start(stream, handle, checkpoint, available_now, job)
 
 
@@ -182,7 +193,7 @@ def stream_swap_balances(
 
 def stream_transfer_balances(
     spark: SparkSession,
-    source_dir: str,
+    source: str | DataFrame,
     token_decimals: DataFrame,
     store: Store,
     checkpoint: str,
@@ -207,7 +218,7 @@ def stream_transfer_balances(
         ]
         apply_batch_once(store, job, batch_id, outputs)
 
-    stream = read_stream(spark, source_dir, schemas.TRANSFERS, max_files_per_trigger)
+    stream = read_stream(spark, source, schemas.TRANSFERS, max_files_per_trigger)
     return _start(stream, handle, checkpoint, available_now, job)
 
 
@@ -216,7 +227,7 @@ def stream_transfer_balances(
 
 def stream_load_transfers(
     spark: SparkSession,
-    source_dir: str,
+    source: str | DataFrame,
     store: Store,
     checkpoint: str,
     available_now: bool = True,
@@ -240,7 +251,7 @@ def stream_load_transfers(
         new = fresh.join(stored, [*TRANSFER_KEY, "day"], "left_anti")
         new.select(*[f.name for f in TRANSFERS_WITH_DAY.fields]).write.mode("append").partitionBy("day").parquet(target)
 
-    stream = read_stream(spark, source_dir, schemas.TRANSFERS, max_files_per_trigger)
+    stream = read_stream(spark, source, schemas.TRANSFERS, max_files_per_trigger)
     return _start(stream, handle, checkpoint, available_now, "stream_load_transfers")
 
 
@@ -276,7 +287,7 @@ def hourly_closes_stream(swap_stream: DataFrame, delay: str = "1 hour", label_mi
 
 def stream_hourly_prices(
     spark: SparkSession,
-    source_dir: str,
+    source: str | DataFrame,
     output_dir: str,
     checkpoint: str,
     delay: str = "1 hour",
@@ -284,7 +295,7 @@ def stream_hourly_prices(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append closed hours of a swap stream to a Parquet table at ``output_dir``."""
-    stream = read_stream(spark, source_dir, schemas.SWAPS, max_files_per_trigger)
+    stream = read_stream(spark, source, schemas.SWAPS, max_files_per_trigger)
     writer = (
         hourly_closes_stream(stream, delay)
         .writeStream.queryName("stream_hourly_prices")
