@@ -242,14 +242,20 @@ def stream_load_transfers(
     target = store.path("transfers")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        accepted, rejected = split_rejected(batch, transfer_rejection(batch))
-        rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(store.path("quarantine_transfers"))
-        fresh = distinct_transfers(accepted).select(*accepted.columns).withColumn("day", utc_day("ts"))
-        stored = touched_days(store.read("transfers", TRANSFERS_WITH_DAY), fresh).select(*TRANSFER_KEY, "day")
-        new = fresh.join(stored, [*TRANSFER_KEY, "day"], "left_anti")
-        new.select(*[f.name for f in TRANSFERS_WITH_DAY.fields]).write.mode("append").partitionBy("day").parquet(target)
+        # The batch feeds two writes; keep it for the handler instead of reading its files twice.
+        batch = batch.persist()
+        try:
+            accepted, rejected = split_rejected(batch, transfer_rejection(batch))
+            rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy("batch_id").parquet(store.path("quarantine_transfers"))
+            fresh = distinct_transfers(accepted).select(*accepted.columns).withColumn("day", utc_day("ts"))
+            stored = touched_days(store.read("transfers", TRANSFERS_WITH_DAY), fresh)
+            new = fresh.join(stored.select(*TRANSFER_KEY, "day"), [*TRANSFER_KEY, "day"], "left_anti")
+            columns = [f.name for f in TRANSFERS_WITH_DAY.fields]
+            new.select(*columns).write.mode("append").partitionBy("day").parquet(target)
+        finally:
+            batch.unpersist()
 
     stream = read_stream(spark, source, schemas.TRANSFERS, max_files_per_trigger)
     return _start(stream, handle, checkpoint, available_now, "stream_load_transfers")
