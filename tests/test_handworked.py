@@ -112,3 +112,9 @@ def test_side_prices_from_two_tables(t):
     # Side 0: A ends at 420 (Jan 2), USDC at 1 (Jan 3).  Side 1 without the Jan 3 swap:
     # WETH ends at 2100 (Jan 2) and A at 300 (Jan 1, 11:50), so A gives two rows.
     assert rows == sorted([("A", 420.0), ("A", 300.0), ("WETH", 2100.0), ("USDC", 1.0)], key=str)
+
+
+def test_hourly_close_latest_day_from_stored_flows(t):
+    flows = positions.swap_daily_flows(t["swaps"]).where("day < DATE'2023-01-02'")
+    got = {(r.token, r.bucket.strftime("%m-%d %H:%M")) for r in prices.hourly_close_latest_day(t["swaps"], flows).collect()}
+    assert got == {("A", "01-01 10:30"), ("WETH", "01-01 10:30"), ("A", "01-01 11:30"), ("USDC", "01-01 11:30")}

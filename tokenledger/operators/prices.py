@@ -115,14 +115,18 @@ def newest_flow_day(swaps: DataFrame) -> DataFrame:
     return legs.agg(F.max("day").alias("day"))
 
 
-def hourly_close_latest_day(swaps: DataFrame, label_minutes: int = 30) -> DataFrame:
+def hourly_close_latest_day(
+    swaps: DataFrame, swap_daily_flows: DataFrame | None = None, label_minutes: int = 30
+) -> DataFrame:
     """Hourly closes (legs of all makers) within the newest day that has wallet swap flows.
 
-    The newest day is resolved first (one value), then applied to ``ts`` as
-    literal bounds, so the scan for the closes reads only row groups that can
-    hold that day.  No maker at all gives no rows.
+    The newest day comes from ``swap_daily_flows`` when given (for example the
+    stored table), else from the swaps.  It is resolved first (one value), then
+    applied to ``ts`` as literal bounds, so the scan for the closes reads only
+    row groups that can hold that day.  No flows at all give no rows.
     """
-    newest = newest_flow_day(swaps).first()[0]
+    source = newest_flow_day(swaps) if swap_daily_flows is None else swap_daily_flows.agg(F.max("day"))
+    newest = source.first()[0]
     if newest is None:
         day_swaps = swaps.where(F.lit(False))
     else:
