@@ -22,6 +22,7 @@ net_worth              account                      snapshot
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -325,11 +326,19 @@ def refresh_net_worth(store: Store, token_prices: DataFrame) -> int:
 
 
 def refresh_lookbacks(store: Store) -> int:
-    """Rewrite every look-back column of the stored balances from the stored daily flows."""
+    """Rewrite every look-back column of the stored balances from the stored daily flows.
+
+    The newest stored day is resolved first, so only the day partitions of the
+    longest horizon are read; balances come from the stored snapshot.
+    """
 
     def fresh(_: dict) -> DataFrame:
         balances = store.read("transfer_balances", schemas.TRANSFER_BALANCES)
         flows = store.read("transfer_daily_flows", schemas.DAILY_FLOWS)
+        anchor = flows.agg(F.max("day")).first()[0]
+        if anchor is not None:
+            oldest = anchor - dt.timedelta(days=max(schemas.LOOKBACK_DAYS))
+            flows = flows.where(F.col("day") > F.lit(oldest))
         return ledger_ops.lookback_balances(balances, flows)
 
     outputs = [Output("transfer_balances", schemas.TRANSFER_BALANCES, fresh, "transfer_balances")]
