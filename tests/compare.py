@@ -62,6 +62,11 @@ def _close(a, b, rel=1e-9, abs_tol=1e-9):
 def assert_same_rows(df, data_dir: str, sql: str, rel: float = 1e-9) -> int:
     """Assert the DataFrame holds exactly the rows of ``sql``; returns the row count."""
     cols, expected = duckdb_rows(data_dir, sql)
+    return assert_rows_match(df, cols, expected, rel)
+
+
+def assert_rows_match(df, cols: list[str], expected: list[tuple], rel: float = 1e-9) -> int:
+    """Assert the DataFrame has columns ``cols`` and exactly the rows ``expected`` (any order)."""
     assert df.columns == cols, (df.columns, cols)
     actual = [tuple(_norm(v) for v in r) for r in df.collect()]
     expected = [tuple(_norm(v) for v in r) for r in expected]
