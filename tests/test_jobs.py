@@ -119,7 +119,7 @@ def test_lookbacks_restored_after_an_interrupted_overwrite(spark, t, tmp_path, m
     jobs.backfill_transfer_tables(store, t["transfers"], t["token_decimals"])
     real = Store.publish
 
-    def destroy_then_stop(self, staged, table, schema, partition_by=()):
+    def destroy_then_stop(self, staged, table, *args, **kwargs):
         # An overwrite stopped after it removed the old table and before it wrote the new one.
         self.remove_own(self.path(table))
         raise RuntimeError("stopped")
@@ -162,3 +162,23 @@ def test_roll_up_stopped_then_rerun(spark, t, tmp_path, monkeypatch, fail_at):
     jobs.roll_up_prices(store, per_day=True)
     assert sorted(tuple(r) for r in jobs.stored_table(store, "daily_prices").collect()) == expected
     assert jobs.stored_table(store, "hourly_prices").count() == 0
+
+
+def test_bucketed_snapshots_merge_without_reshuffling(spark, t, tmp_path):
+    from tokenledger import schemas
+    from tokenledger.operators import merge, positions
+
+    # As many buckets as shuffle partitions, so the delta's own shuffle already matches them.
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store = Store(spark, str(tmp_path / "bucketed"), snapshot_buckets=buckets)
+    early = t["transfers"].where(F.col("ts") < epoch("2023-01-01 00:00"))
+    jobs.refresh_transfer_flows(store, early, t["token_decimals"])
+    jobs.refresh_lookbacks(store)
+    jobs.refresh_transfer_flows(store, t["transfers"], t["token_decimals"])
+    jobs.refresh_lookbacks(store)
+    assert _balances(store) == EXPECTED_BALANCES
+    stored = store.read_keyed("transfer_balances", schemas.TRANSFER_BALANCES, ["account", "token"])
+    delta = positions.sum_balances(jobs.stored_table(store, "transfer_daily_flows"))
+    plan = merge.merge_add(stored, delta, ["account", "token"], ["balance"])._jdf.queryExecution().executedPlan().toString()
+    # Only the delta side is shuffled; the snapshot is read in its buckets.
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -61,6 +61,7 @@ class Output:
     build: Callable[[dict[str, DataFrame]], DataFrame]
     publish_as: str | None = None
     partition_by: Sequence[str] = field(default_factory=tuple)
+    bucket_by: Sequence[str] = field(default_factory=tuple)
 
 
 def stage_and_publish(store: Store, job: str, lo: int | None, hi: int, outputs: Sequence[Output]) -> list[str]:
@@ -81,7 +82,9 @@ def stage_and_publish(store: Store, job: str, lo: int | None, hi: int, outputs:
         staged[out.name] = store.spark.read.schema(out.schema).parquet(path)
     for out in outputs:
         if out.publish_as is not None:
-            store.publish(store.staging(job, lo, hi, out.name), out.publish_as, out.schema, out.partition_by)
+            store.publish(
+                store.staging(job, lo, hi, out.name), out.publish_as, out.schema, out.partition_by, out.bucket_by
+            )
     return made
 
 
@@ -247,12 +250,13 @@ def flow_outputs(
     def balances(staged: dict) -> DataFrame:
         # The delta is summed to the balance key before the merge.
         d = position_ops.sum_balances(staged["delta"])
-        return merge_add(store.read(balances_table, balances_schema), d, BALANCE_KEY, ["balance"])
+        stored = store.read_keyed(balances_table, balances_schema, BALANCE_KEY)
+        return merge_add(stored, d, BALANCE_KEY, ["balance"])
 
     return [
         Output("delta", schemas.DAILY_FLOWS, delta),
         Output(flows_table, schemas.DAILY_FLOWS, flows, flows_table, DAY_PARTITIONED),
-        Output(balances_table, balances_schema, balances, balances_table),
+        Output(balances_table, balances_schema, balances, balances_table, bucket_by=BALANCE_KEY),
         *extra,
     ]
 
@@ -341,7 +345,9 @@ def refresh_lookbacks(store: Store) -> int:
             flows = flows.where(F.col("day") > F.lit(oldest))
         return ledger_ops.lookback_balances(balances, flows)
 
-    outputs = [Output("transfer_balances", schemas.TRANSFER_BALANCES, fresh, "transfer_balances")]
+    outputs = [
+        Output("transfer_balances", schemas.TRANSFER_BALANCES, fresh, "transfer_balances", bucket_by=BALANCE_KEY)
+    ]
     return run_snapshot_job(store, LOOKBACKS_JOB, outputs)
 
 

@@ -49,8 +49,11 @@ class Store:
     # value parallelises the listing again.
     LISTING_THRESHOLD = "4096"
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, snapshot_buckets: int | None = None):
+        """``snapshot_buckets``: if set, snapshots merged by key (balances) are kept as catalog
+        tables bucketed by that key, so a merge shuffles only its delta, not the snapshot."""
         self.spark = ensure_session_settings(spark)
+        self.snapshot_buckets = snapshot_buckets
         key = "spark.sql.sources.parallelPartitionDiscovery.threshold"
         if spark.conf.get(key, "32") == "32":
             spark.conf.set(key, self.LISTING_THRESHOLD)
@@ -104,12 +107,48 @@ class Store:
                 writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(path)
 
-    def publish(self, staged: str, table: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
+    def publish(
+        self,
+        staged: str,
+        table: str,
+        schema: T.StructType,
+        partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+    ) -> None:
         """Overwrite ``table`` from a staging folder (only the staged partitions if partitioned)."""
         df = self.spark.read.schema(schema).parquet(staged)
         df = df.select(*[f.name for f in schema.fields])
+        if bucket_by and self.snapshot_buckets:
+            (
+                df.write.bucketBy(self.snapshot_buckets, *bucket_by)
+                .sortBy(*bucket_by)
+                .mode("overwrite")
+                .option("path", self.path(table))
+                .saveAsTable(self.catalog_name(table))
+            )
+            return
         self.write(df, self.path(table), partition_by, dynamic=bool(partition_by))
 
+    def catalog_name(self, table: str) -> str:
+        """Name of the session catalog table over ``table`` when snapshots are bucketed."""
+        import hashlib
+
+        return "tokenledger_" + hashlib.sha1(self.path(table).encode()).hexdigest()[:16]
+
+    def read_keyed(self, table: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+        """The stored snapshot for a merge on ``keys``: bucketed by them when the store buckets snapshots."""
+        if not self.snapshot_buckets or not self.has_table(table):
+            return self.read(table, schema)
+        name = self.catalog_name(table)
+        if not self.spark.catalog.tableExists(name):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            self.spark.sql(
+                f"CREATE TABLE {name} ({columns}) USING parquet "
+                f"CLUSTERED BY ({', '.join(keys)}) SORTED BY ({', '.join(keys)}) "
+                f"INTO {self.snapshot_buckets} BUCKETS LOCATION '{self.path(table)}'"
+            )
+        return self.spark.table(name).select(*[f.name for f in schema.fields])
+
     def replace(self, table: str, df: DataFrame, schema: T.StructType) -> None:
         """Overwrite a whole unpartitioned table with rows that do not read it."""
         self.write(df.select(*[f.name for f in schema.fields]), self.path(table))
