@@ -32,19 +32,26 @@ def _soft_rules() -> dict[str, Column]:
     }
 
 
-def measure(docs: DataFrame, text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """Columns ``row`` (all of the document's), ``host`` and ``measures`` (what the rules use).
+def _joined(first: str, second: str, places: int) -> Column:
+    """Hash of each element of one array and the element so many places further on in another."""
+    later = F.slice(second, F.lit(places + 1), F.size(second))
+    return F.zip_with(first, later, lambda a, b: F.xxhash64(a, b))
+
+
+def measure(docs: DataFrame, text_col: str, host_col: str, columns: list[str]) -> DataFrame:
+    """Columns ``row`` (the named ones of the document), ``host`` and ``measures`` (what the rules use).
 
     Repeated windows are found within a row: window hashes are sorted together with their positions,
     equal neighbours give the repeated positions, and the words these cover are counted once each.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    step = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), text.alias("text"))
+    step = docs.select(F.struct(*columns).alias("row"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), text.alias("text"))
     step = step.withColumns({"words": F.array_remove(F.split("text", _SPACE), ""), "lines": lines})
     step = step.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
-    windows = F.transform("hashes", lambda _, i: F.xxhash64(*(F.get("hashes", i + k) for k in range(WINDOW))))
-    step = step.withColumn("windows", F.slice(windows, F.lit(1), F.greatest(F.size("hashes") - (WINDOW - 1), F.lit(0))))
+    step = step.withColumn("twos", _joined("hashes", "hashes", 1))
+    step = step.withColumn("fours", _joined("twos", "twos", 2))
+    step = step.withColumn("windows", F.slice(_joined("fours", "hashes", 4), F.lit(1), F.greatest(F.size("hashes") - (WINDOW - 1), F.lit(0))))
     placed = F.sort_array(F.transform("windows", lambda hashed, i: F.struct(hashed.alias("hash"), i.alias("at"))))
     step = step.withColumn("placed", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), placed))
     twice = F.filter(
@@ -87,8 +94,8 @@ def _habits(measured: DataFrame) -> DataFrame:
     return hosts.select("host", F.struct(*habits).alias("habits"))
 
 
-def judge(docs: DataFrame, text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """One row per document: ``row`` (all its columns), ``measures``, ``base_failed`` and ``kept``.
+def judge(docs: DataFrame, text_col: str = "text", host_col: str = "source", columns: list[str] | None = None) -> DataFrame:
+    """One row per document: ``row`` (its ``columns``, or all), ``measures``, ``base_failed`` and ``kept``.
 
     A document fails the base rules with fewer than ten words, or when over a fifth of its words lie in
     five-word windows that occur twice or more.  It is kept if it passes them and breaks no soft rule that
@@ -97,7 +104,7 @@ def judge(docs: DataFrame, text_col: str = "text", host_col: str = "source") ->
     Null texts count as empty and fail.  Documents without a host share one.  Repeated rows are judged
     alike; no row is added or lost, and input columns of any name stay in ``row``.
     """
-    measured = measure(docs, text_col, host_col)
+    measured = keep(measure(docs, text_col, host_col, columns or docs.columns))
     words = F.col("measures.n_words")
     failed = (words < MIN_WORDS) | (100 * F.col("measures.n_repeat_words") > MAX_REPEAT_PERCENT * words)
     broken = F.lit(False)

@@ -2,7 +2,8 @@
 
 An Arrow text column is one run of UTF-8 bytes, so words can be found, hashed and
 combined into n-grams for a whole block of rows without a Python loop over them.
-A word is a run of the bytes that a table of 256 flags names.
+A word is a run of the bytes to which a table gives
+the same class, other than class 0.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ _U64 = np.uint64
 SPACED = np.ones(256, dtype=bool)
 SPACED[[32, *range(9, 14)]] = False
 LETTERS = np.array([chr(byte).isalnum() if byte < 128 else True for byte in range(256)])
+#: The same, with runs of punctuation as words of their own.
+LETTERS_OR_MARKS = np.where(LETTERS, 1, np.where(SPACED, 2, 0)).astype(np.uint8)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -72,13 +75,15 @@ def word_blocks(texts: pa.Array, lower: bool = False, kind: np.ndarray = SPACED)
 
 def split_words(data: np.ndarray, offsets: np.ndarray, first_row: int = 0, kind: np.ndarray = SPACED) -> Words:
     """Find the words of rows that lie one after the other in ``data``."""
-    inside = kind[data]
+    kinds = kind[data]
+    inside = kinds > 0
+    changes = kinds[1:] != kinds[:-1]
     begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
+    begins[1:] &= changes
     edges = offsets[:-1][offsets[:-1] < len(data)]
     begins[edges] = inside[edges]
     stops = inside.copy()
-    stops[:-1] &= ~inside[1:]
+    stops[:-1] &= changes
     edges = offsets[1:][offsets[1:] > 0] - 1
     stops[edges] = inside[edges]
     starts = np.flatnonzero(begins)
@@ -104,29 +109,30 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> _U64(31))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every byte span; ``starts`` must not decrease.
+def span_hashes(data: np.ndarray, starts: np.ndarray, *ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every byte span, in a row for each array of ends; ``starts`` must not decrease.
 
     Works through the data in pieces, so a very long text needs no table of its own length.
     """
-    out = np.zeros(len(starts), dtype=_U64)
+    out = np.zeros((len(ends), len(starts)), dtype=_U64)
     first = 0
     while first < len(starts):
         base = int(starts[first])
         last = max(first + 1, int(np.searchsorted(starts, base + BLOCK_BYTES)))
-        stop = int(ends[first:last].max())
+        stop = max(int(end[first:last].max()) for end in ends)
         size = stop - base
         powers, inverses = _powers(1 << max(20, size.bit_length()))
         sums = np.zeros(size + 1, dtype=_U64)
         np.cumsum((data[base:stop] + _U64(1)) * powers[:size], out=sums[1:])
         at = starts[first:last] - base
-        out[first:last] = mix((sums[ends[first:last] - base] - sums[at]) * inverses[at])
+        for row, end in zip(out, ends, strict=True):
+            row[first:last] = mix((sums[end[first:last] - base] - sums[at]) * inverses[at])
         first = last
     return out
 
 
 def word_hashes(words: Words) -> np.ndarray:
-    return span_hashes(words.data, words.starts, words.ends)
+    return span_hashes(words.data, words.starts, words.ends)[0]
 
 
 def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
