@@ -20,7 +20,7 @@ from tokenledger.llm.words import text_column
 
 SPACE = "▁"
 #: Ids of recent words that a task remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 ROWS_AT_ONCE = 500
 
 #: Stands for ``SPACE`` itself in a text; no valid text has this code point.
@@ -73,47 +73,47 @@ class Codec:
     def stream(self, chars: Iterable[str]) -> Iterator[int]:
         """Ids of the best split of ``chars``, in which spaces are written as ``SPACE``.
 
-        ``best[k]`` has the score, the start and the ids of the last piece on the best path to position ``k``
-        of the window, which begins at the last boundary whose ids were given out.
+        ``totals``, ``starts`` and ``pieces`` have the score, the start and the ids of the last piece on the best
+        path to each position of the window, which begins at the last boundary whose ids were given out.
         """
-        window, best = "", [(0.0, 0, ())]
-        scored, longest = self.scored, self.longest
-        for char in chars:
+        piece_of, longest = self.scored.get, self.longest
+        window, totals, starts, pieces = "", [0.0], [0], [()]
+        for end, char in enumerate(chars, 1):
             window += char
-            end = len(window)
-            step = scored.get(char)
+            step = piece_of(char)
             if step:
-                chosen = (best[end - 1][0] + step[1], end - 1, (step[0],))
+                top, first, ids = totals[-1] + step[1], len(window) - 1, (step[0],)
             else:
                 data = {SPACE: " ", _MARK: SPACE}.get(char, char).encode()
-                chosen = (best[end - 1][0] + len(data) * self.byte_score, end - 1, tuple(self.byte_ids[byte] for byte in data))
-            for start in range(max(0, end - longest), end - 1):
-                step = scored.get(window[start:end])
-                if step and best[start][0] + step[1] > chosen[0]:
-                    chosen = (best[start][0] + step[1], start, (step[0],))
-            best.append(chosen)
-            if end >= 2 * longest and (boundary := self._meeting_point(best)):
-                yield from self._path(best, boundary)
-                score = best[boundary][0]
-                best = [(0.0, 0, ())] + [(total - score, start - boundary, ids) for total, start, ids in best[boundary + 1 :]]
-                window = window[boundary:]
-        yield from self._path(best, len(best) - 1)
-
-    def _meeting_point(self, best: list[tuple]) -> int:
+                top, first, ids = totals[-1] + len(data) * self.byte_score, len(window) - 1, tuple(self.byte_ids[byte] for byte in data)
+            for start in range(max(0, len(window) - longest), len(window) - 1):
+                step = piece_of(window[start:])
+                if step and totals[start] + step[1] > top:
+                    top, first, ids = totals[start] + step[1], start, (step[0],)
+            totals.append(top)
+            starts.append(first)
+            pieces.append(ids)
+            if end % longest == 0 and (boundary := self._meeting_point(starts)):
+                yield from self._path(starts, pieces, boundary)
+                window, totals = window[boundary:], [total - totals[boundary] for total in totals[boundary:]]
+                starts, pieces = [start - boundary for start in starts[boundary:]], pieces[boundary:]
+        yield from self._path(starts, pieces, len(starts) - 1)
+
+    def _meeting_point(self, starts: list[int]) -> int:
         """Last position that is on the best paths to all positions from which a piece can still start."""
-        ends = set(range(max(0, len(best) - self.longest), len(best)))
+        ends = set(range(max(0, len(starts) - self.longest), len(starts)))
         while len(ends) > 1:
             last = max(ends)
             ends.remove(last)
-            ends.add(best[last][1])
+            ends.add(starts[last])
         return ends.pop()
 
     @staticmethod
-    def _path(best: list[tuple], end: int) -> list[int]:
+    def _path(starts: list[int], pieces: list[tuple], end: int) -> list[int]:
         parts = []
-        while end:
-            parts.append(best[end][2])
-            end = best[end][1]
+        while end > 0:
+            parts.append(pieces[end])
+            end = starts[end]
         return [i for ids in reversed(parts) for i in ids]
 
     def encode(self, text: str) -> list[int]:
