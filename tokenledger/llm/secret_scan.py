@@ -26,6 +26,9 @@ MIN_RECALL = 0.99
 #: Findings that the network is trained on at most, chosen by a hash of their surroundings.
 TRAINING_FINDINGS = 6_000
 
+TEXTS_AT_ONCE = 1_000
+MASK = b"[secret]"
+
 BEFORE, INSIDE, AFTER = 16, 40, 8
 _LENGTH = BEFORE + INSIDE + AFTER
 
@@ -173,38 +176,28 @@ def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(windows, pa.binary()), pa.array(labels, pa.int32())], ["window", "label"])
 
 
-def _scanner(network):
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = network.value
-        for batch in batches:
-            rules, more = [], []
-            for row, text in enumerate(text_column(batch, "text")):
-                data = text.as_buffer().to_pybytes()
-                found = rule_spans(data)
-                if model:
-                    more += [(row, span, surroundings(data, span)) for span in apart(candidates(data), found)]
-                rules.append(found)
-            added: dict[int, list[Span]] = {}
-            if more:
-                secret = model.probabilities(_characters([window for _, _, window in more])) >= model.threshold
-                for (row, span, _), wanted in zip(more, secret, strict=True):
-                    if wanted:
-                        added.setdefault(row, []).append(span)
-            rows = []
-            for row, found in enumerate(rules):
-                counts = [sum(span.kind == kind for span in found) for kind in range(3)]
-                data = batch.column("text")[row].as_buffer().to_pybytes() if found or row in added else b""
-                spans = in_code_points(data, found + added.get(row, []))
-                base = written([span for span in spans if span.kind < 3], KINDS)
-                rows.append((*counts, digest(base), written(spans, KINDS)))
-            columns = list(zip(*rows, strict=True)) or [()] * 5
-            kinds = [pa.int64()] * 3 + [pa.string()] * 2
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
-                ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"],
-            )
+def _findings(texts: pa.Array, network: Network | None) -> Iterator[tuple[bytes, list[Span], list[Span]]]:
+    """Bytes of each text, with the findings of the rules and those that the network adds."""
+    for first in range(0, len(texts), TEXTS_AT_ONCE):
+        part = [text.as_buffer().to_pybytes() for text in texts.slice(first, TEXTS_AT_ONCE)]
+        rules = [rule_spans(data) for data in part]
+        more = [(row, span) for row, data in enumerate(part) for span in apart(candidates(data), rules[row])] if network else []
+        added: list[list[Span]] = [[] for _ in part]
+        if more:
+            secret = network.probabilities(_characters([surroundings(part[row], span) for row, span in more])) >= network.threshold
+            for (row, span), wanted in zip(more, secret, strict=True):
+                if wanted:
+                    added[row].append(span)
+        yield from zip(part, rules, added, strict=True)
 
-    return scan
+
+def _trained_network(texts: DataFrame) -> Network | None:
+    examples = keep(texts.mapInArrow(_labelled, "window binary, label int").distinct())
+    chosen = []
+    for label in (0, 1):
+        chosen += examples.where(F.col("label") == label).orderBy(F.xxhash64("window"), "window").limit(TRAINING_FINDINGS // 2).collect()
+    chosen.sort(key=lambda row: digest(row["window"].hex()))
+    return train([bytes(row["window"]) for row in chosen], np.array([row["label"] for row in chosen], float))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -217,11 +210,47 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Null and empty texts have no findings.  Every row gives a row, repeated ids and null ids too; other columns are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    examples = keep(texts.select("text").mapInArrow(_labelled, "window binary, label int").distinct())
-    chosen = []
-    for label in (0, 1):
-        chosen += examples.where(F.col("label") == label).orderBy(F.xxhash64("window"), "window").limit(TRAINING_FINDINGS // 2).collect()
-    chosen.sort(key=lambda row: digest(row["window"].hex()))
-    network = train([bytes(row["window"]) for row in chosen], np.array([row["label"] for row in chosen], float))
-    shared = docs.sparkSession.sparkContext.broadcast(network)
-    return texts.mapInArrow(_scanner(shared), "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
+    shared = docs.sparkSession.sparkContext.broadcast(_trained_network(texts.select("text")))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for data, rules, added in _findings(text_column(batch, "text"), shared.value):
+                base = written(in_code_points(data, rules), KINDS)
+                counts = [sum(span.kind == kind for span in rules) for kind in range(3)]
+                rows.append((*counts, digest(base), written(in_code_points(data, rules + added), KINDS) if added else base))
+            columns = list(zip(*rows, strict=True)) or [()] * 5
+            types = [pa.int64()] * 3 + [pa.string()] * 2
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
+                ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"],
+            )
+
+    return texts.mapInArrow(scan, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
+
+
+def mask_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The same documents with ``MASK`` in place of every secret; all columns and rows stay.
+
+    Findings that overlap are masked as one.  Null texts stay null.
+    """
+    texts = docs.select(F.col(text_col).cast("string").alias("text"))
+    shared = docs.sparkSession.sparkContext.broadcast(_trained_network(texts))
+    place = docs.columns.index(text_col)
+
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            given = batch.column(place)
+            masked = []
+            for data, rules, added in _findings(given.cast(pa.large_string()).fill_null(""), shared.value):
+                parts, at = [], 0
+                for span in sorted(rules + added):
+                    if span.end > at:
+                        if span.start >= at:
+                            parts += [data[at : span.start], MASK]
+                        at = span.end
+                masked.append(b"".join([*parts, data[at:]]).decode())
+            texts = pa.array(masked, given.type, mask=given.is_null().to_numpy(zero_copy_only=False))
+            yield batch.set_column(place, batch.schema.field(place), texts)
+
+    return docs.mapInArrow(mask, docs.schema)

@@ -11,16 +11,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def keep(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and store it in the session's checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder.
 
-    On a cluster ``spark.checkpoint.dir`` names a folder all executors share, so a lost
-    executor costs nothing that was kept.  A local session without one gets a folder of its own.
+    On a cluster ``spark.checkpoint.dir`` names a folder that all executors share.  A local session without
+    one gets a folder of its own.
     """
-    context = df.sparkSession.sparkContext
-    if not context._jsc.sc().getCheckpointDir().isDefined():
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+    context = spark.sparkContext
+    folder = context._jsc.sc().getCheckpointDir()
+    if not folder.isDefined():
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if named is None and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="checkpoints-"))
+        folder = context._jsc.sc().getCheckpointDir()
+    return folder.get()
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and store it where a lost executor costs nothing that was kept."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
