@@ -2,6 +2,7 @@
 
 Each document is a set of word shingles, shortened to ``COORDINATES`` minwise values.  In every
 tree a document enters the node named by one of its values; similar sets often share that value.
+Only the value that leads into a tree is kept whole; a byte of each is enough below and to compare.
 Nodes that are still large branch on further values, small ones are compared exhaustively, and
 independent trees repeat the search until a similar pair is all but certain to have met.
 Every link is confirmed on the full sets.
@@ -28,6 +29,8 @@ MAX_DEPTH = 10
 NODE_LIMIT = 12
 #: A pair at the similarity bound shares 41 of 48 values on average, and fewer than 28 about once in a million.
 MIN_SHARED = 28
+#: Ids sent to all executors at once, to pick documents without moving all texts; more are joined by a shuffle.
+IDS_TO_SEND = 1_000_000
 
 _MULTIPLIERS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -50,23 +53,24 @@ def _shingle_sets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         columns = [np.zeros(0, np.int64)] * 3
-        minima = [np.zeros(0, np.int32)]
+        roots, minima = [np.zeros(0, np.int64)], [np.zeros(0, np.int8)]
         for flat, sizes in _shingle_sets(text_column(batch, "text")):
             filled = sizes > 0
             starts = (np.cumsum(sizes) - sizes)[filled]
             total, other = np.zeros(len(sizes), np.uint64), np.zeros(len(sizes), np.uint64)
-            lowest = np.zeros((len(sizes), COORDINATES), np.int32)
+            lowest = np.zeros((len(sizes), COORDINATES), np.uint64)
             if len(starts):
                 total[filled] = np.add.reduceat(flat, starts)
                 other[filled] = np.add.reduceat(mix(flat), starts)
                 for k, multiplier in enumerate(_MULTIPLIERS):
-                    lowest[filled, k] = (np.minimum.reduceat(flat * multiplier, starts) >> np.uint64(16)).astype(np.int32)
+                    lowest[filled, k] = mix(np.minimum.reduceat(flat * multiplier, starts))
             columns = [np.append(c, x) for c, x in zip(columns, (sizes, total.view(np.int64), other.view(np.int64)), strict=True)]
-            minima.append(lowest.ravel())
-        offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * COORDINATES
-        minwise = pa.ListArray.from_arrays(offsets, np.concatenate(minima))
+            roots.append(lowest[:, :TREES].ravel().view(np.int64))
+            minima.append(lowest.astype(np.uint8).ravel().view(np.int8))
+        ends = np.arange(batch.num_rows + 1, dtype=np.int32)
+        lists = [pa.ListArray.from_arrays(ends * n, np.concatenate(v)) for n, v in ((TREES, roots), (COORDINATES, minima))]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), *map(pa.array, columns), minwise], ["doc_id", "n_shingles", "key_1", "key_2", "minwise"]
+            [batch.column("doc_id"), *map(pa.array, columns), *lists], ["doc_id", "n_shingles", "key_1", "key_2", "roots", "minwise"]
         )
 
 
@@ -79,20 +83,23 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first += len(sizes)
 
 
-def _step(path: Column, values: Column, tree: Column, depth: int, turn: int = 0) -> Column:
-    """The node below ``path`` that one of a document's minwise values leads to."""
-    place = F.pmod(F.xxhash64(tree, F.lit(depth), F.lit(turn)), F.lit(COORDINATES)).cast("int") if depth else tree * (COORDINATES // TREES)
-    return F.xxhash64(path, place, F.get(values, place))
-
-
 def _branches(members: DataFrame, depth: int) -> DataFrame:
-    """Members of large nodes, moved to nodes one value further down.
+    """Members of large nodes, moved to nodes one minwise value further down.
 
     One node in four branches on two values, so that a similar pair survives each step about once on average.
     """
-    first, second = (_step(F.col("path"), F.col("minwise"), F.col("tree"), depth, turn) for turn in (0, 1))
+    places = [F.pmod(F.xxhash64("tree", F.lit(depth), F.lit(turn)), F.lit(COORDINATES)).cast("int") for turn in (0, 1)]
+    first, second = (F.xxhash64("path", place, F.get("minwise", place)) for place in places)
     paths = F.when(F.pmod("path", F.lit(4)) == 0, F.array_distinct(F.array(first, second))).otherwise(F.array(first))
-    return members.select("tree", F.explode(paths).alias("path"), "rep", "size", "minwise")
+    return members.select("tree", F.explode(paths).alias("path"), "rep", "size", "minwise", "component")
+
+
+def _unconnected(members: DataFrame) -> DataFrame:
+    """Members of nodes that hold more than one component, with the node's size ``n`` and first member ``pivot``."""
+    nodes = members.groupBy("path").agg(
+        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.struct("rep", "component")).alias("pivot")
+    )
+    return members.join(nodes.where("low < high").select("path", "n", "pivot"), "path")
 
 
 def _alike(left: str, right: str) -> Column:
@@ -104,16 +111,12 @@ def _alike(left: str, right: str) -> Column:
 
 def _confirmed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets reach the similarity bound."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = keep(
-        texts.join(wanted, "doc_id", "left_semi")
-        .mapInArrow(_full_sets, "doc_id long, shingles array<long>")
-        .dropDuplicates(["doc_id"])
-    )
-    left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
+    wanted = keep(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    wanted = F.broadcast(wanted) if wanted.count() <= IDS_TO_SEND else wanted
+    sets = keep(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]))
     both = F.size(F.array_intersect("left", "right"))
     return (
-        pairs.join(left, "a").join(right, "b")
+        pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
         .where(100 * both >= MIN_PERCENT * (F.size("left") + F.size("right") - both))
         .select("a", "b")
     )
@@ -132,12 +135,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     prints = keep(
-        texts.mapInArrow(_fingerprints, "doc_id long, n_shingles long, key_1 long, key_2 long, minwise array<int>")
+        texts.mapInArrow(_fingerprints, "doc_id long, n_shingles long, key_1 long, key_2 long, roots array<long>, minwise array<tinyint>")
     )
     filled = prints.where("doc_id is not null and n_shingles > 0")
     sets = keep(
         filled.groupBy("n_shingles", "key_1", "key_2")
-        .agg(F.min("doc_id").alias("rep"), F.first("minwise").alias("minwise"))
+        .agg(F.min("doc_id").alias("rep"), F.first("roots").alias("roots"), F.first("minwise").alias("minwise"))
     )
     same_set = (
         filled.join(sets.select("n_shingles", "key_1", "key_2", "rep"), ["n_shingles", "key_1", "key_2"])
@@ -153,42 +156,50 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
+def _stars(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs of each member with its node's first one, ``rep, pivot``, that may be similar."""
+    left, right = (docs.select(F.col("rep").alias(end), F.struct("size", "minwise").alias(side)) for end, side in (("a", "left"), ("b", "right")))
+    pairs = members.where("rep <> pivot").select(F.col("pivot").alias("a"), F.col("rep").alias("b")).distinct()
+    return pairs.join(left, "a").join(right, "b").where(_alike("left", "right")).select("a", "b")
+
+
+def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members with the component that the links so far give them."""
+    groups = connected_components(links).withColumnRenamed("vertex", "rep")
+    return members.drop("component").join(groups, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+
+
 def _links_between(texts: DataFrame, sets: DataFrame) -> DataFrame:
-    """Confirmed links that connect all similar documents with different sets."""
+    """Confirmed links that connect all similar documents with different sets.
+
+    Comparing every member of a node with its first connects most copies, in as many pairs as there are members.
+    From then on only documents that no chain of links connects are compared.
+    """
     docs = sets.select("rep", F.col("n_shingles").alias("size"), "minwise")
-    trees = F.explode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.struct(t.alias("tree"), _step(F.lit(0), F.col("minwise"), t, 0).alias("path"))))
-    members = docs.select("rep", trees.alias("at")).select("at.tree", "at.path", "rep")
+    members = sets.select("rep", F.posexplode("roots").alias("tree", "value")).select("tree", F.xxhash64("tree", "value").alias("path"), "rep")
     nodes = members.groupBy("path").agg(F.count("*").alias("n"), F.min("rep").alias("pivot")).where("n > 1")
-    members = keep(members.join(nodes, "path").join(docs, "rep"))
+    members = keep(members.join(nodes, "path").select("tree", "path", "rep", "pivot"))
+    links = keep(_confirmed(texts, keep(_stars(members, docs))))
 
-    leaves, pivots = members.where(F.col("n") <= NODE_LIMIT), members.select("rep", "pivot")
+    members = keep(_unconnected(_grouped(members.select("tree", "path", "rep"), links)).join(docs, "rep"))
+    ends, pivots = members.where(F.col("n") <= NODE_LIMIT), None
     for depth in range(1, MAX_DEPTH + 1):
-        large = members.where(F.col("n") > NODE_LIMIT)
-        if large.isEmpty():
+        members = members.where(F.col("n") > NODE_LIMIT)
+        if members.isEmpty():
             break
-        lower = _branches(large, depth)
-        nodes = lower.groupBy("path").agg(F.count("*").alias("n"), F.min("rep").alias("pivot")).where("n > 1")
-        members = keep(lower.join(nodes, "path"))
-        leaves = leaves.unionByName(members.where(F.col("n") <= NODE_LIMIT) if depth < MAX_DEPTH else members)
-        pivots = pivots.union(members.select("rep", "pivot"))
-
-    # Comparing each member with its node's first document connects most copies, in as many pairs as members.
-    stars = pivots.where("rep <> pivot").distinct().select(F.col("pivot").alias("a"), F.col("rep").alias("b"))
-    stars = (
-        stars.join(docs.select(F.col("rep").alias("a"), F.struct("size", "minwise").alias("left")), "a")
-        .join(docs.select(F.col("rep").alias("b"), F.struct("size", "minwise").alias("right")), "b")
-        .where(_alike("left", "right"))
-        .select("a", "b")
-    )
-    links = keep(_confirmed(texts, keep(stars)))
+        members = keep(_unconnected(_branches(members, depth)))
+        apart = members.where("component <> pivot.component").select("rep", F.col("pivot.rep").alias("pivot"))
+        pivots = apart if pivots is None else pivots.union(apart)
+        ends = ends.unionByName(members if depth == MAX_DEPTH else members.where(F.col("n") <= NODE_LIMIT))
+    ends = ends.select("path", "rep", "size", "minwise", "component")
+    if pivots is not None:
+        more = keep(_stars(pivots, docs))
+        if not more.isEmpty():
+            links = keep(links.union(_confirmed(texts, more)))
+            ends = keep(_grouped(ends, links))
 
-    # What is left to compare in a node are pairs that no chain of links connects yet.
-    group = connected_components(links).select(F.col("vertex").alias("rep"), "component")
-    members = leaves.join(group, "rep", "left").select("path", "rep", "size", "minwise", F.coalesce("component", "rep").alias("component"))
-    mixed = members.groupBy("path").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = keep(members.join(mixed.select("path"), "path", "left_semi"))
     rest = (
-        members.alias("x").join(members.alias("y"), "path")
+        ends.alias("x").join(ends.alias("y"), "path")
         .where((F.col("x.rep") < F.col("y.rep")) & (F.col("x.component") != F.col("y.component")) & _alike("x", "y"))
         .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))
         .distinct()
