@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -23,6 +24,7 @@ SPACE = "▁"
 REMEMBERED_WORDS = 600_000
 ROWS_AT_ONCE = 500
 
+_TWO = (2,)
 #: Stands for ``SPACE`` itself in a text; no valid text has this code point.
 _MARK = "\udc00"
 #: A word, number or run of marks (raised digits among them), with the spaces before it.
@@ -62,43 +64,53 @@ class Codec:
     """Encodes and decodes with one vocabulary; decoding gives back exactly the text that was encoded."""
 
     def __init__(self, pieces: Pieces):
-        self.scored, self.byte_ids = pieces.scored, pieces.byte_ids
+        self.scored = {piece: ((i,), score) for piece, (i, score) in pieces.scored.items()}
+        self.byte_ids = pieces.byte_ids
         self.longest = max(map(len, self.scored), default=1)
         self.byte_score = 2 * min((score for _, score in self.scored.values()), default=-1.0) - 1
-        self.data = {i: piece.replace(SPACE, " ").encode() for piece, (i, _) in self.scored.items()}
+        self.data = {i: piece.replace(SPACE, " ").encode() for piece, ((i,), _) in self.scored.items()}
         self.data.update((i, bytes([byte])) for byte, i in enumerate(self.byte_ids))
+        #: Lengths of the pieces with a given ending of three characters; those of two can end anywhere.
+        self.lengths: dict[str, tuple[int, ...]] = {}
+        for size, ending in sorted({(len(piece), piece[-3:]) for piece in self.scored if len(piece) > 2}):
+            self.lengths[ending] = (*self.lengths.get(ending, (2,)), size)
         self.splits_words = all(_WORD.fullmatch(piece) for piece in self.scored)
         self.known: dict[str, list[int]] = {}
 
     def stream(self, chars: Iterable[str]) -> Iterator[int]:
         """Ids of the best split of ``chars``, in which spaces are written as ``SPACE``.
 
-        ``totals``, ``starts`` and ``pieces`` have the score, the start and the ids of the last piece on the best
+        ``totals``, ``starts`` and ``pieces`` have the score, the start and the last piece on the best
         path to each position of the window, which begins at the last boundary whose ids were given out.
         """
-        piece_of, longest = self.scored.get, self.longest
-        window, totals, starts, pieces = "", [0.0], [0], [()]
+        piece_of, lengths_of, longest = self.scored.get, self.lengths.get, self.longest
+        window, size, totals, starts, pieces = "", 0, [0.0], [0], [None]
         for end, char in enumerate(chars, 1):
             window += char
-            step = piece_of(char)
-            if step:
-                top, first, ids = totals[-1] + step[1], len(window) - 1, (step[0],)
-            else:
-                data = {SPACE: " ", _MARK: SPACE}.get(char, char).encode()
-                top, first, ids = totals[-1] + len(data) * self.byte_score, len(window) - 1, tuple(self.byte_ids[byte] for byte in data)
-            for start in range(max(0, len(window) - longest), len(window) - 1):
-                step = piece_of(window[start:])
-                if step and totals[start] + step[1] > top:
-                    top, first, ids = totals[start] + step[1], start, (step[0],)
+            ids = piece_of(char) or self._bytes_of(char)
+            top, first = totals[size] + ids[1], size
+            size += 1
+            for length in lengths_of(window[-3:], _TWO):
+                if length > size:
+                    break
+                step = piece_of(window[-length:])
+                if step and totals[size - length] + step[1] > top:
+                    first, ids = size - length, step
+                    top = totals[first] + step[1]
             totals.append(top)
             starts.append(first)
             pieces.append(ids)
             if end % longest == 0 and (boundary := self._meeting_point(starts)):
                 yield from self._path(starts, pieces, boundary)
                 window, totals = window[boundary:], [total - totals[boundary] for total in totals[boundary:]]
-                starts, pieces = [start - boundary for start in starts[boundary:]], pieces[boundary:]
+                starts, pieces, size = [start - boundary for start in starts[boundary:]], pieces[boundary:], size - boundary
         yield from self._path(starts, pieces, len(starts) - 1)
 
+    def _bytes_of(self, char: str) -> tuple:
+        """The bytes of a character without a piece, in the form of ``scored``."""
+        data = {SPACE: " ", _MARK: SPACE}.get(char, char).encode()
+        return [self.byte_ids[byte] for byte in data], len(data) * self.byte_score
+
     def _meeting_point(self, starts: list[int]) -> int:
         """Last position that is on the best paths to all positions from which a piece can still start."""
         ends = set(range(max(0, len(starts) - self.longest), len(starts)))
@@ -114,7 +126,8 @@ class Codec:
         while end > 0:
             parts.append(pieces[end])
             end = starts[end]
-        return [i for ids in reversed(parts) for i in ids]
+        parts.reverse()
+        return [i for ids, _ in parts for i in ids]
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text.
@@ -142,9 +155,22 @@ class Codec:
         return b"".join(map(self.data.__getitem__, ids)).decode()
 
 
+_codecs: dict[str, Codec] = {}
+
+
+def _codec_for(call: str, pieces) -> Codec:
+    """The codec of one call of an operator, which tasks on the same worker share with the words it remembers."""
+    if call not in _codecs:
+        _codecs.clear()
+        _codecs[call] = Codec(pieces.value)
+    return _codecs[call]
+
+
 def _encoding(pieces) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    call = uuid.uuid4().hex
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(pieces.value)
+        codec = _codec_for(call, pieces)
         for batch in batches:
             texts = text_column(batch, "text")
             for first in range(0, len(texts), ROWS_AT_ONCE):

@@ -8,6 +8,7 @@ the link knows how many.  Each character is thus read once, whatever the length
 from __future__ import annotations
 
 import re
+import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 
@@ -86,9 +87,22 @@ class _Remembered(dict):
         return total
 
 
+_counts: dict[str, _Remembered] = {}
+
+
+def _counts_for(call: str, vocabulary) -> _Remembered:
+    """Piece counts of one call of an operator, which tasks on the same worker share."""
+    if call not in _counts:
+        _counts.clear()
+        _counts[call] = _Remembered(PieceCounter(vocabulary.value))
+    return _counts[call]
+
+
 def _counting(vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    call = uuid.uuid4().hex
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Remembered(PieceCounter(vocabulary.value))
+        known = _counts_for(call, vocabulary)
         for batch in batches:
             texts = (text.as_py().split() for text in text_column(batch, "text"))
             counts = [(len(words), sum(map(known.__getitem__, words))) for words in texts]
