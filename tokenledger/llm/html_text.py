@@ -83,7 +83,7 @@ class Element:
             elif not part.side:
                 content.append(f"<{part.digest(candidates, article)}>")
         value = int.from_bytes(blake2b("\n".join(content).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
-        if len(content) > 1 and self.name not in WHOLE and not (in_article and self.name in PROSE):
+        if len(content) > 1 and self.name not in WHOLE | (PROSE if in_article else INLINE):
             candidates[id(self)] = value
         return value
 
@@ -161,14 +161,14 @@ def main_text(page: Element, deleted: set[int] = frozenset()) -> str:
 
 
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page: hashes of elements that may belong to a template, and a hash of the article's text."""
+    """Per page: hashes of elements that may belong to a template, and a hash of the main text."""
     for batch in batches:
         digests, articles = [], []
         for text in text_column(batch, "html"):
             page, found = parse(text.as_py()), {}
             page.digest(found)
             digests.append(sorted(set(found.values())))
-            articles.append(int.from_bytes(blake2b(main_text(page, set(found)).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True))
+            articles.append(int.from_bytes(blake2b(main_text(page).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True))
         columns = [batch.column("host"), pa.array(digests, pa.list_(pa.int64())), pa.array(articles, pa.int64())]
         yield pa.RecordBatch.from_arrays(columns, ["host", "elements", "article"])
 
