@@ -134,7 +134,7 @@ def test_lookbacks_restored_after_an_interrupted_overwrite(spark, t, tmp_path, m
     assert rows[("w1", "A")].balance_30d_ago == 70.0
 
 
-@pytest.mark.parametrize("fail_at", ["publish", "replace"])
+@pytest.mark.parametrize("fail_at", ["publish", "set_cursor"])
 def test_roll_up_stopped_then_rerun(spark, t, tmp_path, monkeypatch, fail_at):
     swaps = t["swaps"]
     cut = epoch("2023-01-02 00:00")
@@ -182,3 +182,56 @@ def test_bucketed_snapshots_merge_without_reshuffling(spark, t, tmp_path):
     plan = merge.merge_add(stored, delta, ["account", "token"], ["balance"])._jdf.queryExecution().executedPlan().toString()
     # Only the delta side is shuffled; the snapshot is read in its buckets.
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def _stopped_while_publishing(monkeypatch, job):
+    real = Store.publish
+
+    def stop(self, *args, **kwargs):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(Store, "publish", stop)
+    with pytest.raises(RuntimeError):
+        job()
+    monkeypatch.setattr(Store, "publish", real)
+
+
+def test_stopped_snapshot_jobs_do_not_bring_back_old_balances(spark, t, tmp_path, monkeypatch):
+    store = _store(spark, tmp_path, "between")
+    early = t["transfers"].where(F.col("ts") < epoch("2023-01-01 00:00"))
+    jobs.transfer_balance_run(store, early, t["token_decimals"], t["token_prices"])
+    _stopped_while_publishing(monkeypatch, lambda: jobs.refresh_lookbacks(store))
+    _stopped_while_publishing(monkeypatch, lambda: jobs.refresh_net_worth(store, t["token_prices"]))
+    jobs.refresh_transfer_flows(store, t["transfers"], t["token_decimals"])
+    jobs.refresh_lookbacks(store)
+    jobs.refresh_net_worth(store, t["token_prices"])
+    assert _balances(store) == EXPECTED_BALANCES
+    assert dict(jobs.stored_table(store, "net_worth").collect()) == {"w1": 130.0, "w2": 70.0, "w3": 2.5, "w4": None}
+
+
+def test_stopped_transfer_run_also_reads_what_arrived_since(spark, t, tmp_path, monkeypatch):
+    store = _store(spark, tmp_path, "since")
+    early = t["transfers"].where(F.col("ts") < epoch("2023-01-01 00:00"))
+    _stopped_while_publishing(monkeypatch, lambda: jobs.transfer_balance_run(store, early, t["token_decimals"], t["token_prices"]))
+    jobs.transfer_balance_run(store, t["transfers"], t["token_decimals"], t["token_prices"])
+    assert _balances(store) == EXPECTED_BALANCES
+
+
+def test_closes_added_after_a_stopped_roll_up_are_moved_too(spark, t, tmp_path, monkeypatch):
+    swaps, cut = t["swaps"], epoch("2023-01-01 11:00")
+    store = _store(spark, tmp_path, "late-closes")
+    jobs.refresh_hourly_prices(store, swaps, now=cut)
+    _stopped_while_publishing(monkeypatch, lambda: jobs.roll_up_prices(store, per_day=True))
+    jobs.refresh_hourly_prices(store, swaps)
+    jobs.roll_up_prices(store, per_day=True)
+    stored = sorted(tuple(r) for r in jobs.stored_table(store, "daily_prices").collect())
+    assert stored == sorted(tuple(r) for r in prices.daily_close(swaps).collect())
+
+
+def test_hourly_prices_read_swaps_that_land_after_a_run(spark, t, tmp_path):
+    store = _store(spark, tmp_path, "landing")
+    early = t["swaps"].where(F.col("ts") < epoch("2023-01-01 11:00"))
+    jobs.refresh_hourly_prices(store, early)
+    jobs.refresh_hourly_prices(store, t["swaps"])
+    hourly = sorted(tuple(r) for r in jobs.stored_table(store, "hourly_prices").collect())
+    assert hourly == sorted(tuple(r) for r in prices.hourly_close(t["swaps"]).collect())

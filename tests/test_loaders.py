@@ -21,3 +21,20 @@ def test_load_lookup_tables(spark, data_dir, tmp_path):
     store = Store(spark, str(tmp_path / "lookups"))
     sources = {name: input_path(data_dir, name) for name in loaders.LOOKUP_TABLES}
     assert_same_rows(loaders.load_lookup_tables(spark, sources, store), data_dir, loaders.LOAD_LOOKUP_TABLES_SQL)
+
+
+def test_later_deliveries_add_to_stored_events(spark, tmp_path):
+    from tokenledger import schemas
+    from tokenledger.sources.loaders import load_transfers
+    from tokenledger.sources.store import Store
+
+    store = Store(spark, str(tmp_path / "deliveries"))
+    for delivery, (log_index, value) in enumerate([(1, "12"), (2, "13"), (3, "12\n"), (4, "0x1")]):
+        row = (1672531200, "a", "b", "token", value, "hash", log_index)
+        source = str(tmp_path / f"delivery-{delivery}")
+        spark.createDataFrame([row], schemas.TRANSFERS).write.parquet(source)
+        load_transfers(spark, source, store)
+    stored = spark.read.parquet(store.path("transfers"))
+    rejected = spark.read.parquet(store.path("quarantine_transfers"))
+    assert sorted(r.log_index for r in stored.collect()) == [1, 2]
+    assert sorted(r.log_index for r in rejected.collect()) == [3, 4]

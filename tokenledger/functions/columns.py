@@ -16,7 +16,7 @@ SECONDS_PER_HOUR = 3600
 
 # A raw token amount is a non-negative integer of up to 78 decimal digits
 # (2**256 - 1 has 78 digits).
-RAW_AMOUNT_PATTERN = r"^[0-9]{1,78}$"
+RAW_AMOUNT_PATTERN = r"\A[0-9]{1,78}\z"
 
 
 def _col(c: Column | str) -> Column:

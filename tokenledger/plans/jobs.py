@@ -1,9 +1,10 @@
 """Incremental jobs that keep the stored derived tables current.
 
 Each job reads new events after its cursor, merges their effect into the
-stored tables through the staged publish of ``tokenledger.sources.store``,
-and then advances its cursor.  A job stopped at any step and started again
-ends with the same tables as one clean run, and no event is added twice.
+stored tables through the runs of ``tokenledger.sources.runs``, and then
+advances its cursor.  A job stopped at any step and started again ends with
+the same tables as one clean run, also if other jobs ran in between, and no
+event is added twice.
 
 Stored tables (under the store root):
 
@@ -25,7 +26,6 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,7 @@ from tokenledger.operators import ledger as ledger_ops
 from tokenledger.operators import positions as position_ops
 from tokenledger.operators import prices as price_ops
 from tokenledger.operators.merge import cursor_slice, merge_add, merge_replace
+from tokenledger.sources.runs import Output, on_days_of, run, run_snapshot, settle
 from tokenledger.sources.store import Store
 
 DAY_PARTITIONED = ("day",)
@@ -52,106 +53,30 @@ NET_WORTH_JOB = "net_worth"
 LOOKBACKS_JOB = "lookbacks"
 
 
-@dataclass
-class Output:
-    """One staged output of a run; ``publish_as`` names the target table (None: staging only)."""
-
-    name: str
-    schema: T.StructType
-    build: Callable[[dict[str, DataFrame]], DataFrame]
-    publish_as: str | None = None
-    partition_by: Sequence[str] = field(default_factory=tuple)
-    bucket_by: Sequence[str] = field(default_factory=tuple)
-
-
-def stage_and_publish(store: Store, job: str, lo: int | None, hi: int, outputs: Sequence[Output]) -> list[str]:
-    """Steps 2 and 3 of a run: stage every output (unless already staged), then publish.
-
-    Returns the staging folders written by this call.
-    """
-    staged: dict[str, DataFrame] = {}
-    made: list[str] = []
-    for out in outputs:
-        path = store.staging(job, lo, hi, out.name)
-        if not store.staged(path):
-            # Staging is read back whole, so it is written flat; the day layout
-            # is applied once, when the target is published.
-            df = out.build(staged).select(*[f.name for f in out.schema.fields])
-            store.write(df, path)
-            made.append(path)
-        staged[out.name] = store.spark.read.schema(out.schema).parquet(path)
-    for out in outputs:
-        if out.publish_as is not None:
-            store.publish(
-                store.staging(job, lo, hi, out.name), out.publish_as, out.schema, out.partition_by, out.bucket_by
-            )
-    return made
-
-
 def run_job(
     store: Store,
     job: str,
     source: DataFrame,
     outputs: Callable[[DataFrame], Sequence[Output]],
     hi: int | None = None,
+    not_after: int | None = None,
     ts: str = "ts",
 ) -> tuple[int | None, int] | None:
     """Run one cursor step of ``job`` over ``source``; returns its range, or None if nothing is new.
 
-    ``hi`` fixes the upper bound (default: the newest event after the cursor,
-    read once at the start).  An unfinished earlier run is completed first,
-    with its own range.
+    The cursor moves to ``hi``, by default the newest event after the cursor (and up to ``not_after``), so
+    events of that time span which arrive later are still read.
     """
-    current = store.cursor(job)
-    pending = store.pending_run(job, current)
-    if pending is not None:
-        lo, hi = pending
-    else:
-        lo = current
-        if hi is None:
-            hi = cursor_slice(source, lo, ts=ts).agg(F.max(ts)).first()[0]
-            if hi is None:
-                return None
-        elif lo is not None and hi <= lo:
-            return None
-        store.start_run(job, lo, hi)
-    made = stage_and_publish(store, job, lo, hi, outputs(cursor_slice(source, lo, hi, ts=ts)))
-    store.set_cursor(job, hi)
-    for path in made:
-        store.remove_own(path)
+    settle(store, outputs(source))
+    lo = store.cursor(job)
+    if hi is None:
+        hi = cursor_slice(source, lo, not_after, ts=ts).agg(F.max(ts)).first()[0]
+    if hi is None or (lo is not None and hi <= lo):
+        return None
+    run(store, job, hi, outputs(cursor_slice(source, lo, hi, ts=ts)))
     return lo, hi
 
 
-def run_snapshot_job(
-    store: Store,
-    job: str,
-    outputs: Sequence[Output],
-    finish: Callable[[], None] | None = None,
-) -> int:
-    """Run a job without an event cursor (a roll-up or a snapshot rewrite) safely.
-
-    The run gets an id logged before anything is written; a run stopped at any
-    step is completed on the next call from its own staging, so a target
-    half-replaced by an interrupted overwrite is restored, never recomputed
-    from.  ``finish`` runs after publishing and before the run is recorded.
-    Returns the run id.
-    """
-    last = store.cursor(job)
-    pending = store.pending_run(job, last)
-    if pending is not None:
-        run_id = pending[1]
-    else:
-        run_id = max(int(time.time() * 1000), (last or 0) + 1)
-        store.start_run(job, None, run_id)
-    made = stage_and_publish(store, job, None, run_id, outputs)
-    if finish is not None:
-        finish()
-    store.set_cursor(job, run_id)
-    for path in made:
-        store.remove_own(path)
-    return run_id
-
-
 def touched_days(stored: DataFrame, delta: DataFrame) -> DataFrame:
     """Stored rows on the days the delta touches (pruned to those day partitions)."""
     return stored.join(delta.select("day").distinct(), "day", "left_semi")
@@ -199,15 +124,14 @@ def refresh_hourly_prices(store: Store, swaps: DataFrame, now: int | None = None
 
         return [Output("hourly_prices", schemas.HOURLY_PRICES, merged, "hourly_prices")]
 
-    return run_job(store, HOURLY_PRICES_JOB, swaps, outputs, hi=now)
+    return run_job(store, HOURLY_PRICES_JOB, swaps, outputs, not_after=now)
 
 
 def roll_up_prices(store: Store, per_day: bool = False) -> int:
     """Move the latest intraday close of each token (of each day, if ``per_day``) into the daily table.
 
     The moved row replaces the daily row with the same token and day or is
-    inserted; then the intraday table is emptied.  A rerun after a stop
-    completes the same run from its staging.
+    inserted, and the intraday table is emptied in the same run.
     """
 
     def merged(_: dict) -> DataFrame:
@@ -221,12 +145,14 @@ def roll_up_prices(store: Store, per_day: bool = False) -> int:
         stored = touched_days(store.read("daily_prices", schemas.DAILY_PRICES), moved)
         return merge_replace(stored, moved, ["token", "day"], ["ts", "logindex", "price_usd"])
 
-    def empty_intraday() -> None:
-        empty = store.spark.createDataFrame([], schemas.HOURLY_PRICES)
-        store.replace("hourly_prices", empty, schemas.HOURLY_PRICES)
+    def emptied(_: dict) -> DataFrame:
+        return store.spark.createDataFrame([], schemas.HOURLY_PRICES)
 
-    outputs = [Output("daily_prices", schemas.DAILY_PRICES, merged, "daily_prices", DAY_PARTITIONED)]
-    return run_snapshot_job(store, ROLL_UP_JOB, outputs, finish=empty_intraday)
+    outputs = [
+        Output("daily_prices", schemas.DAILY_PRICES, merged, "daily_prices", DAY_PARTITIONED),
+        Output("hourly_prices", schemas.HOURLY_PRICES, emptied, "hourly_prices"),
+    ]
+    return run_snapshot(store, ROLL_UP_JOB, outputs)
 
 
 # -- swap flows and balances -------------------------------------------------------------
@@ -244,7 +170,7 @@ def flow_outputs(
 
     def flows(staged: dict) -> DataFrame:
         d = staged["delta"]
-        stored = touched_days(store.read(flows_table, schemas.DAILY_FLOWS), d)
+        stored = on_days_of(store.read(flows_table, schemas.DAILY_FLOWS), d)
         return merge_add(stored, d, FLOW_KEY, ["amount"])
 
     def balances(staged: dict) -> DataFrame:
@@ -294,7 +220,7 @@ def _net_worth_output(store: Store, token_prices: DataFrame, balances_from: str
         fresh = ledger_ops.net_worth(balances, token_prices)
         return merge_replace(store.read("net_worth", schemas.NET_WORTH), fresh, ["account"], ["net_worth_usd"])
 
-    return Output("net_worth", schemas.NET_WORTH, merged, "net_worth")
+    return Output("net_worth", schemas.NET_WORTH, merged, "net_worth", reads=["transfer_balances"])
 
 
 def refresh_transfer_flows(
@@ -326,7 +252,7 @@ def refresh_transfer_flows(
 
 def refresh_net_worth(store: Store, token_prices: DataFrame) -> int:
     """Recompute net worth from stored balances and upsert it; absent accounts keep their row."""
-    return run_snapshot_job(store, NET_WORTH_JOB, [_net_worth_output(store, token_prices, None)])
+    return run_snapshot(store, NET_WORTH_JOB, [_net_worth_output(store, token_prices, None)])
 
 
 def refresh_lookbacks(store: Store) -> int:
@@ -346,9 +272,16 @@ def refresh_lookbacks(store: Store) -> int:
         return ledger_ops.lookback_balances(balances, flows)
 
     outputs = [
-        Output("transfer_balances", schemas.TRANSFER_BALANCES, fresh, "transfer_balances", bucket_by=BALANCE_KEY)
+        Output(
+            "transfer_balances",
+            schemas.TRANSFER_BALANCES,
+            fresh,
+            "transfer_balances",
+            bucket_by=BALANCE_KEY,
+            reads=["transfer_daily_flows"],
+        )
     ]
-    return run_snapshot_job(store, LOOKBACKS_JOB, outputs)
+    return run_snapshot(store, LOOKBACKS_JOB, outputs)
 
 
 def transfer_balance_run(
@@ -383,18 +316,14 @@ def chunked_backfill_balances(
     if bounds["hi"] is None:
         return 0
     newest = int(bounds["hi"])
-    if store.cursor(TRANSFER_FLOWS_JOB) is None and store.pending_run(TRANSFER_FLOWS_JOB) is None:
+    if store.cursor(TRANSFER_FLOWS_JOB) is None:
         # The first step starts just below the oldest event.
         store.set_cursor(TRANSFER_FLOWS_JOB, int(bounds["lo"]) - 1)
     steps = 0
-    while True:
-        pending = store.pending_run(TRANSFER_FLOWS_JOB)
-        cursor = store.cursor(TRANSFER_FLOWS_JOB)
-        if pending is None and cursor is not None and cursor >= newest:
-            return steps
-        hi = None if pending is not None else min(cursor + window_days * 86400, newest)
-        refresh_transfer_flows(store, transfers, token_decimals, hi=hi)
+    while (cursor := store.cursor(TRANSFER_FLOWS_JOB)) < newest:
+        refresh_transfer_flows(store, transfers, token_decimals, hi=min(cursor + window_days * 86400, newest))
         steps += 1
+    return steps
 
 
 def stored_table(store: Store, table: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Rows are read with an explicit schema.  Rows that break a rule go to a
 quarantine table with the reason; repeated deliveries of one event are kept
-once; clean event tables are partitioned by UTC day.  Loads overwrite what
-they produce (whole tables, or the day partitions they touch), so a load
-stopped half-way and run again gives the same tables.
+once; clean event tables are partitioned by UTC day.  Event loads add to what
+earlier loads stored, and a load stopped half-way and run again gives the same
+tables.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenledger import schemas
 from tokenledger.functions import is_raw_amount, utc_day
 from tokenledger.operators.events import SWAP_KEY, TRANSFER_KEY
+from tokenledger.sources.runs import Output, on_days_of, run_snapshot
 from tokenledger.sources.store import Store
 from tokenledger.sources.tables import read_table
 
@@ -64,18 +65,28 @@ def _load_events(
     store: Store, raw: DataFrame, name: str, reason: Column, key: list[str]
 ) -> DataFrame:
     accepted, rejected = split_rejected(raw, reason)
-    # Copies share every column, so the distinct rows are one row per event.
-    clean = accepted.select(*key, *[c for c in accepted.columns if c not in key]).distinct()
-    clean = clean.select(*accepted.columns).withColumn("day", utc_day("ts"))
-    store.write(rejected, store.path(f"quarantine_{name}"))
-    store.write(clean, store.path(name), ("day",), dynamic=True)
-    return store.spark.read.schema(clean.schema).parquet(store.path(name)).select(*clean.columns)
+    clean = accepted.withColumn("day", utc_day("ts"))
+
+    def events(_: dict) -> DataFrame:
+        # Copies share every column, so the distinct rows are one row per event.
+        stored = on_days_of(store.read(name, clean.schema), clean)
+        return clean.unionByName(stored).select(*key, *[c for c in clean.columns if c not in key]).distinct()
+
+    def quarantine(_: dict) -> DataFrame:
+        return rejected.unionByName(store.read(f"quarantine_{name}", rejected.schema)).distinct()
+
+    outputs = [
+        Output(name, clean.schema, events, name, ("day",)),
+        Output(f"quarantine_{name}", rejected.schema, quarantine, f"quarantine_{name}"),
+    ]
+    run_snapshot(store, f"load_{name}", outputs)
+    return store.read(name, clean.schema)
 
 
 def load_swaps(spark: SparkSession, source: str, store: Store) -> DataFrame:
     """Load raw swap files at ``source`` into the store's day-partitioned ``swaps`` table.
 
-    Returns the accepted rows: the sixteen swap columns unchanged plus ``day``.
+    Returns all stored rows: the sixteen swap columns unchanged plus ``day``.
     """
     raw = read_table(spark, source, schemas.SWAPS)
     return _load_events(store, raw, "swaps", swap_rejection(raw), SWAP_KEY)
@@ -84,7 +95,7 @@ def load_swaps(spark: SparkSession, source: str, store: Store) -> DataFrame:
 def load_transfers(spark: SparkSession, source: str, store: Store) -> DataFrame:
     """Load raw transfer logs at ``source`` into the store's day-partitioned ``transfers`` table.
 
-    Returns the accepted rows: the seven transfer columns unchanged plus ``day``.
+    Returns all stored rows: the seven transfer columns unchanged plus ``day``.
     """
     raw = read_table(spark, source, schemas.TRANSFERS)
     return _load_events(store, raw, "transfers", transfer_rejection(raw), TRANSFER_KEY)

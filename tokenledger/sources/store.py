@@ -1,21 +1,13 @@
 """A folder of Parquet tables that incremental jobs read and republish.
 
-Plain Parquet has no ``MERGE``, and overwriting a path that the same query
-reads destroys it, so every job publishes in four steps:
-
-1. Fix the run's range ``(lo, hi]`` and append it to the ``pending_runs`` log.
-   A retry of an unfinished run reuses that range.
-2. Write the fully merged rows of every target to a staging folder of that
-   run (touched day partitions, or the whole snapshot).  Skipped when every
-   staging output of the run already has ``_SUCCESS``.
-3. Overwrite each target from staging; day-partitioned tables use dynamic
-   partition overwrite, so untouched days stay.  Repeating this is harmless.
-4. Append ``hi`` to the ``cursors`` log.
-
-Cursor and run logs are append-only, so a crash never loses a cursor; the
-current cursor of a job is its largest logged ``ts`` and never moves back.
-The store assumes one writer per job and does not isolate readers while a
-target is being republished.
+Plain Parquet has no ``MERGE``, and overwriting a path that the same query reads destroys it, so
+new content is staged in full before it replaces a table (see ``tokenledger.sources.runs``).
+Day-partitioned tables use dynamic partition overwrite, so untouched days stay.
+
+Cursor and run logs are append-only, so a crash never loses a cursor; the current cursor of a job is
+its largest logged ``ts`` and never moves back.  The store assumes that jobs on the same table do not
+run at the same time, and does not isolate readers while a target is being republished.  Staging of
+a stopped run stays under ``_staging`` and can be deleted by hand once the next run has ended.
 """
 
 from __future__ import annotations
@@ -34,29 +26,22 @@ CURSOR_LOG = T.StructType(
 RUN_LOG = T.StructType(
     [
         T.StructField("job", T.StringType()),
-        T.StructField("lo", T.LongType()),
         T.StructField("hi", T.LongType()),
+        T.StructField("run", T.StringType()),
+        T.StructField("outputs", T.StringType()),
     ]
 )
+ENDED_LOG = T.StructType([T.StructField("run", T.StringType())])
 
 
 class Store:
     """Derived tables under one root folder (local path or any Hadoop file system URI)."""
 
-    # Day-partitioned tables hold one folder per day.  Below this many folders
-    # Spark lists them on the driver instead of launching a listing job with
-    # one task per folder; on object stores with many years of days a lower
-    # value parallelises the listing again.
-    LISTING_THRESHOLD = "4096"
-
     def __init__(self, spark: SparkSession, root: str, snapshot_buckets: int | None = None):
         """``snapshot_buckets``: if set, snapshots merged by key (balances) are kept as catalog
         tables bucketed by that key, so a merge shuffles only its delta, not the snapshot."""
         self.spark = ensure_session_settings(spark)
         self.snapshot_buckets = snapshot_buckets
-        key = "spark.sql.sources.parallelPartitionDiscovery.threshold"
-        if spark.conf.get(key, "32") == "32":
-            spark.conf.set(key, self.LISTING_THRESHOLD)
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._jvm_path = jvm.org.apache.hadoop.fs.Path
@@ -175,26 +160,19 @@ class Store:
     def set_cursor(self, job: str, ts: int) -> None:
         self._append("cursors", (job, int(ts)), CURSOR_LOG)
 
-    _UNREAD = object()
-
-    def pending_run(self, job: str, current: object = _UNREAD) -> tuple[int | None, int] | None:
-        """The unfinished run of ``job`` (its range), if a previous attempt stopped early.
+    def unfinished_runs(self) -> list:
+        """Runs that were logged and not ended, oldest first."""
+        ended = self._log("ended_runs", ENDED_LOG)
+        return self._log("started_runs", RUN_LOG).join(ended, "run", "left_anti").orderBy("hi").collect()
 
-        ``current`` is the job's cursor when the caller has just read it.
-        """
-        if current is Store._UNREAD:
-            current = self.cursor(job)
-        runs = self._log("pending_runs", RUN_LOG).where(F.col("job") == job)
-        if current is not None:
-            runs = runs.where(F.col("hi") > current)
-        row = runs.orderBy("hi").first()
-        return None if row is None else (row["lo"], row["hi"])
+    def start_run(self, job: str, hi: int, run: str, outputs: str) -> None:
+        self._append("started_runs", (job, int(hi), run, outputs), RUN_LOG)
 
-    def start_run(self, job: str, lo: int | None, hi: int) -> None:
-        self._append("pending_runs", (job, lo, int(hi)), RUN_LOG)
+    def end_run(self, run: str) -> None:
+        self._append("ended_runs", (run,), ENDED_LOG)
 
-    def staging(self, job: str, lo: int | None, hi: int, table: str) -> str:
-        return f"{self.root}/_staging/{job}/{'start' if lo is None else lo}_{hi}/{table}"
+    def staging(self, run: str, table: str) -> str:
+        return f"{self.root}/_staging/{run}/{table}"
 
     def staged(self, path: str) -> bool:
         return self.exists(f"{path}/_SUCCESS")

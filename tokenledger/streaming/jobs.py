@@ -12,6 +12,7 @@ anti-joining each batch against the days it touches.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +28,12 @@ from tokenledger.operators import prices as price_ops
 from tokenledger.operators.events import SWAP_KEY, TRANSFER_KEY, distinct_swaps, distinct_transfers
 from tokenledger.plans.jobs import (
     DAY_PARTITIONED,
-    Output,
     flow_outputs,
     merge_closes,
-    stage_and_publish,
     touched_days,
 )
 from tokenledger.sources.loaders import split_rejected, transfer_rejection
+from tokenledger.sources.runs import Output, on_days_of, run, settle
 from tokenledger.sources.store import Store
 
 SEEN_SWAPS = T.StructType(
@@ -87,19 +87,19 @@ def read_stream(
 
 def apply_batch_once(store: Store, job: str, batch_id: int, outputs: Sequence[Output]) -> bool:
     """Stage and publish one micro-batch unless the job's log shows it applied; True if applied now."""
+    settle(store, outputs)
     done = store.cursor(job)
     if done is not None and batch_id <= done:
         return False
-    pending = store.pending_run(job, done)
-    if pending is None or pending[1] != batch_id:
-        store.start_run(job, None, batch_id)
-    made = stage_and_publish(store, job, None, batch_id, outputs)
-    store.set_cursor(job, batch_id)
-    for path in made:
-        store.remove_own(path)
+    run(store, job, batch_id, outputs)
     return True
 
 
+def _batches_of(spark: SparkSession, job: str, checkpoint: str) -> str:
+    """Name under which a checkpoint's batches are logged: a new checkpoint counts its batches from 0 again."""
+    return f"{job} {json.loads(spark.read.text(f'{checkpoint}/metadata').first()[0])['id']}"
+
+
 def _start(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],
@@ -114,14 +114,14 @@ def _start(
 
 def _unseen(store: Store, events: DataFrame, seen_table: str, seen_schema: T.StructType, key: list[str]) -> DataFrame:
     """Events whose key is not in the seen-keys table, checked only on the days the batch touches."""
-    seen = touched_days(store.read(seen_table, seen_schema), events)
+    seen = on_days_of(store.read(seen_table, seen_schema), events)
     return events.join(seen, [*key, "day"], "left_anti")
 
 
 def _seen_output(store: Store, seen_table: str, seen_schema: T.StructType, key: list[str]) -> Output:
     def build(staged: dict) -> DataFrame:
         new = staged["events"].select(*key, "day")
-        stored = touched_days(store.read(seen_table, seen_schema), new)
+        stored = on_days_of(store.read(seen_table, seen_schema), new)
         return stored.unionByName(new)
 
     return Output(seen_table, seen_schema, build, seen_table, DAY_PARTITIONED)
@@ -148,7 +148,7 @@ def stream_daily_prices(
             return merge_closes(stored, new, ["token", "day"])
 
         apply_batch_once(
-            store, job, batch_id, [Output("daily_prices", schemas.DAILY_PRICES, merged, "daily_prices", DAY_PARTITIONED)]
+            store, _batches_of(spark, job, checkpoint), batch_id, [Output("daily_prices", schemas.DAILY_PRICES, merged, "daily_prices", DAY_PARTITIONED)]
         )
 
     stream = read_stream(spark, source, schemas.SWAPS, max_files_per_trigger)
@@ -182,7 +182,7 @@ def stream_swap_balances(
             _seen_output(store, "seen_swaps", SEEN_SWAPS, SWAP_KEY),
             *flow_outputs(store, delta, "swap", schemas.BALANCES),
         ]
-        apply_batch_once(store, job, batch_id, outputs)
+        apply_batch_once(store, _batches_of(spark, job, checkpoint), batch_id, outputs)
 
     stream = read_stream(spark, source, schemas.SWAPS, max_files_per_trigger)
     return _start(stream, handle, checkpoint, available_now, job)
@@ -216,7 +216,7 @@ def stream_transfer_balances(
             _seen_output(store, "seen_transfers", SEEN_TRANSFERS, TRANSFER_KEY),
             *flow_outputs(store, delta, "transfer", schemas.TRANSFER_BALANCES),
         ]
-        apply_batch_once(store, job, batch_id, outputs)
+        apply_batch_once(store, _batches_of(spark, job, checkpoint), batch_id, outputs)
 
     stream = read_stream(spark, source, schemas.TRANSFERS, max_files_per_trigger)
     return _start(stream, handle, checkpoint, available_now, job)
@@ -250,7 +250,7 @@ def stream_load_transfers(
                 "partitionOverwriteMode", "dynamic"
             ).partitionBy("batch_id").parquet(store.path("quarantine_transfers"))
             fresh = distinct_transfers(accepted).select(*accepted.columns).withColumn("day", utc_day("ts"))
-            stored = touched_days(store.read("transfers", TRANSFERS_WITH_DAY), fresh)
+            stored = on_days_of(store.read("transfers", TRANSFERS_WITH_DAY), fresh)
             new = fresh.join(stored.select(*TRANSFER_KEY, "day"), [*TRANSFER_KEY, "day"], "left_anti")
             columns = [f.name for f in TRANSFERS_WITH_DAY.fields]
             new.select(*columns).write.mode("append").partitionBy("day").parquet(target)
