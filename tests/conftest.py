@@ -9,7 +9,13 @@ from tokenledger.session import build_session
 def spark(tmp_path_factory):
     warehouse = str(tmp_path_factory.mktemp("warehouse"))
     session = build_session(
-        master="local[4]", shuffle_partitions=8, extra={"spark.sql.warehouse.dir": warehouse}
+        master="local[4]",
+        shuffle_partitions=8,
+        extra={
+            "spark.sql.warehouse.dir": warehouse,
+            # Day folders lie on a local disk here, where one task per folder only slows their listing.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        },
     )
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
