@@ -3,8 +3,9 @@
 Each document is a set of word shingles, shortened to ``COORDINATES`` minwise values.  In every
 tree a document enters the node named by one of its values; similar sets often share that value.
 Only the value that leads into a tree is kept whole; a byte of each is enough below and to compare.
-Nodes that are still large branch on further values, small ones are compared exhaustively, and
-independent trees repeat the search until a similar pair is all but certain to have met.
+Nodes that are still large branch on further values, small ones and those that hardly shrink are
+compared exhaustively, and independent trees repeat the search until a similar pair is all but
+certain to have met.
 Every link is confirmed on the full sets.
 """
 
@@ -25,13 +26,18 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 85
 COORDINATES = 48
 TREES = 12
-MAX_DEPTH = 10
+MAX_DEPTH = 6
 NODE_LIMIT = 12
 #: A pair at the similarity bound shares 41 of 48 values on average, and fewer than 28 about once in a million.
 MIN_SHARED = 28
 #: Ids sent to all executors at once, to pick documents without moving all texts; more are joined by a shuffle.
 IDS_TO_SEND = 1_000_000
 
+#: Documents, and shingles in all, of a block on average.
+BLOCK_DOCS, BLOCK_SHINGLES = 400, 1_000_000
+#: Shingles whose documents are counted at once.
+COLUMNS_AT_ONCE = 4096
+
 _MULTIPLIERS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -109,11 +115,16 @@ def _alike(left: str, right: str) -> Column:
     return (100 * F.least(a, b) >= MIN_PERCENT * F.greatest(a, b)) & (shared >= MIN_SHARED)
 
 
+def _sets_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Full shingle sets, ``doc_id, shingles``, of the documents that ``ids`` lists."""
+    wanted = keep(ids.toDF("doc_id").distinct())
+    wanted = F.broadcast(wanted) if wanted.count() <= IDS_TO_SEND else wanted
+    return keep(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]))
+
+
 def _confirmed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets reach the similarity bound."""
-    wanted = keep(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    wanted = F.broadcast(wanted) if wanted.count() <= IDS_TO_SEND else wanted
-    sets = keep(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]))
+    sets = _sets_of(texts, pairs.select(F.explode(F.array("a", "b"))))
     both = F.size(F.array_intersect("left", "right"))
     return (
         pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
@@ -156,6 +167,52 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
+def _linked_within(group: pa.Table) -> pa.Table:
+    """Links ``a, b`` that connect the similar ones among some documents, at most one fewer than documents."""
+    ids, lists = group.column("rep").to_numpy(), group.column("shingles").combine_chunks()
+    sizes = lists.value_lengths().to_numpy().astype(np.int64)
+    flat, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(ids)), sizes)
+    order = np.argsort(flat, kind="stable")
+    column, owner = np.cumsum(np.diff(flat[order], prepend=flat[order[:1]]) != 0), owner[order]
+    shared = np.bincount(column)[column] > 1
+    column, owner = np.unique(column[shared], return_inverse=True)[1], owner[shared]
+    both = np.zeros((len(ids), len(ids)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS_AT_ONCE):
+        some = slice(*np.searchsorted(column, [first, first + COLUMNS_AT_ONCE]))
+        holds = np.zeros((len(ids), COLUMNS_AT_ONCE), np.float32)
+        holds[owner[some], column[some] - first] = 1
+        both += holds @ holds.T
+    both = both.astype(np.int64)
+    similar = 100 * both >= MIN_PERCENT * (sizes[:, None] + sizes - both)
+    apart, links = np.ones(len(ids), bool), []
+    for start in range(len(ids)):
+        reached = [start] if apart[start] else []
+        apart[start] = False
+        while reached:
+            at = reached.pop()
+            found = np.flatnonzero(similar[at] & apart)
+            apart[found] = False
+            links += [(ids[at], ids[k]) for k in found]
+            reached += found.tolist()
+    ends = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+
+
+def _linked_in_dense_nodes(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Confirmed links between members of nodes that stay large because all in them are much alike.
+
+    Such documents are dealt into blocks, and each two blocks that meet in a node are compared in one task.  A full
+    set is sent once for each block that it meets, not for each document.
+    """
+    homes = members.groupBy("rep").agg(F.min("low").alias("home"), F.first("size").alias("size"))
+    parts = homes.groupBy("home").agg(F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("size") / BLOCK_SHINGLES)).alias("parts"))
+    blocks = homes.join(parts, "home").select("rep", F.xxhash64("home", F.pmod(F.xxhash64("rep"), "parts")).alias("block"))
+    members = keep(members.select("path", "rep").join(blocks, "rep"))
+    met = members.select("path", F.col("block").alias("other")).distinct()
+    tiles = keep(members.join(met, "path").select(F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "rep").distinct())
+    return tiles.join(_sets_of(texts, tiles.select("rep")).toDF("rep", "shingles"), "rep").groupBy("x", "y").applyInArrow(_linked_within, "a long, b long")
+
+
 def _stars(members: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs of each member with its node's first one, ``rep, pivot``, that may be similar."""
     left, right = (docs.select(F.col("rep").alias(end), F.struct("size", "minwise").alias(side)) for end, side in (("a", "left"), ("b", "right")))
@@ -191,15 +248,17 @@ def _links_between(texts: DataFrame, sets: DataFrame) -> DataFrame:
         apart = members.where("component <> pivot.component").select("rep", F.col("pivot.rep").alias("pivot"))
         pivots = apart if pivots is None else pivots.union(apart)
         ends = ends.unionByName(members if depth == MAX_DEPTH else members.where(F.col("n") <= NODE_LIMIT))
-    ends = ends.select("path", "rep", "size", "minwise", "component")
+    ends = ends.select("path", "n", F.col("pivot.rep").alias("low"), "rep", "size", "minwise", "component")
     if pivots is not None:
         more = keep(_stars(pivots, docs))
         if not more.isEmpty():
             links = keep(links.union(_confirmed(texts, more)))
             ends = keep(_grouped(ends, links))
+            links = keep(links.union(_linked_in_dense_nodes(texts, ends.where(F.col("n") > NODE_LIMIT))))
 
+    small = ends.where(F.col("n") <= NODE_LIMIT)
     rest = (
-        ends.alias("x").join(ends.alias("y"), "path")
+        small.alias("x").join(small.alias("y"), "path")
         .where((F.col("x.rep") < F.col("y.rep")) & (F.col("x.component") != F.col("y.component")) & _alike("x", "y"))
         .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))
         .distinct()
