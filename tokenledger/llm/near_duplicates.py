@@ -239,22 +239,17 @@ def _links_between(texts: DataFrame, sets: DataFrame) -> DataFrame:
     links = keep(_confirmed(texts, keep(_stars(members, docs))))
 
     members = keep(_unconnected(_grouped(members.select("tree", "path", "rep"), links)).join(docs, "rep"))
-    ends, pivots = members.where(F.col("n") <= NODE_LIMIT), None
+    ends = members.where(F.col("n") <= NODE_LIMIT)
     for depth in range(1, MAX_DEPTH + 1):
         members = members.where(F.col("n") > NODE_LIMIT)
         if members.isEmpty():
             break
         members = keep(_unconnected(_branches(members, depth)))
-        apart = members.where("component <> pivot.component").select("rep", F.col("pivot.rep").alias("pivot"))
-        pivots = apart if pivots is None else pivots.union(apart)
         ends = ends.unionByName(members if depth == MAX_DEPTH else members.where(F.col("n") <= NODE_LIMIT))
-    ends = ends.select("path", "n", F.col("pivot.rep").alias("low"), "rep", "size", "minwise", "component")
-    if pivots is not None:
-        more = keep(_stars(pivots, docs))
-        if not more.isEmpty():
-            links = keep(links.union(_confirmed(texts, more)))
-            ends = keep(_grouped(ends, links))
-            links = keep(links.union(_linked_in_dense_nodes(texts, ends.where(F.col("n") > NODE_LIMIT))))
+    dense = ends.where(F.col("n") > NODE_LIMIT).select("path", F.col("pivot.rep").alias("low"), "rep", "size")
+    if not dense.isEmpty():
+        links = keep(links.union(_linked_in_dense_nodes(texts, dense)))
+        ends = keep(_grouped(ends, links))
 
     small = ends.where(F.col("n") <= NODE_LIMIT)
     rest = (
