@@ -37,9 +37,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.toDF("a", "b").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     )
     while True:
-        centres = links.select(F.col("a").alias("vertex")).distinct()
-        children = links.groupBy(F.col("b").alias("vertex")).agg(F.count("*").alias("n"))
-        if children.where("n > 1").isEmpty() and children.join(centres, "vertex").isEmpty():
+        ends = links.select(F.posexplode(F.array("a", "b")).alias("below", "vertex"))
+        vertices = ends.groupBy("vertex").agg(F.sum("below").alias("above"), F.min("below").alias("leaf"))
+        if vertices.where("above > 1 or (above = 1 and leaf = 0)").isEmpty():
             break
         links = keep(_toward_smallest_below(_toward_smallest(links)))
     stars = links.select(F.col("b").alias("vertex"), F.col("a").alias("component"))
