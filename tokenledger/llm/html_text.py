@@ -23,6 +23,8 @@ from tokenledger.llm.words import text_column
 #: Pages of a host that an element must recur on to be part of its template, and their least share.
 MIN_PAGES = 5
 MIN_SHARE = 0.02
+#: Parts that the pages of each host are dealt into, so that a large host is not read by one task.
+HOST_PARTS = 32
 
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -214,5 +216,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
         .where(F.col("articles") >= MIN_SHARE * F.col("all"))
         .groupBy("host").agg(F.collect_list("element").alias("template"))
     )
-    texts = rows.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(_texts, "page_id long, url string, text string")
+    templates = templates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int"))
+    texts = rows.join(templates, ["host", "part"], "left").select("page_id", "url", "html", "template").mapInArrow(_texts, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
