@@ -10,7 +10,7 @@ from tokenledger.llm.tables import keep
 
 def _toward_smallest(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a vertex to the smallest vertex around it."""
-    both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
     least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
     return (
         both.where("b > a").join(least, "a").where("low < b").select(F.col("low").alias("a"), "b").distinct()
@@ -20,8 +20,8 @@ def _toward_smallest(links: DataFrame) -> DataFrame:
 def _toward_smallest_below(links: DataFrame) -> DataFrame:
     """Link every vertex, and its smaller neighbours, to the smallest of those."""
     least = links.groupBy("b").agg(F.min("a").alias("low"))
-    moved = links.join(least, "b").where("low < a").select(F.col("low").alias("a"), F.col("a").alias("b"))
-    return moved.union(least.select(F.col("low").alias("a"), "b")).distinct()
+    ends = F.array(F.struct(F.col("low").alias("a"), F.col("a").alias("b")), F.struct(F.col("low").alias("a"), "b"))
+    return links.join(least, "b").select(F.inline(ends)).where("a < b").distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         ends = links.select(F.posexplode(F.array("a", "b")).alias("below", "vertex"))
         vertices = ends.groupBy("vertex").agg(F.sum("below").alias("above"), F.min("below").alias("leaf"))
-        if vertices.where("above > 1 or (above = 1 and leaf = 0)").isEmpty():
+        if not vertices.where("above > 1 or (above = 1 and leaf = 0)").take(1):
             break
         links = keep(_toward_smallest_below(_toward_smallest(links)))
     stars = links.select(F.col("b").alias("vertex"), F.col("a").alias("component"))

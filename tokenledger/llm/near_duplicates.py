@@ -158,8 +158,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where("rep <> doc_id")
         .select(F.col("rep").alias("a"), F.col("doc_id").alias("b"))
     )
-    links = connected_components(_links_between(texts, sets)).select(F.col("component").alias("a"), F.col("vertex").alias("b"))
-    components = connected_components(links.union(same_set))
+    components = connected_components(_links_between(texts, sets).union(same_set))
     found = prints.select("doc_id", "n_shingles").join(components.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return found.select(
@@ -168,7 +167,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _linked_within(group: pa.Table) -> pa.Table:
-    """Links ``a, b`` that connect the similar ones among some documents, at most one fewer than documents."""
+    """Links ``a, b`` from each of some documents to the smallest one that similar ones among them connect it with."""
+    group = group.sort_by("rep")
     ids, lists = group.column("rep").to_numpy(), group.column("shingles").combine_chunks()
     sizes = lists.value_lengths().to_numpy().astype(np.int64)
     flat, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(ids)), sizes)
@@ -192,7 +192,7 @@ def _linked_within(group: pa.Table) -> pa.Table:
             at = reached.pop()
             found = np.flatnonzero(similar[at] & apart)
             apart[found] = False
-            links += [(ids[at], ids[k]) for k in found]
+            links += [(ids[start], ids[k]) for k in found]
             reached += found.tolist()
     ends = np.array(links, np.int64).reshape(-1, 2)
     return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
@@ -221,8 +221,12 @@ def _stars(members: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Members with the component that the links so far give them."""
-    groups = connected_components(links).withColumnRenamed("vertex", "rep")
+    """Members with the smallest document that a link ``a, b`` leads them to, or themselves.
+
+    Members with the same one are connected.  Others may be too, which costs comparisons but no results, and one
+    grouping is far cheaper than the passes that find whole components.
+    """
+    groups = links.groupBy(F.col("b").alias("rep")).agg(F.min("a").alias("component"))
     return members.drop("component").join(groups, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
 
 
@@ -242,12 +246,12 @@ def _links_between(texts: DataFrame, sets: DataFrame) -> DataFrame:
     ends = members.where(F.col("n") <= NODE_LIMIT)
     for depth in range(1, MAX_DEPTH + 1):
         members = members.where(F.col("n") > NODE_LIMIT)
-        if members.isEmpty():
+        if not members.take(1):
             break
         members = keep(_unconnected(_branches(members, depth)))
         ends = ends.unionByName(members if depth == MAX_DEPTH else members.where(F.col("n") <= NODE_LIMIT))
     dense = ends.where(F.col("n") > NODE_LIMIT).select("path", F.col("pivot.rep").alias("low"), "rep", "size")
-    if not dense.isEmpty():
+    if dense.take(1):
         links = keep(links.union(_linked_in_dense_nodes(texts, dense)))
         ends = keep(_grouped(ends, links))
 
