@@ -1,16 +1,17 @@
 """Find test items whose text, or an edited copy of it, occurs in training documents.
 
-Runs of a few words that an item shares with a document are seeds.  Only seeds that are rare for
-their item lead to a comparison: a local alignment of the item's words with the passage around the
-seeds, which allows for words that were changed, added or left out.
+Runs of a few words that an item shares with a document are seeds.  Each seed, however common, leads
+to a comparison: a local alignment of the item's words with the passage around the seed, which allows
+for words that were changed, added or left out.  Items are sent to the documents, so that no document
+moves and an item with very many copies burdens no single task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +20,12 @@ from tokenledger.llm.tables import keep
 from tokenledger.llm.words import LETTERS, ngram_hashes, text_column, word_blocks, word_hashes
 
 SEED_WORDS = 4
-#: Words around a seed that belong to its passage; seeds nearer than this share one.
-MARGIN = 30
 #: Alignment score of a match, per word of the item, from 0 to 1.
 MIN_SCORE = 0.4
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
-#: Seeds sent to the executors at once (8 bytes each); more are handled in several passes.
+#: Words that a copy with enough score may span, per word of the item: its own and those added in between.
+REACH = 1 + (1 - MIN_SCORE) * MATCH / -GAP
+#: Seeds sent to the executors at once (with their items, 24 bytes each); more are handled in several passes.
 SEEDS_PER_PASS = 4_000_000
 
 _FILTER_BITS = 22
@@ -48,33 +49,64 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.uint64), *arrays]).view(np.int64))
 
 
-def _passage_finder(seeds):
-    """A function that finds the passages around all places where a document has one of the broadcast seeds."""
+@dataclass
+class Items:
+    """Hashed words of some items, and their seeds in order with the item that each belongs to."""
+
+    ids: np.ndarray
+    words: list[np.ndarray]
+    seeds: np.ndarray
+    owners: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> Items:
+        words, seeds = ([np.asarray(x.values, np.int64).view(np.uint64) for x in rows.column(name)] for name in ("item", "seeds"))
+        flat = np.concatenate([np.zeros(0, np.uint64), *seeds])
+        order = np.argsort(flat, kind="stable")
+        return cls(rows.column("item_id").to_numpy(), words, flat[order], np.repeat(np.arange(len(seeds)), [len(x) for x in seeds])[order])
+
+    def passages(self, grams: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Items with a seed among ``grams``, each with the first and last place in ``at`` of seeds near each other."""
+        first, last = (np.searchsorted(self.seeds, grams, side) for side in ("left", "right"))
+        n = last - first
+        owners = self.owners[np.arange(n.sum()) + np.repeat(first - (np.cumsum(n) - n), n)]
+        at = np.repeat(at, n)
+        order = np.lexsort((at, owners))
+        owners, at = owners[order], at[order]
+        sizes = np.array([len(self.words[k]) for k in owners])
+        starts = np.flatnonzero(np.append(True, (np.diff(owners) > 0) | (np.diff(at) > REACH * sizes[1:])))
+        yield from zip(owners[starts].tolist(), at[starts].tolist(), at[np.append(starts[1:], len(at)) - 1].tolist(), strict=True)
+
+
+def _leak_finder(shared):
+    """A function that compares each document with all broadcast items that it shares a seed with."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = seeds.value
+        items = shared.value
         mask = np.uint64((1 << _FILTER_BITS) - 1)
         may_match = np.zeros(1 << _FILTER_BITS, dtype=bool)
-        may_match[wanted & mask] = True
+        may_match[items.seeds & mask] = True
         for batch in batches:
-            rows, passages, found = [], [], []
+            rows, found, scores = [], [], []
             for words in word_blocks(text_column(batch, "text"), lower=True, kind=LETTERS):
                 hashes, bounds = word_hashes(words), words.row_bounds()
                 grams = ngram_hashes(hashes, SEED_WORDS)
                 at = np.flatnonzero(may_match[grams & mask])
-                at = at[np.isin(grams[at], wanted)]
+                at = at[np.isin(grams[at], items.seeds)]
                 at = at[words.row[at] == words.row[at + SEED_WORDS - 1]]
-                if not len(at):
-                    continue
-                breaks = np.flatnonzero((np.diff(at) > MARGIN) | (np.diff(words.row[at]) > 0)) + 1
-                for group in np.split(at, breaks):
-                    row = words.row[group[0]]
-                    start = max(bounds[row], group[0] - MARGIN)
-                    rows.append(words.first_row + row)
-                    passages.append(hashes[start : min(bounds[row + 1], group[-1] + SEED_WORDS + MARGIN)])
-                    found.append(np.unique(grams[group]))
+                for places in np.split(at, np.flatnonzero(np.diff(words.row[at])) + 1) if len(at) else ():
+                    row = words.row[places[0]]
+                    for k, first, last in items.passages(grams[places], places):
+                        item = items.words[k]
+                        reach = int(REACH * len(item)) + 1
+                        passage = hashes[max(bounds[row], first - reach) : min(bounds[row + 1], last + SEED_WORDS + reach)]
+                        # No alignment scores more than the words that both have.
+                        if MATCH * np.isin(item, passage).sum() >= MIN_SCORE * len(item) and (score := alignment_score(passage, item)) >= MIN_SCORE:
+                            rows.append(words.first_row + row)
+                            found.append(items.ids[k])
+                            scores.append(score)
             ids = batch.column("doc_id").take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([ids, _lists(passages), _lists(found)], ["doc_id", "passage", "seeds"])
+            yield pa.RecordBatch.from_arrays([ids, pa.array(found, pa.int64()), pa.array(scores, pa.float64())], ["doc_id", "item_id", "score"])
 
     return find
 
@@ -93,19 +125,12 @@ def alignment_score(passage: np.ndarray, item: np.ndarray) -> float:
     return best / (MATCH * max(1, len(item)))
 
 
-def _align(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        scores = [alignment_score(np.asarray(p), np.asarray(i)) for p, i in zip(frame["passage"], frame["item"], strict=True)]
-        yield frame[["doc_id", "item_id"]].assign(score=np.array(scores, dtype=float))
-
-
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Documents that hold a copy of a test item: ``doc_id, item_id, score``, one row per pair.
 
     Words are compared without case and ASCII punctuation.  ``score`` is 1 for a whole copy and falls with
-    every word changed, added or missing; pairs below ``MIN_SCORE`` are left out.  A seed counts as common,
-    and leads to no comparison, if it is in far more documents than the median seed of its item, so at
-    least half of an item's seeds always count, however often the item was copied.
+    every word changed, added or missing; pairs below ``MIN_SCORE`` are left out.  A copy is found if
+    ``SEED_WORDS`` words in a row are unchanged anywhere in it, however often it or its parts occur.
 
     Null and empty texts match nothing; items of fewer than ``SEED_WORDS`` words are not searched for.  Null
     ids are left out.  Rows that repeat an id are treated as parts of one document or item.
@@ -113,29 +138,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     items = items.select(F.col(item_id_col).cast("long").alias("item_id"), F.col(item_text_col).cast("string").alias("text")).where("item_id is not null")
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).where("doc_id is not null")
     items = keep(items.mapInArrow(_item_words, "item_id long, item array<long>, seeds array<long>").where(F.size("item") >= SEED_WORDS))
-    seeds = keep(items.select(F.explode("seeds").alias("seed"), "item_id").distinct())
 
-    distinct = seeds.select("seed").distinct()
-    passes = max(1, -(-distinct.count() // SEEDS_PER_PASS))
-    passages = None
+    passes = max(1, -(-(items.agg(F.sum(F.size("seeds"))).first()[0] or 0) // SEEDS_PER_PASS))
+    leaks = None
     for k in range(passes):
-        part = distinct.where(F.pmod("seed", F.lit(passes)) == k).toPandas()["seed"].to_numpy(np.int64)
-        finder = _passage_finder(docs.sparkSession.sparkContext.broadcast(np.sort(part.view(np.uint64))))
-        found = docs.mapInArrow(finder, "doc_id long, passage array<long>, seeds array<long>")
-        passages = found if passages is None else passages.union(found)
-    passages = keep(passages.withColumn("at", F.monotonically_increasing_id()))
-
-    hits = passages.select("doc_id", "at", F.explode("seeds").alias("seed"))
-    spread = hits.groupBy("seed").agg(F.count_distinct("doc_id").alias("n"))
-    spread = seeds.join(spread, "seed")
-    usual = spread.groupBy("item_id").agg(F.median("n").alias("usual"))
-    rare = spread.join(usual, "item_id").where(F.col("n") <= 10 * F.col("usual")).select("seed", "item_id")
-    pairs = hits.join(rare, "seed").select("at", "item_id").distinct()
-    return (
-        pairs.join(passages.select("at", "doc_id", "passage"), "at")
-        .join(items.select("item_id", "item"), "item_id")
-        .select("doc_id", "item_id", "passage", "item")
-        .mapInPandas(_align, "doc_id long, item_id long, score double")
-        .where(F.col("score") >= MIN_SCORE)
-        .groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
-    )
+        part = Items.of(items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).toArrow())
+        found = docs.mapInArrow(_leak_finder(docs.sparkSession.sparkContext.broadcast(part)), "doc_id long, item_id long, score double")
+        leaks = found if leaks is None else leaks.union(found)
+    return leaks.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
