@@ -12,6 +12,8 @@ Every link is confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +25,12 @@ from tokenledger.llm.tables import keep
 from tokenledger.llm.words import mix, ngram_hashes, text_column, word_blocks, word_hashes
 
 SHINGLE_WORDS = 5
-MIN_PERCENT = 85
 COORDINATES = 48
 TREES = 12
 MAX_DEPTH = 6
 NODE_LIMIT = 12
-#: A pair at the similarity bound shares 41 of 48 values on average, and fewer than 28 about once in a million.
-MIN_SHARED = 28
+#: Greatest chance that a pair at the similarity bound shares too few values to be compared, and that it never meets.
+MAX_UNLIKE, MAX_APART = 2e-6, 2e-4
 #: Ids sent to all executors at once, to pick documents without moving all texts; more are joined by a shuffle.
 IDS_TO_SEND = 1_000_000
 
@@ -41,6 +42,31 @@ COLUMNS_AT_ONCE = 4096
 _MULTIPLIERS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+@dataclass(frozen=True)
+class Bound:
+    """Least similarity in percent, and what the search needs to find pairs that just reach it.
+
+    ``shared`` is the least number of equal minwise values, ``forks`` the percentage of nodes that branch on two values.
+    """
+
+    percent: int
+    shared: int
+    forks: int
+
+    @classmethod
+    def of(cls, percent: int) -> Bound:
+        alike = percent / 100
+        chances = np.cumsum([comb(COORDINATES, k) * alike**k * (1 - alike) ** (COORDINATES - k) for k in range(COORDINATES)])
+        for forks in range(0, 101, 5):
+            together = 1.0  # chance that a pair in one node still shares one after all steps
+            for _ in range(MAX_DEPTH):
+                parted = 1 - alike * together
+                together = 1 - parted * (1 - forks / 100 * (1 - parted))
+            if (1 - alike * together) ** TREES <= MAX_APART:
+                return cls(percent, int(np.searchsorted(chances, MAX_UNLIKE, side="right")), forks)
+        raise ValueError(f"a similarity of {percent} percent is too low for {TREES} trees")
+
+
 def _shingle_sets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per block of rows: all rows' distinct shingle hashes in row order, and each row's number of them."""
     for words in word_blocks(texts, lower=True):
@@ -89,14 +115,14 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first += len(sizes)
 
 
-def _branches(members: DataFrame, depth: int) -> DataFrame:
+def _branches(members: DataFrame, depth: int, bound: Bound) -> DataFrame:
     """Members of large nodes, moved to nodes one minwise value further down.
 
-    One node in four branches on two values, so that a similar pair survives each step about once on average.
+    Some nodes branch on two values, so that a similar pair survives each step about once on average.
     """
     places = [F.pmod(F.xxhash64("tree", F.lit(depth), F.lit(turn)), F.lit(COORDINATES)).cast("int") for turn in (0, 1)]
     first, second = (F.xxhash64("path", place, F.get("minwise", place)) for place in places)
-    paths = F.when(F.pmod("path", F.lit(4)) == 0, F.array_distinct(F.array(first, second))).otherwise(F.array(first))
+    paths = F.when(F.pmod("path", F.lit(100)) < bound.forks, F.array_distinct(F.array(first, second))).otherwise(F.array(first))
     return members.select("tree", F.explode(paths).alias("path"), "rep", "size", "minwise", "component")
 
 
@@ -108,11 +134,11 @@ def _unconnected(members: DataFrame) -> DataFrame:
     return members.join(nodes.where("low < high").select("path", "n", "pivot"), "path")
 
 
-def _alike(left: str, right: str) -> Column:
+def _alike(left: str, right: str, bound: Bound) -> Column:
     """Whether two documents may reach the bound, judged by set sizes and shared minwise values."""
     a, b = F.col(f"{left}.size"), F.col(f"{right}.size")
     shared = F.size(F.filter(F.zip_with(f"{left}.minwise", f"{right}.minwise", lambda x, y: x == y), lambda same: same))
-    return (100 * F.least(a, b) >= MIN_PERCENT * F.greatest(a, b)) & (shared >= MIN_SHARED)
+    return (100 * F.least(a, b) >= bound.percent * F.greatest(a, b)) & (shared >= bound.shared)
 
 
 def _sets_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
@@ -122,19 +148,19 @@ def _sets_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
     return keep(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]))
 
 
-def _confirmed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+def _confirmed(texts: DataFrame, pairs: DataFrame, bound: Bound) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets reach the similarity bound."""
     sets = _sets_of(texts, pairs.select(F.explode(F.array("a", "b"))))
     both = F.size(F.array_intersect("left", "right"))
     return (
         pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-        .where(100 * both >= MIN_PERCENT * (F.size("left") + F.size("right") - both))
+        .where(100 * both >= bound.percent * (F.size("left") + F.size("right") - both))
         .select("a", "b")
     )
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Group documents whose word shingles overlap by 85 percent or more of their union.
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_percent: int = 85) -> DataFrame:
+    """Group documents whose word shingles overlap by ``min_percent`` percent or more of their union.
 
     Returns one row per input row: ``doc_id, n_shingles, component_id, kept``.  A component holds all
     documents that chains of links connect; ``component_id`` is its smallest id, the one that is kept.
@@ -158,7 +184,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where("rep <> doc_id")
         .select(F.col("rep").alias("a"), F.col("doc_id").alias("b"))
     )
-    components = connected_components(_links_between(texts, sets).union(same_set))
+    components = connected_components(_links_between(texts, sets, Bound.of(min_percent)).union(same_set))
     found = prints.select("doc_id", "n_shingles").join(components.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return found.select(
@@ -166,7 +192,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
-def _linked_within(group: pa.Table) -> pa.Table:
+def _linked_within(group: pa.Table, percent: int) -> pa.Table:
     """Links ``a, b`` from each of some documents to the smallest one that similar ones among them connect it with."""
     group = group.sort_by("rep")
     ids, lists = group.column("rep").to_numpy(), group.column("shingles").combine_chunks()
@@ -183,7 +209,7 @@ def _linked_within(group: pa.Table) -> pa.Table:
         holds[owner[some], column[some] - first] = 1
         both += holds @ holds.T
     both = both.astype(np.int64)
-    similar = 100 * both >= MIN_PERCENT * (sizes[:, None] + sizes - both)
+    similar = 100 * both >= percent * (sizes[:, None] + sizes - both)
     apart, links = np.ones(len(ids), bool), []
     for start in range(len(ids)):
         reached = [start] if apart[start] else []
@@ -198,7 +224,7 @@ def _linked_within(group: pa.Table) -> pa.Table:
     return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
 
-def _linked_in_dense_nodes(texts: DataFrame, members: DataFrame) -> DataFrame:
+def _linked_in_dense_nodes(texts: DataFrame, members: DataFrame, bound: Bound) -> DataFrame:
     """Confirmed links between members of nodes that stay large because all in them are much alike.
 
     Such documents are dealt into blocks, and each two blocks that meet in a node are compared in one task.  A full
@@ -210,14 +236,19 @@ def _linked_in_dense_nodes(texts: DataFrame, members: DataFrame) -> DataFrame:
     members = keep(members.select("path", "rep").join(blocks, "rep"))
     met = members.select("path", F.col("block").alias("other")).distinct()
     tiles = keep(members.join(met, "path").select(F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "rep").distinct())
-    return tiles.join(_sets_of(texts, tiles.select("rep")).toDF("rep", "shingles"), "rep").groupBy("x", "y").applyInArrow(_linked_within, "a long, b long")
+    sets = _sets_of(texts, tiles.select("rep")).toDF("rep", "shingles")
+
+    def linked(group: pa.Table) -> pa.Table:
+        return _linked_within(group, bound.percent)
+
+    return tiles.join(sets, "rep").groupBy("x", "y").applyInArrow(linked, "a long, b long")
 
 
-def _stars(members: DataFrame, docs: DataFrame) -> DataFrame:
+def _stars(members: DataFrame, docs: DataFrame, bound: Bound) -> DataFrame:
     """Pairs of each member with its node's first one, ``rep, pivot``, that may be similar."""
     left, right = (docs.select(F.col("rep").alias(end), F.struct("size", "minwise").alias(side)) for end, side in (("a", "left"), ("b", "right")))
     pairs = members.where("rep <> pivot").select(F.col("pivot").alias("a"), F.col("rep").alias("b")).distinct()
-    return pairs.join(left, "a").join(right, "b").where(_alike("left", "right")).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(_alike("left", "right", bound)).select("a", "b")
 
 
 def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -230,7 +261,7 @@ def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
     return members.drop("component").join(groups, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
 
 
-def _links_between(texts: DataFrame, sets: DataFrame) -> DataFrame:
+def _links_between(texts: DataFrame, sets: DataFrame, bound: Bound) -> DataFrame:
     """Confirmed links that connect all similar documents with different sets.
 
     Comparing every member of a node with its first connects most copies, in as many pairs as there are members.
@@ -240,7 +271,7 @@ def _links_between(texts: DataFrame, sets: DataFrame) -> DataFrame:
     members = sets.select("rep", F.posexplode("roots").alias("tree", "value")).select("tree", F.xxhash64("tree", "value").alias("path"), "rep")
     nodes = members.groupBy("path").agg(F.count("*").alias("n"), F.min("rep").alias("pivot")).where("n > 1")
     members = keep(members.join(nodes, "path").select("tree", "path", "rep", "pivot"))
-    links = keep(_confirmed(texts, keep(_stars(members, docs))))
+    links = keep(_confirmed(texts, keep(_stars(members, docs, bound)), bound))
 
     members = keep(_unconnected(_grouped(members.select("tree", "path", "rep"), links)).join(docs, "rep"))
     ends = members.where(F.col("n") <= NODE_LIMIT)
@@ -248,18 +279,18 @@ def _links_between(texts: DataFrame, sets: DataFrame) -> DataFrame:
         members = members.where(F.col("n") > NODE_LIMIT)
         if not members.take(1):
             break
-        members = keep(_unconnected(_branches(members, depth)))
+        members = keep(_unconnected(_branches(members, depth, bound)))
         ends = ends.unionByName(members if depth == MAX_DEPTH else members.where(F.col("n") <= NODE_LIMIT))
     dense = ends.where(F.col("n") > NODE_LIMIT).select("path", F.col("pivot.rep").alias("low"), "rep", "size")
     if dense.take(1):
-        links = keep(links.union(_linked_in_dense_nodes(texts, dense)))
+        links = keep(links.union(_linked_in_dense_nodes(texts, dense, bound)))
         ends = keep(_grouped(ends, links))
 
     small = ends.where(F.col("n") <= NODE_LIMIT)
     rest = (
         small.alias("x").join(small.alias("y"), "path")
-        .where((F.col("x.rep") < F.col("y.rep")) & (F.col("x.component") != F.col("y.component")) & _alike("x", "y"))
+        .where((F.col("x.rep") < F.col("y.rep")) & (F.col("x.component") != F.col("y.component")) & _alike("x", "y", bound))
         .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))
         .distinct()
     )
-    return links.union(_confirmed(texts, keep(rest)))
+    return links.union(_confirmed(texts, keep(rest), bound))

@@ -30,7 +30,7 @@ def tokenizer_pieces(model_path: str | None = None) -> Pieces:
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near-duplicates that each document belongs to."""
-    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), min_percent=85)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
