@@ -2,15 +2,19 @@
 
 The rules find assigned passwords and tokens, access key ids and long hexadecimal strings.  Every
 other string that looks random is a candidate for the network, which reads its characters and
-those around it.  It is trained on findings of the rules and on ordinary strings, calibrated on a
-part that it did not see, and its threshold keeps the recall asked for there.
+those around it.  It is trained on findings of the rules without their keywords, on random strings in
+other alphabets, and on ordinary words, paths and numbers in the same places.  Strings that look random
+but match no rule are never examples of ordinary ones.  The network is calibrated on a part that it
+did not see, and its threshold keeps the recall asked for there.
 """
 
 from __future__ import annotations
 
 import re
+from base64 import b32encode, b64encode, urlsafe_b64encode
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +27,7 @@ from tokenledger.llm.words import text_column
 
 KINDS = ("assign", "access", "hex", "learned")
 MIN_RECALL = 0.99
-#: Findings that the network is trained on at most, chosen by a hash of their surroundings.
+#: Examples that the network is trained on at most, chosen by a hash of their surroundings.
 TRAINING_FINDINGS = 6_000
 
 TEXTS_AT_ONCE = 1_000
@@ -39,6 +43,11 @@ _ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 _HEX = re.compile(rb"[0-9a-f]{16,}")
 _CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=-]{16,}")
 _DIGIT = re.compile(rb"[0-9]")
+_LONG_WORD = re.compile(rb"[^\x00-\x20]{12,}")
+_WORD = re.compile(rb"[A-Za-z]{2,12}")
+_MARKS = re.compile(rb"[^A-Za-z0-9\x80-\xff]+")
+#: A word, a number of at most eight digits, or a word with such a number at its end.
+_ORDINARY = re.compile(rb"(?:[A-Z]?[a-z\x80-\xff]{1,15}|[A-Z\x80-\xff]{1,15})?[0-9]{0,8}")
 
 
 def rule_spans(data: bytes) -> list[Span]:
@@ -157,22 +166,65 @@ def train(windows: list[bytes], labels: np.ndarray) -> Network | None:
     return network
 
 
+def is_ordinary(string: bytes) -> bool:
+    """Whether a string is made of words and short numbers only."""
+    return all(_ORDINARY.fullmatch(part) for part in _MARKS.split(string))
+
+
+def _random_string(draw: bytes) -> bytes:
+    """A string of 20 to 59 characters as keys and tokens have them, in one of four alphabets and at times with a prefix."""
+    bits = blake2b(draw, digest_size=60).digest()
+    plain = b64encode(bits).translate(None, b"+/=")
+    string = (b64encode(bits), urlsafe_b64encode(bits), plain, b32encode(bits).lower())[draw[0] % 4][: 20 + draw[1] % 40]
+    return plain[-3:].lower() + b"_-"[draw[2] % 2 :][:1] + string if draw[2] % 4 < 2 else string
+
+
+def _ordinary_string(draw: bytes, words: list[bytes]) -> bytes:
+    """A path, name or date of at least 16 characters, made of words and numbers."""
+    mark = (b"/", b"/", b"-", b"_", b"+", b"")[draw[0] % 6]
+    case = (bytes.lower, bytes.lower, bytes.title, bytes.upper)[draw[1] % 4] if mark else bytes.title
+    string = b""
+    for k in range(2, len(draw), 2):
+        number = b"%d" % (int.from_bytes(draw[k : k + 2]) % (10, 100, 3000, 65536)[draw[k] % 4])
+        part = number if not words or draw[k + 1] % 4 == 0 else case(words[int.from_bytes(draw[k : k + 2]) % len(words)])
+        string += mark + part if string else part
+        if len(string) >= 16 + draw[0] % 32:
+            break
+    return string
+
+
+def _examples(data: bytes) -> Iterator[tuple[bytes, int]]:
+    """Surroundings of secrets (1) and of ordinary strings (0).
+
+    The place of each finding, and that of the first long word, is also shown with made-up strings of both sorts, so
+    that the strings and not their places tell them apart.
+    """
+    rules = rule_spans(data)
+    places = []
+    assigned = [span for span in rules if span.kind == 0]
+    lower = data.lower() if assigned else b""
+    for span in assigned:
+        places.append((span, data[_ASSIGN.match(lower, span.start).start(2) : span.end], 1))
+    places += [(span, data[span.start : span.end], 1) for span in apart([span for span in rules if span.kind], assigned)]
+    ordinary = [Span(m.start(), 3, m.end()) for m in [_LONG_WORD.search(data)] if m]
+    places += [(span, data[span.start : span.end], 0) for span in apart(ordinary, rules)]
+    words = _WORD.findall(data, 0, 4000) if places else []
+    for span, string, label in places:
+        before, after = data[max(0, span.start - BEFORE) : span.start], data[span.end : span.end + AFTER]
+        draw = blake2b(string + before, digest_size=32).digest()
+        path, key = _ordinary_string(draw, words), _random_string(draw)
+        strings = [(path, 0), (key, 1), ((path[: draw[3] % 20] + b"/" + key)[:INSIDE], 1)]
+        for shown, kind in [(string, label), *strings] if label or is_ordinary(string) else strings:
+            yield surroundings(before + shown + after, Span(len(before), 3, len(before) + len(shown))), kind
+    for span in apart(candidates(data), rules):
+        if is_ordinary(data[span.start : span.end]):
+            yield surroundings(data, span), 0
+
+
 def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rule findings as examples of secrets; other candidates, and a long word of each text, as examples of the rest."""
-    word = re.compile(rb"[^\x00-\x20]{12,}")
     for batch in batches:
-        windows, labels = [], []
-        for text in text_column(batch, "text"):
-            data = text.as_buffer().to_pybytes()
-            rules = rule_spans(data)
-            others = apart(candidates(data), rules)
-            if ordinary := word.search(data):
-                others += apart([Span(ordinary.start(), 3, ordinary.end())], rules)
-            for span in rules:
-                value = span if span.kind else Span(max(span.start, data.rfind(b" ", span.start, span.end) + 1), 0, span.end)
-                windows.append(surroundings(data, value))
-            windows += [surroundings(data, span) for span in others]
-            labels += [1] * len(rules) + [0] * len(others)
+        found = [example for text in text_column(batch, "text") for example in _examples(text.as_buffer().to_pybytes())]
+        windows, labels = zip(*found, strict=True) if found else ((), ())
         yield pa.RecordBatch.from_arrays([pa.array(windows, pa.binary()), pa.array(labels, pa.int32())], ["window", "label"])
 
 
@@ -205,7 +257,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     ``spans`` lists ``kind:start:end`` of all findings by start, in code points with the end exclusive; kind ``learned``
     marks those of the network, which never overlap the others.  The counts and the digest are of the rules' findings
-    alone.  At most ``TRAINING_FINDINGS`` train the network, as many secrets as other strings; without enough, the rules work alone.
+    alone.  At most ``TRAINING_FINDINGS`` examples train the network, as many secrets as other strings; without enough, the rules
+    work alone.
 
     Null and empty texts have no findings.  Every row gives a row, repeated ids and null ids too; other columns are not read.
     """
