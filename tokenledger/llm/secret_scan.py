@@ -1,8 +1,8 @@
 """Secrets in texts: fixed rules, and a small convolutional network for what the rules miss.
 
 The rules find assigned passwords and tokens, access key ids and long hexadecimal strings.  Every
-other string that looks random is a candidate for the network, which reads its characters and
-those around it.  It is trained on findings of the rules without their keywords, on random strings in
+other string that looks random is a candidate for the network, which reads all its characters, in
+windows, and those around it.  It is trained on findings of the rules without their keywords, on random strings in
 other alphabets, and on ordinary words, paths and numbers in the same places.  Strings that look random
 but match no rule are never examples of ordinary ones.  The network is calibrated on a part that it
 did not see, and its threshold keeps the recall asked for there.
@@ -66,11 +66,15 @@ def candidates(data: bytes) -> list[Span]:
     return [Span(m.start(), 3, m.end()) for m in _CANDIDATE.finditer(data) if _DIGIT.search(data, m.start(), m.end())]
 
 
-def surroundings(data: bytes, span: Span) -> bytes:
-    """A candidate's first characters with those before and after it, at fixed places."""
-    before = data[max(0, span.start - BEFORE) : span.start].rjust(BEFORE, b"\0")
-    inside = data[span.start : min(span.end, span.start + INSIDE)].ljust(INSIDE, b"\0")
-    return before + inside + data[span.end : span.end + AFTER].ljust(AFTER, b"\0")
+def surroundings(data: bytes, span: Span) -> list[bytes]:
+    """Windows over a whole candidate, each half over the next, with the characters before and after at fixed places."""
+    last = max(span.start, span.end - INSIDE)
+    windows = []
+    for start in [*range(span.start, last, INSIDE // 2), last]:
+        end = min(span.end, start + INSIDE)
+        before = data[max(0, start - BEFORE) : start].rjust(BEFORE, b"\0")
+        windows.append(before + data[start:end].ljust(INSIDE, b"\0") + data[end : end + AFTER].ljust(AFTER, b"\0"))
+    return windows
 
 
 @dataclass
@@ -215,10 +219,11 @@ def _examples(data: bytes) -> Iterator[tuple[bytes, int]]:
         path, key = _ordinary_string(draw, words), _random_string(draw)
         strings = [(path, 0), (key, 1), ((path[: draw[3] % 20] + b"/" + key)[:INSIDE], 1)]
         for shown, kind in [(string, label), *strings] if label or is_ordinary(string) else strings:
-            yield surroundings(before + shown + after, Span(len(before), 3, len(before) + len(shown))), kind
+            windows = surroundings(before + shown + after, Span(len(before), 3, len(before) + len(shown)))
+            yield from ((window, kind) for window in {windows[0], windows[-1]})
     for span in apart(candidates(data), rules):
         if is_ordinary(data[span.start : span.end]):
-            yield surroundings(data, span), 0
+            yield from ((window, 0) for window in surroundings(data, span))
 
 
 def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,9 +241,11 @@ def _findings(texts: pa.Array, network: Network | None) -> Iterator[tuple[bytes,
         more = [(row, span) for row, data in enumerate(part) for span in apart(candidates(data), rules[row])] if network else []
         added: list[list[Span]] = [[] for _ in part]
         if more:
-            secret = network.probabilities(_characters([surroundings(part[row], span) for row, span in more])) >= network.threshold
-            for (row, span), wanted in zip(more, secret, strict=True):
-                if wanted:
+            windows = [surroundings(part[row], span) for row, span in more]
+            starts = np.cumsum([0, *map(len, windows[:-1])])
+            highest = np.maximum.reduceat(network.probabilities(_characters([window for some in windows for window in some])), starts)
+            for (row, span), probability in zip(more, highest, strict=True):
+                if probability >= network.threshold:
                     added[row].append(span)
         yield from zip(part, rules, added, strict=True)
 
