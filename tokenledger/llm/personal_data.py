@@ -4,6 +4,9 @@ The rules find e-mail and IP addresses, card numbers and telephone numbers in th
 field reads the places around digits and at signs, where it scores whole candidate spans instead of
 single tokens: how digits are grouped, whether checks on them hold, what stands before and after.
 Dynamic programming over spans of bounded length then chooses boundaries and kinds together.
+
+It is trained on the rules' findings, on the same numbers written in forms that the rules do not know,
+and on ordinary numbers.  What looks like personal data but matches no rule is never an example of the rest.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenledger.llm.spans import Span, apart, digest, in_code_points, written
+from tokenledger.llm.tables import keep
 from tokenledger.llm.words import text_column
 
 KINDS = ("email", "ip", "card", "phone")
@@ -40,6 +45,13 @@ _TOKEN = re.compile(rb"[0-9]+|[A-Za-z\x80-\xff]+|[^\n]")
 #: Digits or at signs with at most a few other characters between them, and a word on either side.
 _PLACE = re.compile(rb"(?:[^\s0-9@]{1,40}\x20?)?[+(]?(?:[0-9]+|@)(?:[^\n0-9@]{0,12}(?:[0-9]+|@)){0,30}(?:[^\s0-9@]{1,40})?(?:\x20[^\s0-9@]{1,20})?")
 _SIGN = re.compile(rb"[0-9@]")
+_DATE = re.compile(rb"(?<![0-9])(?:(?:19|20)[0-9]{2}([/.-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([/.-])[0-9]{1,2}\2(?:19|20)[0-9]{2})(?![0-9])")
+_GROUPED = re.compile(rb"[0-9](?:[\x20()./_+-]{0,3}[0-9])+")
+_AROUND_AT = re.compile(rb"[A-Za-z0-9]\x20?@\x20?[A-Za-z0-9]")
+
+#: Sizes of the first groups of digits, and marks between groups, in forms that the rules do not find.
+_PHONE_GROUPS, _PHONE_MARKS = ((3, 3), (4, 3), (3, 4), (2, 4), (2, 3, 2), (1, 3, 3), (4,), (3,)), (b" ", b"-", b".", b"/")
+_CARD_GROUPS, _CARD_MARKS = ((4, 4, 4), (4, 4, 4), (4, 6), (5, 5), (6, 6), (8,)), (b".", b"/", b"_", b" - ", b"  ")
 
 
 def luhn(digits: bytes) -> bool:
@@ -234,17 +246,60 @@ def _outermost(spans: list[Span]) -> list[Span]:
     return kept
 
 
+def _looks_personal(text: bytes) -> bool:
+    """Whether a text without findings of the rules may hold personal data all the same."""
+    if _AROUND_AT.search(text):
+        return True
+    runs = (_NOT_DIGITS.sub(b"", m[0]) for m in _GROUPED.finditer(_DATE.sub(b"|", text)))
+    return any(9 <= len(digits) <= 15 or (len(digits) <= 19 and luhn(digits)) for digits in runs if len(digits) >= 9)
+
+
+def _grouped(digits: bytes, sizes: tuple[int, ...], mark: bytes) -> bytes:
+    ends = np.cumsum([0, *sizes]).tolist()
+    return mark.join(digits[a:b] for a, b in zip(ends, [*ends[1:], len(digits)], strict=True))
+
+
+def _other_forms(number: bytes, kind: int, draw: bytes) -> tuple[bytes, bytes]:
+    """A telephone or card number in a form that the rules do not find, and an ordinary number made of its digits."""
+    digits = _NOT_DIGITS.sub(b"", number)
+    year, month, day, hour = 1950 + draw[0] % 90, 1 + draw[1] % 12, 1 + draw[2] % 28, draw[3] % 24
+    ordinary = [
+        b"%d-%02d-%02d" % (year, month, day), b"%02d.%02d.%d" % (day, month, year), b"%d-%02d-%02d %02d:%02d" % (year, month, day, hour, draw[4] % 60),
+        b"%d-%d" % (year, year + day), digits[: 1 + draw[5] % 8], b"%s,%s,%s" % (digits[:2], digits[2:5], digits[5:8]), b"%s.%s" % (digits[:3], digits[3:5]),
+        b"978-%s-%s-%s-%s" % (digits[:1], digits[1:3], digits[3:9], digits[9:10]),
+    ]
+    if kind == KINDS.index("card"):
+        sizes, mark = _CARD_GROUPS[draw[6] % len(_CARD_GROUPS)], _CARD_MARKS[draw[7] % len(_CARD_MARKS)]
+        wrong = digits[:-1] + b"%d" % ((digits[-1] - 48 + 1 + draw[8] % 9) % 10)
+        return _grouped(digits, sizes, mark), _grouped(wrong, sizes, mark) if draw[9] % 2 else ordinary[draw[10] % len(ordinary)]
+    sizes, mark = _PHONE_GROUPS[draw[6] % len(_PHONE_GROUPS)], _PHONE_MARKS[draw[7] % len(_PHONE_MARKS)]
+    digits = digits[-9 - draw[8] % 3 :]
+    first = b"(%s) " % digits[: sizes[0]] if draw[9] % 4 == 0 else b""
+    return first + _grouped(digits[sizes[0] :], sizes[1:], mark) if first else _grouped(digits, sizes, mark), ordinary[draw[10] % len(ordinary)]
+
+
+def _examples(data: bytes) -> Iterator[tuple[bytes, list[Span]]]:
+    """Places with the personal data in them, as found and in other forms, and places of ordinary numbers."""
+    found = _outermost(rule_spans(data))
+    for m in _places(data):
+        place = m[0]
+        inside = [Span(s.start - m.start(), s.kind, s.end - m.start()) for s in found if m.start() <= s.start and s.end <= m.end()]
+        ends = [0, *(end for s in inside for end in (s.start, s.end)), len(place)]
+        if _looks_personal(b"\n".join(place[a:b] for a, b in zip(ends[::2], ends[1::2], strict=True))):
+            continue
+        yield place, inside
+        if len(inside) == 1 and KINDS[inside[0].kind] in ("card", "phone"):
+            start, kind, end = inside[0]
+            for turn in range(3):
+                other, ordinary = _other_forms(place[start:end], kind, blake2b(place, digest_size=16, salt=bytes([turn])).digest())
+                yield place[:start] + other + place[end:], [Span(start, kind, start + len(other))]
+                yield place[:start] + ordinary + place[end:], []
+
+
 def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Places with the spans that the rules find in them."""
     for batch in batches:
-        places, spans = [], []
-        for text in text_column(batch, "text"):
-            data = text.as_buffer().to_pybytes()
-            found = _outermost(rule_spans(data))
-            for m in _places(data):
-                inside = [s for s in found if m.start() <= s.start and s.end <= m.end()]
-                places.append(m[0])
-                spans.append([x for s in inside for x in (s.start - m.start(), s.kind, s.end - m.start())])
+        found = [example for text in text_column(batch, "text") for example in _examples(text.as_buffer().to_pybytes())]
+        places, spans = [place for place, _ in found], [[x for span in spans for x in span] for _, spans in found]
         yield pa.RecordBatch.from_arrays([pa.array(places, pa.binary()), pa.array(spans, pa.list_(pa.int32()))], ["place", "spans"])
 
 
@@ -292,13 +347,15 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     ``spans`` lists ``kind:start:end`` of all findings by start, in code points with the end exclusive.  The counts and
     the digest are of the rules' findings alone; those of the field come on top and never overlap them.  It is trained on
-    at most ``TRAINING_PLACES`` different places, labelled by the rules.
+    at most ``TRAINING_PLACES`` different places, half of them with personal data.
 
     Null and empty texts have no findings.  Every row gives a row, repeated ids and null ids too; other columns are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     places = texts.select("text").mapInArrow(_labelled, "place binary, spans array<int>").where(F.length("place") < 400)
-    chosen = places.distinct().orderBy(F.xxhash64("place"), "place").limit(TRAINING_PLACES).collect()
+    places, chosen = keep(places.distinct()), []
+    for wanted in (F.size("spans") > 0, F.size("spans") == 0):
+        chosen += places.where(wanted).orderBy(F.xxhash64("place"), "place").limit(TRAINING_PLACES // 2).collect()
     field = Field()
     field.fit([bytes(row["place"]) for row in chosen], [[Span(*row["spans"][k : k + 3]) for k in range(0, len(row["spans"]), 3)] for row in chosen])
     shared = docs.sparkSession.sparkContext.broadcast(field)
