@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from hashlib import blake2b
@@ -62,12 +63,10 @@ _ROLE = re.compile(r"(?:\s|^)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(
 _ROLE_WORD = re.compile(r"[a-z]+")
 
 
-#: Elements nested deeper are read as part of the one around them.
-MAX_DEPTH = 400
-
-
 @dataclass
 class Element:
+    """An element of a page; its methods do not recurse, so that pages may be nested to any depth."""
+
     name: str
     side: bool = False
     parts: list = field(default_factory=list)  # texts and elements, in page order
@@ -77,42 +76,59 @@ class Element:
 
         Adds the hashes of inner elements that may belong to a template to ``candidates``, by element.
         """
-        article = in_article or self.name in ARTICLE
-        content = [self.name]
-        for part in self.parts:
-            if isinstance(part, str):
-                content.append(" ".join(part.split()))
-            elif not part.side:
-                content.append(f"<{part.digest(candidates, article)}>")
-        value = int.from_bytes(blake2b("\n".join(content).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
-        if len(content) > 1 and self.name not in WHOLE | (PROSE if in_article else INLINE):
-            candidates[id(self)] = value
-        return value
+        path = [(self, in_article, [self.name], iter(self.parts))]
+        while True:
+            element, inside, content, parts = path[-1]
+            for part in parts:
+                if isinstance(part, str):
+                    content.append(" ".join(part.split()))
+                elif not part.side:
+                    path.append((part, inside or element.name in ARTICLE, [part.name], iter(part.parts)))
+                    break
+            else:
+                path.pop()
+                value = int.from_bytes(blake2b("\n".join(content).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+                if len(content) > 1 and element.name not in WHOLE | (PROSE if inside else INLINE):
+                    candidates[id(element)] = value
+                if not path:
+                    return value
+                path[-1][2].append(f"<{value}>")
 
     def find(self, names: frozenset[str]) -> list[Element]:
         """Outermost elements with one of the names, leaving out what stands at the side."""
-        if self.name in names:
-            return [self]
-        return [found for part in self.parts if isinstance(part, Element) and not part.side for found in part.find(names)]
+        found, ahead = [], [self]
+        while ahead:
+            element = ahead.pop()
+            if element.name in names:
+                found.append(element)
+            else:
+                ahead += [part for part in reversed(element.parts) if isinstance(part, Element) and not part.side]
+        return found
 
     def write(self, out: list[str], deleted: set[int]) -> None:
         """Append all text but that of side elements and of the elements in ``deleted``."""
-        apart = self.name not in INLINE
-        if apart:
-            out.append(" ")
-        for part in self.parts:
+        ahead: list[str | Element] = [self]
+        while ahead:
+            part = ahead.pop()
             if isinstance(part, str):
                 out.append(part)
-            elif not part.side and id(part) not in deleted:
-                part.write(out, deleted)
-        if apart:
-            out.append(" ")
+                continue
+            if part.name not in INLINE:
+                out.append(" ")
+                ahead.append(" ")
+            ahead += [inner for inner in reversed(part.parts) if isinstance(inner, str) or not (inner.side or id(inner) in deleted)]
 
 
 def parse(page: str) -> Element:
     """Tree of a page; elements left open are closed where HTML closes them, or at the end."""
     root = Element("")
     path, at = [root], 0
+    names: Counter[str] = Counter()  # of open elements, so that tags without a counterpart cost no search
+
+    def close(depth: int) -> None:
+        names.subtract(element.name for element in path[depth:])
+        del path[depth:]
+
     while tag := _TAG.search(page, at):
         if tag.start() > at:
             path[-1].parts.append(html.unescape(page[at : tag.start()]))
@@ -121,15 +137,16 @@ def parse(page: str) -> Element:
         if not name:
             continue
         if tag[1]:
-            for depth in range(len(path) - 1, 0, -1):
+            for depth in range(len(path) - 1, 0, -1) if names[name] else ():
                 if path[depth].name == name:
-                    del path[depth:]
+                    close(depth)
                     break
                 if path[depth].name in ARTICLE and name in PROSE:
                     break
             continue
-        while len(path) > 1 and (closing := _open_before(path, ENDS.get(name, ()))):
-            del path[closing:]
+        ended = [other for other in ENDS.get(name, ()) if names[other]]
+        while ended and (closing := _open_before(path, ended)):
+            close(closing)
         attributes = tag[3] or ""
         roles = {word for values in _ROLE.findall(attributes) for word in _ROLE_WORD.findall("".join(values).lower())} if "=" in attributes else ()
         element = Element(name, name in DROPPED or (name not in WHOLE and not SIDE_ROLES.isdisjoint(roles)))
@@ -137,8 +154,9 @@ def parse(page: str) -> Element:
         if name in RAW:
             end = re.compile(rf"</{name}\s*>|\Z", re.I).search(page, at)
             at = end.end()
-        elif name not in VOID and len(path) < MAX_DEPTH:
+        elif name not in VOID:
             path.append(element)
+            names[name] += 1
     if at < len(page):
         path[-1].parts.append(html.unescape(page[at:]))
     return root
