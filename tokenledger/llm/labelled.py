@@ -15,7 +15,10 @@ def held_out(doc_id: Column) -> Column:
 
 
 def training_texts(docs: DataFrame, labels: DataFrame, label_col: str, limit: int = TRAINING_DOCS) -> DataFrame:
-    """``text, label`` of up to ``limit`` labelled documents that are not held out; null labels are skipped."""
+    """``text, label`` of up to ``limit`` labelled documents that are not held out, in one partition; null labels are skipped.
+
+    All tasks search the documents, and only the chosen ones move to the task that trains.
+    """
     chosen = (
         labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label_col).cast("double").alias("label"))
         .where(F.col("doc_id").isNotNull() & F.col("label").isNotNull() & ~held_out(F.col("doc_id")))
@@ -23,4 +26,4 @@ def training_texts(docs: DataFrame, labels: DataFrame, label_col: str, limit: in
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(limit)
     )
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label").repartition(1)

@@ -100,7 +100,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     labelled documents, all scores are 0.5.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    model = training_texts(texts, labels, label_col).coalesce(1).mapInArrow(_trained, "weights binary").first()
+    model = training_texts(texts, labels, label_col).mapInArrow(_trained, "weights binary").first()
     weights = np.frombuffer(model[0], np.float32) if model else np.zeros(1 << BITS, np.float32)
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 

@@ -182,7 +182,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     without any pattern.  Every row gives a row; without labelled documents, all scores are 0.5 and none is predicted toxic.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    training = training_texts(texts, labels, label_col).coalesce(1)
+    training = training_texts(texts, labels, label_col)
     row = training.mapInArrow(_trained, "patterns array<long>, weights array<double>").first()
     patterns, weights = (np.array(row[0], np.int64), np.array(row[1])) if row else (np.zeros(0, np.int64), np.array([0, -1e-9]))
     model = Model(patterns.view(np.uint64), weights[:-2].reshape(3, -1), weights[-2], weights[-1])
