@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tokenledger.llm import (
     decontamination,
+    exact_duplicates,
     html_text,
     near_duplicates,
     personal_data,
@@ -16,7 +17,9 @@ from tokenledger.llm import (
     quality_rules,
     secret_scan,
     sentencepiece_codec,
+    token_alignment,
     toxicity,
+    vector_clusters,
     wordpieces,
 )
 from tokenledger.llm.sentencepiece_codec import SPACE, Pieces
@@ -83,3 +86,20 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of each document."""
     return quality_classifier.classify_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def token_links(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece model overlap in each document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    documents = read_table(spark, data_dir, "documents")
+    return token_alignment.align_tokenizers(documents, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of each embedding, and its distance from the centroid."""
+    return vector_clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of documents with the same text that each document belongs to."""
+    return exact_duplicates.exact_duplicates(read_table(spark, data_dir, "documents"))
