@@ -14,6 +14,7 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ from tokenledger.llm.words import text_column
 RANGE_DOCS = 4096
 RANGE_CHARS = 8_000_000
 #: Links of known words beyond which a task forgets them before its next range.
-REMEMBERED_LINKS = 1_000_000
+REMEMBERED_LINKS = 1_500_000
+WORDS_AT_ONCE = 10_000
 _BITMAP_BYTES = RANGE_DOCS // 8
 
 #: How byte-level BPE splits texts before merging.
@@ -56,8 +58,11 @@ def _tokenizers(bpe_json: str, model: bytes):
 
     read, symbols = json.loads(bpe_json), _byte_of_symbol()
     special = {token["content"] for token in read["added_tokens"]}
-    bytes_a = {i: bytes(map(symbols.__getitem__, token)) for token, i in read["model"]["vocab"].items() if token not in special}
-    encode_a = tiktoken.Encoding("a", pat_str=PATTERN, mergeable_ranks={data: i for i, data in bytes_a.items()}, special_tokens={}).encode_ordinary
+    ranks = {bytes(map(symbols.__getitem__, token)): i for token, i in read["model"]["vocab"].items() if token not in special}
+    encode_a = tiktoken.Encoding("a", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    bytes_a = [b""] * (max(ranks.values()) + 1)
+    for data, i in ranks.items():
+        bytes_a[i] = data
     pieces = SentencePieceProcessor(model_proto=model)
     ids = range(pieces.get_piece_size())
     bytes_b = [bytes([int(pieces.id_to_piece(i)[1:-1], 16)]) if pieces.is_byte(i) else pieces.id_to_piece(i).replace("▁", " ").encode() for i in ids]
@@ -66,53 +71,71 @@ def _tokenizers(bpe_json: str, model: bytes):
 
 
 class Words(dict):
-    """Each word, with the spaces before it, and its number; a new word is aligned when it is first looked up.
+    """The number of each word (with the spaces before it), and after ``learn`` how its tokens align.
 
     ``sizes`` has its tokens of A and B, groups and links, ``groups`` the ids that cover each other, and
-    ``links`` (from ``ends[number - 1]`` on) its linked pairs, as one integer each.
+    ``links`` the linked pairs of all words in order, as one integer each.
     """
 
     def __init__(self, bpe_json: str, model: bytes):
         super().__init__()
         self.encode_a, self.bytes_a, self.encode_b, self.bytes_b = _tokenizers(bpe_json, model)
+        self.n_b = len(self.bytes_b)
+        self.length_a, self.length_b = np.array(list(map(len, self.bytes_a))), np.array(list(map(len, self.bytes_b)))
+        #: How ids are written, followed by a comma or, at the end of a group's side, by another mark.
+        self.written = [f"{i}{mark}" for ids, last in ((self.bytes_a, "|"), (self.bytes_b, ";")) for i in range(len(ids)) for mark in (",", last)]
+        self.new: list[str] = []
         self.groups: list[str] = []
-        self.sizes: list[tuple[int, int, int, int]] = []
-        self.links: list[int] = []
-        self.ends: list[int] = []
         self.differing: set[int] = set()
+        self.sizes, self.links = np.zeros((0, 4), dtype=np.int64), np.zeros(0, dtype=np.int64)
 
     def __missing__(self, word: str) -> int:
-        number = self[word] = len(self.groups)
-        a, b = self.encode_a(word), self.encode_b(word[1:])
-        data_a, data_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        groups, links = [], []
-        if b"".join(data_a) == b"".join(data_b) == word.encode("utf-8", "replace"):
-            groups, links = self._align(a, b, data_a, data_b)
-        else:
-            self.differing.add(number)
-        self.groups.append(";".join(groups))
-        self.sizes.append((len(a), len(b), len(groups), len(links)))
-        self.links += links
-        self.ends.append(len(self.links))
+        number = self[word] = len(self)
+        self.new.append(word)
         return number
 
-    def _align(self, a: list[int], b: list[int], data_a: list[bytes], data_b: list[bytes]) -> tuple[list[str], list[int]]:
-        groups, links, width = [], [], len(self.bytes_b)
-        i = j = first_a = first_b = 0
-        end_a, end_b = len(data_a[0]), len(data_b[0])
-        while True:
-            links.append(a[i] * width + b[j])
-            ends_a, ends_b = end_a <= end_b, end_b <= end_a
-            i, j = i + ends_a, j + ends_b
-            if ends_a and ends_b:
-                groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-                first_a, first_b = i, j
-                if i == len(a):
-                    return groups, links
-            if ends_a:
-                end_a += len(data_a[i])
-            if ends_b:
-                end_b += len(data_b[j])
+    def learn(self) -> None:
+        """Align the words that are new, many at once: side by side, words have the same tokens as alone."""
+        found, first = [(self.sizes, self.links)], 0
+        for k, word in enumerate(self.new, 1):
+            # Spaces at the end of a text would join those of the next word.
+            if k == len(self.new) or k - first == WORDS_AT_ONCE or word[-1].isspace():
+                found += self._align(self.new[first:k])
+                first = k
+        self.new = []
+        sizes, links = zip(*found, strict=True)
+        self.sizes, self.links = np.concatenate(sizes), np.concatenate(links)
+
+    def _align(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        text = "".join(words)
+        ids_a, ids_b = self.encode_a(text), self.encode_b(text[1:])
+        data = b"".join(map(self.bytes_b.__getitem__, ids_b))
+        if not data == b"".join(map(self.bytes_a.__getitem__, ids_a)) == text.encode("utf-8", "replace"):
+            if len(words) > 1:
+                half = len(words) // 2
+                return self._align(words[:half]) + self._align(words[half:])
+            self.differing.add(len(self.groups))
+            self.groups.append("")
+            return [(np.zeros((1, 4), dtype=np.int64), np.zeros(0, dtype=np.int64))]
+        a, b = np.array(ids_a), np.array(ids_b)
+        ends_a, ends_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
+        ends = np.cumsum([len(word.encode()) for word in words])
+        cuts, steps = np.intersect1d(ends_a, ends_b, assume_unique=True), np.union1d(ends_a, ends_b)
+        # Between two neighbouring ends lies one token of each side, and no other step has the same two.
+        links = a[np.searchsorted(ends_a, steps)] * self.n_b + b[np.searchsorted(ends_b, steps)]
+        upto = np.stack([np.searchsorted(at, ends, side="right") for at in (ends_a, ends_b, cuts, steps)], axis=1)
+        # Write the groups one after the other, each with its ids of A and then those of B.
+        group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
+        b_before = np.concatenate([[0], np.searchsorted(ends_b, cuts, side="right")])[group_a]
+        a_upto = np.searchsorted(ends_a, cuts, side="right")[group_b]
+        order = np.empty(len(a) + len(b), dtype=np.int64)
+        order[np.arange(len(a)) + b_before] = 2 * a + (ends_a == cuts[group_a])
+        order[np.arange(len(b)) + a_upto] = 2 * (len(self.bytes_a) + b) + (ends_b == cuts[group_b])
+        parts, first = list(map(self.written.__getitem__, order.tolist())), 0
+        for last in (upto[:, 0] + upto[:, 1]).tolist():
+            self.groups.append("".join(parts[first:last])[:-1])
+            first = last
+        return [(np.diff(upto, axis=0, prepend=0), links)]
 
 
 def _bitmaps(pairs: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
@@ -150,17 +173,22 @@ class Range:
 
     def __init__(self, number: int, words: Words):
         self.number, self.words = number, words
-        self.chars, self.rows, self.word_numbers = 0, [], []
+        self.chars, self.ids, self.word_numbers = 0, [], []
 
     def add(self, doc_id: int | None, text: str) -> None:
-        numbers = [self.words[word] for word in _BETWEEN_WORDS.split(" " + text)] if text else []
-        if not self.words.differing.isdisjoint(numbers):
-            numbers = []
-        groups = ";".join([self.words.groups[k] for k in numbers])
-        self.rows.append((doc_id, hashlib.sha256(groups.encode()).hexdigest() if numbers else ""))
-        self.word_numbers.append(np.array(numbers, dtype=np.int64))
+        self.ids.append(doc_id)
+        self.word_numbers.append([self.words[word] for word in _BETWEEN_WORDS.split(" " + text)] if text else [])
         self.chars += len(text)
 
+    def _digests(self) -> list[str]:
+        """Digest of each document's groups; a document that the tokenizers do not give back loses its words."""
+        digests, groups, differing = [], self.words.groups, self.words.differing
+        for k, numbers in enumerate(self.word_numbers):
+            if not differing.isdisjoint(numbers):
+                numbers = self.word_numbers[k] = []
+            digests.append(hashlib.sha256(";".join([groups[number] for number in numbers]).encode()).hexdigest() if numbers else "")
+        return digests
+
     def _batch(self, n: int, **columns) -> pa.RecordBatch:
         columns["range"] = pa.array(np.full(n, self.number), pa.int64())
         kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "string": pa.string()}
@@ -171,30 +199,27 @@ class Range:
 
     def index(self) -> Iterator[pa.RecordBatch]:
         """A row per document, then the bitmaps of all pairs."""
-        words = self.words
+        words, n = self.words, len(self.ids)
+        words.learn()
+        digests = pa.array(self._digests(), pa.string())
         per_doc = [len(numbers) for numbers in self.word_numbers]
-        place, number = np.repeat(np.arange(len(per_doc)), per_doc), np.concatenate(self.word_numbers)
-        sizes = np.array(words.sizes, dtype=np.int64).reshape(-1, 4)
-        totals = np.zeros((len(per_doc), 4), dtype=np.int64)
-        np.add.at(totals, place, sizes[number])
-        names = dict(zip(("n_a", "n_b", "n_groups", "n_links"), map(pa.array, totals.T), strict=True))
-        ids, digests = zip(*self.rows, strict=True)
-        yield self._batch(
-            len(ids), place=pa.array(range(len(ids))), doc_id=pa.array(ids, pa.int64()), groups_sha256=pa.array(digests, pa.string()), **names
-        )
+        place, number = np.repeat(np.arange(n), per_doc), np.fromiter(chain.from_iterable(self.word_numbers), np.int64, sum(per_doc))
+        sizes = words.sizes
+        totals = {name: pa.array(np.bincount(place, of[number], n).astype(np.int64)) for name, of in zip(("n_a", "n_b", "n_groups", "n_links"), sizes.T, strict=True)}
+        yield self._batch(n, place=pa.array(range(n)), doc_id=pa.array(self.ids, pa.int64()), groups_sha256=digests, **totals)
         # How often each document has each word, and so each link of the word.
         both, times = np.unique(number * RANGE_DOCS + place, return_counts=True)
         number, place = both // RANGE_DOCS, both % RANGE_DOCS
         n_links = sizes[number, 3]
-        first = np.array(words.ends, dtype=np.int64)[number] - n_links
+        first = (np.cumsum(sizes[:, 3]) - sizes[:, 3])[number]
         within = np.arange(n_links.sum()) - np.repeat(np.cumsum(n_links) - n_links, n_links)
-        pair = np.array(words.links, dtype=np.int64)[np.repeat(first, n_links) + within]
+        pair = words.links[np.repeat(first, n_links) + within]
         both, entry = np.unique(pair * RANGE_DOCS + np.repeat(place, n_links), return_inverse=True)
         again = np.bincount(entry, weights=np.repeat(times, n_links), minlength=len(both)).astype(np.int64) - 1
         planes = [np.ones(len(both), dtype=bool), *(again >> k & 1 == 1 for k in range(int(again.max(initial=0)).bit_length()))]
         for plane, has in enumerate(planes):
             for pairs, n_docs, docs in _bitmaps(both[has] // RANGE_DOCS, both[has] % RANGE_DOCS):
-                a, b = np.divmod(pairs, len(words.bytes_b))
+                a, b = np.divmod(pairs, words.n_b)
                 yield self._batch(len(pairs), a=pa.array(a), b=pa.array(b), plane=pa.array(np.full(len(pairs), plane)), n_docs=pa.array(n_docs), docs=docs)
 
 
@@ -206,12 +231,12 @@ def _indexing(tokenizers):
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), text_column(batch, "text"), strict=True):
                 current.add(doc_id, text.as_py())
-                if len(current.rows) == RANGE_DOCS or current.chars >= RANGE_CHARS:
+                if len(current.ids) == RANGE_DOCS or current.chars >= RANGE_CHARS:
                     yield from current.index()
                     number += 1
                     words = words if len(words.links) < REMEMBERED_LINKS else Words(*tokenizers.value)
                     current = Range(number, words)
-        if current.rows:
+        if current.ids:
             yield from current.index()
 
     return index
