@@ -78,7 +78,7 @@ def _addresses(data: bytes) -> Iterator[Span]:
         for k in range(0, len(parts) - 3, 4):
             four = parts[k : k + 4]
             end = start + len(b".".join(four))
-            if all(len(part.lstrip(b"0")) <= 3 and int(part) <= 255 for part in four):
+            if all(len(part.lstrip(b"0")) <= 3 and int(part[-3:]) <= 255 for part in four):
                 yield Span(start, 1, end)
             start = end + 1
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokenledger.llm.tables import keep
+from tokenledger.llm.tables import keep, small
 
 WINDOW = 5
 MIN_WORDS = 10
@@ -91,7 +91,7 @@ def _habits(measured: DataFrame) -> DataFrame:
         spread = overall[f"{name}_spread"] or 1e-9
         weight = min(max(mean * (1 - mean) / spread - 1, 1.0), 1e6)
         habits.append(((F.col(name) + weight * mean) / (F.col("n") + weight) > HABIT).alias(name))
-    return hosts.select("host", F.struct(*habits).alias("habits"))
+    return small(hosts.select("host", F.struct(*habits).alias("habits")))
 
 
 def judge(docs: DataFrame, text_col: str = "text", host_col: str = "source", columns: list[str] | None = None) -> DataFrame:

@@ -12,17 +12,20 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenledger.llm.words import text_column
 
 SPACE = "▁"
-#: Ids of recent words that a task remembers.
-REMEMBERED_WORDS = 600_000
-ROWS_AT_ONCE = 500
+#: Words whose ids a task remembers; when there are so many, the older half is forgotten.
+REMEMBERED_WORDS = 200_000
+BYTES_AT_ONCE = 1 << 20
 
 _TWO = (2,)
 #: Stands for ``SPACE`` itself in a text; no valid text has this code point.
@@ -75,7 +78,7 @@ class Codec:
         for size, ending in sorted({(len(piece), piece[-3:]) for piece in self.scored if len(piece) > 2}):
             self.lengths[ending] = (*self.lengths.get(ending, (2,)), size)
         self.splits_words = all(_WORD.fullmatch(piece) for piece in self.scored)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
 
     def stream(self, chars: Iterable[str]) -> Iterator[int]:
         """Ids of the best split of ``chars``, in which spaces are written as ``SPACE``.
@@ -143,9 +146,10 @@ class Codec:
         for word in _WORD.findall(chars):
             ids = known.get(word)
             if ids is None:
-                ids = list(self.stream(word))
+                ids = tuple(self.stream(word))
                 if len(known) >= REMEMBERED_WORDS:
-                    known.clear()
+                    for old in list(islice(known, REMEMBERED_WORDS // 2)):
+                        del known[old]
                 if len(word) < 100:
                     known[word] = ids
             out += ids
@@ -172,13 +176,16 @@ def _encoding(pieces) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec_for(call, pieces)
         for batch in batches:
-            texts = text_column(batch, "text")
-            for first in range(0, len(texts), ROWS_AT_ONCE):
-                part = texts.slice(first, ROWS_AT_ONCE).to_pylist()
+            texts, first = text_column(batch, "text"), 0
+            ends = np.cumsum(pc.binary_length(texts))
+            while first < len(texts):
+                last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + BYTES_AT_ONCE, side="right")))
+                part = texts.slice(first, last - first).to_pylist()
                 encoded = [codec.encode(text) for text in part]
                 exact = [codec.decode(ids) == text for ids, text in zip(encoded, part, strict=True)]
                 columns = [pa.array(encoded, pa.list_(pa.int32())), pa.array(exact, pa.bool_())]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(part)), *columns], ["doc_id", "ids", "exact"])
+                first = last
 
     return encode
 
