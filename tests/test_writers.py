@@ -13,8 +13,10 @@ def test_create_append_clear(spark):
     writers.append_rows(spark.createDataFrame([(2.0, "b")], "balance double, account string"), "writer_check")
     rows = sorted(tuple(r) for r in spark.table("writer_check").collect())
     assert rows == [("a", 1.0, 10), ("b", 2.0, None)]
+    writers.refill_table(df, "writer_check")
+    assert [tuple(r) for r in spark.table("writer_check").collect()] == [("a", 1.0, 10)]
     writers.clear_table(spark, "writer_check")
-    assert spark.table("writer_check").count() == 0
+    assert spark.table("writer_check").dtypes == df.dtypes and spark.table("writer_check").count() == 0
     writers.clear_table(spark, "writer_check", drop=True)
     assert not spark.catalog.tableExists("writer_check")
 

@@ -97,6 +97,25 @@ def transfer_daily_flows(ledger: DataFrame, keep_null_account: bool = False) ->
     return sum_daily_flows(entries.select("account", "token", "day", "amount"))
 
 
+def event_days(scaled: DataFrame) -> DataFrame:
+    """Per day, how many distinct transfers there are and a digest of them that does not depend on their order.
+
+    Two sets of transfers with the same figures give the same daily flows.  Figures of separate sets
+    combine: counts add up, digests by exclusive or (see ``combined_event_days``).
+    """
+    parties = [part for c in ("from_addr", "to_addr") for part in (F.col(c), F.col(c).isNull())]
+    digest = F.xxhash64("tx_hash", "log_index", "token", "amount", *parties)
+    return scaled.groupBy("day").agg(F.count(F.lit(1)).alias("events"), F.bit_xor(digest).alias("digest"))
+
+
+def combined_event_days(*parts: DataFrame) -> DataFrame:
+    """``event_days`` of the union of separate sets of transfers."""
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows.groupBy("day").agg(F.sum("events").alias("events"), F.bit_xor("digest").alias("digest"))
+
+
 def token_balances(daily_flows: DataFrame) -> DataFrame:
     """All-time balance per account and token; zero and negative balances stay.
 
@@ -297,6 +316,22 @@ def daily_token_senders_approx(transfers: DataFrame) -> DataFrame:
     )
 
 
+def daily_token_flows_usd(daily_flows: DataFrame, daily_prices: DataFrame) -> DataFrame:
+    """USD value of what wallets received and gave away per token and day, at the close of that day.
+
+    Flows are summed per token and day before the join, so a busy token costs no more than others.  Without a close on
+    that very day, or with a NULL one, the USD figures are NULL.
+    """
+    amount = F.col("amount")
+    sums = daily_flows.groupBy("token", "day").agg(
+        F.sum(F.greatest(amount, F.lit(0.0))).alias("inflow"), F.sum(F.greatest(-amount, F.lit(0.0))).alias("outflow")
+    )
+    price = F.col("price_usd")
+    return sums.join(daily_prices.select("token", "day", "price_usd"), ["token", "day"], "left").select(
+        "token", "day", "price_usd", (price * F.col("inflow")).alias("inflow_usd"), (price * F.col("outflow")).alias("outflow_usd")
+    )
+
+
 def daily_transfer_volume(scaled: DataFrame) -> DataFrame:
     """Number of distinct transfers and whole-token amount moved per token and UTC day."""
     return scaled.groupBy("token", "day").agg(

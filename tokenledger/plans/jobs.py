@@ -17,7 +17,9 @@ swap_daily_flows       account, token, day          partitioned by day
 swap_balances          account, token               snapshot
 transfer_daily_flows   account, token, day          partitioned by day
 transfer_balances      account, token               snapshot + look-backs
+transfer_days          day                          snapshot
 net_worth              account                      snapshot
+wallet_worth           account                      snapshot
 =====================  ===========================  =====================
 """
 
@@ -91,22 +93,24 @@ def merge_closes(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> Data
     return keep_last(stored.unionByName(new.select(*cols)), keys, order=("ts", "logindex"))
 
 
+def daily_price_output(store: Store, new_swaps: DataFrame) -> Output:
+    """Stored closes of the days that new swaps touch, merged with the closes of these swaps."""
+
+    def merged(_: dict) -> DataFrame:
+        new = price_ops.daily_close(new_swaps)
+        stored = touched_days(store.read("daily_prices", schemas.DAILY_PRICES), new)
+        return merge_closes(stored, new, ["token", "day"])
+
+    return Output("daily_prices", schemas.DAILY_PRICES, merged, "daily_prices", DAY_PARTITIONED)
+
+
 def refresh_daily_prices(store: Store, swaps: DataFrame, hi: int | None = None):
     """Close new swaps by day, merge them into the stored daily closes, advance the cursor.
 
     Only token-days touched by new swaps are recomputed and rewritten; a
     stored close is replaced only by a newer leg, so a replay changes nothing.
     """
-
-    def outputs(new_swaps: DataFrame) -> list[Output]:
-        def merged(_: dict) -> DataFrame:
-            new = price_ops.daily_close(new_swaps)
-            stored = touched_days(store.read("daily_prices", schemas.DAILY_PRICES), new)
-            return merge_closes(stored, new, ["token", "day"])
-
-        return [Output("daily_prices", schemas.DAILY_PRICES, merged, "daily_prices", DAY_PARTITIONED)]
-
-    return run_job(store, DAILY_PRICES_JOB, swaps, outputs, hi)
+    return run_job(store, DAILY_PRICES_JOB, swaps, lambda new_swaps: [daily_price_output(store, new_swaps)], hi)
 
 
 def refresh_hourly_prices(store: Store, swaps: DataFrame, now: int | None = None):
@@ -166,21 +170,21 @@ def flow_outputs(
     extra: Sequence[Output] = (),
 ) -> list[Output]:
     """Stage one delta of daily flows, then merge it into stored daily flows and balances."""
-    flows_table, balances_table = f"{prefix}_daily_flows", f"{prefix}_balances"
+    delta_name, flows_table, balances_table = f"{prefix}_delta", f"{prefix}_daily_flows", f"{prefix}_balances"
 
     def flows(staged: dict) -> DataFrame:
-        d = staged["delta"]
+        d = staged[delta_name]
         stored = on_days_of(store.read(flows_table, schemas.DAILY_FLOWS), d)
         return merge_add(stored, d, FLOW_KEY, ["amount"])
 
     def balances(staged: dict) -> DataFrame:
         # The delta is summed to the balance key before the merge.
-        d = position_ops.sum_balances(staged["delta"])
+        d = position_ops.sum_balances(staged[delta_name])
         stored = store.read_keyed(balances_table, balances_schema, BALANCE_KEY)
         return merge_add(stored, d, BALANCE_KEY, ["balance"])
 
     return [
-        Output("delta", schemas.DAILY_FLOWS, delta),
+        Output(delta_name, schemas.DAILY_FLOWS, delta),
         Output(flows_table, schemas.DAILY_FLOWS, flows, flows_table, DAY_PARTITIONED),
         Output(balances_table, balances_schema, balances, balances_table, bucket_by=BALANCE_KEY),
         *extra,
@@ -210,6 +214,21 @@ def _transfer_delta(new_transfers: DataFrame, token_decimals: DataFrame) -> Data
     return ledger_ops.transfer_daily_flows(ledger_ops.transfer_ledger(scaled))
 
 
+def transfer_outputs(
+    store: Store, new_transfers: DataFrame, token_decimals: DataFrame, extra: Sequence[Output] = ()
+) -> list[Output]:
+    """New transfers added to flows and balances, and noted per day so that later gaps can be found."""
+
+    def days(_: dict) -> DataFrame:
+        new = ledger_ops.event_days(ledger_ops.scale_transfers(new_transfers, token_decimals))
+        return ledger_ops.combined_event_days(store.read("transfer_days", schemas.TRANSFER_DAYS), new)
+
+    noted = Output("transfer_days", schemas.TRANSFER_DAYS, days, "transfer_days")
+    return flow_outputs(
+        store, lambda _: _transfer_delta(new_transfers, token_decimals), "transfer", schemas.TRANSFER_BALANCES, [noted, *extra]
+    )
+
+
 def _net_worth_output(store: Store, token_prices: DataFrame, balances_from: str | None) -> Output:
     def merged(staged: dict) -> DataFrame:
         balances = (
@@ -239,13 +258,7 @@ def refresh_transfer_flows(
 
     def outputs(new_transfers: DataFrame) -> list[Output]:
         extra = [] if token_prices is None else [_net_worth_output(store, token_prices, "transfer_balances")]
-        return flow_outputs(
-            store,
-            lambda _: _transfer_delta(new_transfers, token_decimals),
-            "transfer",
-            schemas.TRANSFER_BALANCES,
-            extra,
-        )
+        return transfer_outputs(store, new_transfers, token_decimals, extra)
 
     return run_job(store, TRANSFER_FLOWS_JOB, transfers, outputs, hi)
 
@@ -336,5 +349,6 @@ def stored_table(store: Store, table: str) -> DataFrame:
         "transfer_daily_flows": schemas.DAILY_FLOWS,
         "transfer_balances": schemas.TRANSFER_BALANCES,
         "net_worth": schemas.NET_WORTH,
+        "wallet_worth": schemas.WALLET_WORTH,
     }[table]
     return store.read(table, schema)

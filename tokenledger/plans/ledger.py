@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenledger.functions import ZERO_ADDRESS
+from tokenledger.operators import gains
 from tokenledger.operators import ledger as ops
 from tokenledger.operators import prices as price_ops
 from tokenledger.plans.sql import DAILY_CLOSE_CTE, LEDGER_CTE, PRICED_LEGS_CTE, SQL_DAY
@@ -283,3 +284,21 @@ per_token AS (
 SELECT token, holders, held, top_balance,
        CASE WHEN held = 0 THEN NULL ELSE top_balance / held END AS top_share
 FROM per_token"""
+
+
+def daily_token_flows_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """USD value that flowed into and out of wallets per token and UTC day, at that day's close."""
+    closes = price_ops.daily_close(read_input(spark, data_dir, "swaps"))
+    return ops.daily_token_flows_usd(_flows(spark, data_dir), closes)
+
+
+DAILY_TOKEN_FLOWS_USD_SQL = f"""WITH {LEDGER_CTE}, {DAILY_CLOSE_CTE}
+SELECT f.token, f.day, any_value(c.price_usd) AS price_usd,
+       any_value(c.price_usd) * sum(greatest(f.amount, 0)) AS inflow_usd,
+       any_value(c.price_usd) * sum(greatest(-f.amount, 0)) AS outflow_usd
+FROM flows f LEFT JOIN daily_close c ON f.token = c.token AND f.day = c.day GROUP BY f.token, f.day"""
+
+
+def realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each wallet gained or lost on tokens it gave away, first in first out, at daily closes."""
+    return gains.realized_gains(_flows(spark, data_dir), price_ops.daily_close(read_input(spark, data_dir, "swaps")))

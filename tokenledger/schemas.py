@@ -136,3 +136,19 @@ CURSORS = T.StructType(
         T.StructField("ts", T.LongType()),
     ]
 )
+
+#: What has been added to the stored transfer flows of a day: the number of events, and a digest without order.
+TRANSFER_DAYS = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("events", T.LongType()),
+        T.StructField("digest", T.LongType()),
+    ]
+)
+
+WORTH_DAYS = (7, 30, 365)
+
+WALLET_WORTH = T.StructType(
+    [T.StructField("account", T.StringType()), T.StructField("worth_now", T.DoubleType())]
+    + [T.StructField(f"worth_{n}d", T.DoubleType()) for n in WORTH_DAYS]
+)

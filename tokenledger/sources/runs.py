@@ -9,6 +9,7 @@ input is then read by a run of its own.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import time
 import uuid
@@ -64,14 +65,22 @@ def settle(store: Store, outputs: Sequence[Output]) -> None:
             continue
         if all(store.staged(store.staging(row["run"], out.name)) for out in stopped):
             _publish(store, row["run"], stopped)
-            store.set_cursor(row["job"], row["hi"])
+            _move_cursors(store, {row["job"]: row["hi"], **json.loads(row["cursors"] or "{}")})
         store.end_run(row["run"])
 
 
-def run(store: Store, job: str, hi: int, outputs: Sequence[Output]) -> None:
-    """Stage and publish every output, then set the job's cursor to ``hi``; call ``settle`` first."""
+def _move_cursors(store: Store, cursors: dict[str, int]) -> None:
+    for job, hi in cursors.items():
+        store.set_cursor(job, hi)
+
+
+def run(store: Store, job: str, hi: int, outputs: Sequence[Output], cursors: dict[str, int] | None = None) -> None:
+    """Stage and publish every output, then set the job's cursor to ``hi``; call ``settle`` first.
+
+    ``cursors`` names further jobs whose input the run has read, and how far.
+    """
     name = uuid.uuid4().hex
-    store.start_run(job, hi, name, _describe(outputs))
+    store.start_run(job, hi, name, _describe(outputs), json.dumps(cursors) if cursors else None)
     staged: dict[str, DataFrame] = {}
     for out in outputs:
         # Staging is read back whole, so it is written flat; the day layout is applied on publishing.
@@ -79,7 +88,7 @@ def run(store: Store, job: str, hi: int, outputs: Sequence[Output]) -> None:
         store.write(out.build(staged).select(*[f.name for f in out.schema.fields]), path)
         staged[out.name] = store.spark.read.schema(out.schema).parquet(path)
     _publish(store, name, outputs)
-    store.set_cursor(job, hi)
+    _move_cursors(store, {job: hi, **(cursors or {})})
     store.end_run(name)
     for out in outputs:
         store.remove_own(store.staging(name, out.name))
@@ -93,10 +102,16 @@ def run_snapshot(store: Store, job: str, outputs: Sequence[Output]) -> int:
     return number
 
 
+def days_of(delta: DataFrame) -> list[dt.date]:
+    """The days of a staged delta: at most one value per calendar day."""
+    return [row["day"] for row in delta.select("day").distinct().where("day is not null").collect()]
+
+
 def on_days_of(stored: DataFrame, delta: DataFrame) -> DataFrame:
-    """Stored rows on the days of a staged delta, as literals, so that only those day folders are read.
+    """Stored rows on the days of a staged delta, as literals, so that only those day folders are read."""
+    return stored.where(F.col("day").isin(days_of(delta)))
 
-    There is at most one value per calendar day.
-    """
-    days = [row["day"] for row in delta.select("day").distinct().where("day is not null").collect()]
-    return stored.where(F.col("day").isin(days))
+
+def after_run(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """A day-partitioned table as it will stand when the staged days have replaced its own."""
+    return stored.where(~F.col("day").isin(days_of(staged))).unionByName(staged)

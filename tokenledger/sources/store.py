@@ -29,6 +29,7 @@ RUN_LOG = T.StructType(
         T.StructField("hi", T.LongType()),
         T.StructField("run", T.StringType()),
         T.StructField("outputs", T.StringType()),
+        T.StructField("cursors", T.StringType()),  # further cursors that the run moves, as JSON
     ]
 )
 ENDED_LOG = T.StructType([T.StructField("run", T.StringType())])
@@ -165,8 +166,8 @@ class Store:
         ended = self._log("ended_runs", ENDED_LOG)
         return self._log("started_runs", RUN_LOG).join(ended, "run", "left_anti").orderBy("hi").collect()
 
-    def start_run(self, job: str, hi: int, run: str, outputs: str) -> None:
-        self._append("started_runs", (job, int(hi), run, outputs), RUN_LOG)
+    def start_run(self, job: str, hi: int, run: str, outputs: str, cursors: str | None = None) -> None:
+        self._append("started_runs", (job, int(hi), run, outputs, cursors), RUN_LOG)
 
     def end_run(self, run: str) -> None:
         self._append("ended_runs", (run,), ENDED_LOG)

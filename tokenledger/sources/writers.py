@@ -39,3 +39,9 @@ def clear_table(spark: SparkSession, target: str, drop: bool = False) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {target}")
     else:
         spark.sql(f"TRUNCATE TABLE {target}")
+
+
+def refill_table(df: DataFrame, target: str) -> None:
+    """Replace all rows of a catalog table but keep its columns and their types; ``df`` must not read it."""
+    clear_table(df.sparkSession, target)
+    append_rows(df, target)
