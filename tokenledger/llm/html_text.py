@@ -10,7 +10,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from hashlib import blake2b
 
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokenledger.llm.tables import keep
+from tokenledger.llm.tables import BROADCAST_ROWS, keep
 from tokenledger.llm.words import text_column
 
 #: Pages of a host that an element must recur on to be part of its template, and their least share.
@@ -52,6 +52,8 @@ SIDE_ROLES = frozenset(
     "subscribe signup share sharing social comment comments disqus reply replies sidebar menu nav navbar navigation breadcrumb breadcrumbs "
     "footer header masthead related recommended widget toolbar search login pagination pager skip copyright contentinfo complementary".split()
 )
+#: Of these, words for what readers and advertisers write; an article that is named like one is not the page's own.
+FOREIGN = frozenset("ad ads advert advertisement advertising banner sponsor sponsored promo promotion comment comments disqus reply replies".split())
 #: A new start tag of the first kind ends an open element of the second kinds.
 ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
@@ -69,6 +71,7 @@ class Element:
 
     name: str
     side: bool = False
+    opens: bool = False  # a form or a part marked by a compound name, which may yet hold the article
     parts: list = field(default_factory=list)  # texts and elements, in page order
 
     def digest(self, candidates: dict[int, int], in_article: bool = False) -> int:
@@ -82,7 +85,7 @@ class Element:
             for part in parts:
                 if isinstance(part, str):
                     content.append(" ".join(part.split()))
-                elif not part.side:
+                else:
                     path.append((part, inside or element.name in ARTICLE, [part.name], iter(part.parts)))
                     break
             else:
@@ -94,17 +97,28 @@ class Element:
                     return value
                 path[-1][2].append(f"<{value}>")
 
-    def find(self, names: frozenset[str]) -> list[Element]:
-        """Outermost elements with one of the names, leaving out what stands at the side."""
+    def find(self, wanted: Callable[[Element], bool], opened: bool = False) -> list[Element]:
+        """Outermost wanted elements within this one, leaving out what stands at the side (``opened``: and surely so)."""
         found, ahead = [], [self]
         while ahead:
             element = ahead.pop()
-            if element.name in names:
+            if element is not self and wanted(element):
                 found.append(element)
             else:
-                ahead += [part for part in reversed(element.parts) if isinstance(part, Element) and not part.side]
+                ahead += [part for part in reversed(element.parts) if isinstance(part, Element) and (not part.side or part.opens and (opened or wanted(part)))]
         return found
 
+    def size(self) -> int:
+        """Characters of text in the element, wherever they stand."""
+        total, ahead = 0, [self]
+        while ahead:
+            for part in ahead.pop().parts:
+                if isinstance(part, str):
+                    total += len(part)
+                else:
+                    ahead.append(part)
+        return total
+
     def write(self, out: list[str], deleted: set[int]) -> None:
         """Append all text but that of side elements and of the elements in ``deleted``."""
         ahead: list[str | Element] = [self]
@@ -148,8 +162,11 @@ def parse(page: str) -> Element:
         while ended and (closing := _open_before(path, ended)):
             close(closing)
         attributes = tag[3] or ""
-        roles = {word for values in _ROLE.findall(attributes) for word in _ROLE_WORD.findall("".join(values).lower())} if "=" in attributes else ()
-        element = Element(name, name in DROPPED or (name not in WHOLE and not SIDE_ROLES.isdisjoint(roles)))
+        values = " ".join(["".join(found) for found in _ROLE.findall(attributes)]).lower() if "=" in attributes else ""
+        roles, whole = set(_ROLE_WORD.findall(values)), set(values.split())
+        marked = not (FOREIGN if name in ARTICLE else SIDE_ROLES).isdisjoint(whole if name in ARTICLE else roles) and name not in ("html", "body")
+        opens = FOREIGN.isdisjoint(roles) and SIDE_ROLES.isdisjoint(whole) and (name == "form" or name not in DROPPED)
+        element = Element(name, marked or name in DROPPED, opens and (marked or name == "form"))
         path[-1].parts.append(element)
         if name in RAW:
             end = re.compile(rf"</{name}\s*>|\Z", re.I).search(page, at)
@@ -172,14 +189,33 @@ def _open_before(path: list[Element], names) -> int:
     return 0
 
 
-def main_text(page: Element, deleted: set[int] = frozenset()) -> str:
-    """Text of the article, or of the main part or the whole page where none is marked."""
+def _written(parts: list[Element], deleted: set[int]) -> str:
     out: list[str] = []
-    for part in page.find(frozenset(["article"])) or page.find(ARTICLE) or [page]:
+    for part in parts:
         part.write(out, deleted)
     return " ".join("".join(out).split())
 
 
+def main_text(page: Element, deleted: set[int] = frozenset()) -> str:
+    """Text of the article, or of the main part or the whole page where none is marked.
+
+    If nearly all text of a page without an article lies in one form, or in one part with a name like
+    ``with-sidebar``, that part is the page.
+    """
+    for opened in (False, True):
+        for names in (frozenset(["article"]), ARTICLE):
+            if found := page.find(lambda element, names=names: element.name in names, opened):
+                return _written(found, deleted)
+    text = _written([page], deleted)
+    while inner := page.find(lambda element: element.opens):
+        page = max(inner, key=Element.size)
+        within = _written([page], deleted)
+        if within and len(within) <= 10 * len(text):
+            break
+        text = within or text
+    return text
+
+
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per page: hashes of elements that may belong to a template, and a hash of the main text."""
     for batch in batches:
@@ -229,12 +265,13 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     )
     # The share is of the host's different articles, so that copies of one page make no template.
     hosts = elements.groupBy("host").agg(F.count_distinct("article").alias("all"))
-    templates = (
-        counted.where(F.col("articles") >= MIN_PAGES).join(hosts, "host")
-        .where(F.col("articles") >= MIN_SHARE * F.col("all"))
-        .groupBy("host").agg(F.collect_list("element").alias("template"))
-    )
-    templates = templates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int"))
-    texts = rows.join(templates, ["host", "part"], "left").select("page_id", "url", "html", "template").mapInArrow(_texts, "page_id long, url string, text string")
+    repeated = keep(counted.where(F.col("articles") >= MIN_PAGES).join(hosts, "host").where(F.col("articles") >= MIN_SHARE * F.col("all")))
+    templates = repeated.groupBy("host").agg(F.collect_list("element").alias("template"))
+    if repeated.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        joined = rows.join(F.broadcast(templates), "host", "left")
+    else:  # too many to send everywhere: deal out the pages instead
+        templates = templates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+        rows = rows.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int"))
+        joined = rows.join(templates, ["host", "part"], "left")
+    texts = joined.select("page_id", "url", "html", "template").mapInArrow(_texts, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
