@@ -2,8 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from tokenledger import schemas
 from tokenledger.operators import ledger, positions, prices
 from tokenledger.plans import jobs
+from tokenledger.sources.loaders import load_transfers
 from tokenledger.sources.store import Store
 from tokenledger.streaming import jobs as streams
 from tests.handworked import epoch, frames
@@ -76,7 +78,7 @@ def test_load_stream_quarantines_and_dedupes(spark, tmp_path):
     streams.stream_load_transfers(spark, landing, store, str(tmp_path / "c"), max_files_per_trigger=1).awaitTermination()
     loaded = spark.read.parquet(store.path("transfers"))
     assert loaded.count() == t["transfers"].count()
-    reasons = {r.reason for r in spark.read.parquet(store.path("quarantine_transfers")).collect()}
+    reasons = {r.reason for r in spark.read.parquet(store.path("stream_quarantine_transfers")).collect()}
     assert reasons == {"value is not 1 to 78 digits", "value is NULL"}
 
 
@@ -101,3 +103,21 @@ def test_stream_from_a_streaming_dataframe(spark, tmp_path):
     streams.stream_daily_prices(spark, stream, store, str(tmp_path / "c")).awaitTermination()
     stored = sorted(tuple(r) for r in jobs.stored_table(store, "daily_prices").collect())
     assert stored == sorted(tuple(r) for r in prices.daily_close(t["swaps"]).collect())
+
+
+def test_rejected_transfers_of_all_sources_are_kept(spark, tmp_path):
+    """Two checkpoints count their batches from 0, with a batch load between them."""
+    store = Store(spark, str(tmp_path / "store"))
+
+    def landed(number):
+        # A made-up transfer without a usable value.
+        row = (1700000000 + number, "a", "b", "T", f"bad{number}", f"0x{number}", number)
+        spark.createDataFrame([row], schemas.TRANSFERS).write.parquet(str(tmp_path / f"in{number}"))
+        return str(tmp_path / f"in{number}")
+
+    streams.stream_load_transfers(spark, landed(1), store, str(tmp_path / "checkpoint1")).awaitTermination()
+    load_transfers(spark, landed(2), store)
+    streams.stream_load_transfers(spark, landed(3), store, str(tmp_path / "checkpoint2")).awaitTermination()
+    load_transfers(spark, landed(4), store)
+    tables = [spark.read.parquet(store.path(name)).select("value") for name in ("quarantine_transfers", "stream_quarantine_transfers")]
+    assert sorted(row.value for row in tables[0].union(tables[1]).collect()) == ["bad1", "bad2", "bad3", "bad4"]

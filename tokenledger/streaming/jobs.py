@@ -237,7 +237,8 @@ def stream_load_transfers(
 
     New rows are those whose ``(tx_hash, log_index)`` is not yet in the table
     on the days the batch touches, so a replayed batch appends nothing twice.
-    Quarantine is written per batch id, which a replay overwrites.
+    Rejected rows go to ``stream_quarantine_transfers``, apart from those of batch loads.  They are written
+    per checkpoint and batch, so that a replay replaces its own rows and no others.
     """
     target = store.path("transfers")
 
@@ -246,9 +247,10 @@ def stream_load_transfers(
         batch = batch.persist()
         try:
             accepted, rejected = split_rejected(batch, transfer_rejection(batch))
-            rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("batch_id").parquet(store.path("quarantine_transfers"))
+            origin = {"stream": F.lit(_batches_of(spark, "load", checkpoint)), "batch_id": F.lit(batch_id)}
+            rejected.withColumns(origin).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                *origin
+            ).parquet(store.path("stream_quarantine_transfers"))
             fresh = distinct_transfers(accepted).select(*accepted.columns).withColumn("day", utc_day("ts"))
             stored = on_days_of(store.read("transfers", TRANSFERS_WITH_DAY), fresh)
             new = fresh.join(stored.select(*TRANSFER_KEY, "day"), [*TRANSFER_KEY, "day"], "left_anti")
