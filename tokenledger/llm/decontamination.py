@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenledger.llm.tables import keep
-from tokenledger.llm.words import LETTERS, ngram_hashes, text_column, word_blocks, word_hashes
+from tokenledger.llm.words import LETTERS, frugal, ngram_hashes, text_column, word_blocks, word_hashes
 
 SEED_WORDS = 4
 #: Alignment score of a match, per word of the item, from 0 to 1.
@@ -143,6 +143,6 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     leaks = None
     for k in range(passes):
         part = Items.of(items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).toArrow())
-        found = docs.mapInArrow(_leak_finder(docs.sparkSession.sparkContext.broadcast(part)), "doc_id long, item_id long, score double")
+        found = docs.mapInArrow(frugal(_leak_finder(docs.sparkSession.sparkContext.broadcast(part))), "doc_id long, item_id long, score double")
         leaks = found if leaks is None else leaks.union(found)
     return leaks.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))

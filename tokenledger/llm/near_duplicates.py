@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tokenledger.llm.components import connected_components
 from tokenledger.llm.tables import keep
-from tokenledger.llm.words import mix, ngram_hashes, text_column, word_blocks, word_hashes
+from tokenledger.llm.words import frugal, mix, ngram_hashes, text_column, word_blocks, word_hashes
 
 SHINGLE_WORDS = 5
 COORDINATES = 48
@@ -145,7 +145,7 @@ def _sets_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
     """Full shingle sets, ``doc_id, shingles``, of the documents that ``ids`` lists."""
     wanted = keep(ids.toDF("doc_id").distinct())
     wanted = F.broadcast(wanted) if wanted.count() <= IDS_TO_SEND else wanted
-    return keep(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]))
+    return keep(texts.join(wanted, "doc_id", "left_semi").mapInArrow(frugal(_full_sets), "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]))
 
 
 def _confirmed(texts: DataFrame, pairs: DataFrame, bound: Bound) -> DataFrame:
@@ -172,7 +172,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     prints = keep(
-        texts.mapInArrow(_fingerprints, "doc_id long, n_shingles long, key_1 long, key_2 long, roots array<long>, minwise array<tinyint>")
+        texts.mapInArrow(frugal(_fingerprints), "doc_id long, n_shingles long, key_1 long, key_2 long, roots array<long>, minwise array<tinyint>")
     )
     filled = prints.where("doc_id is not null and n_shingles > 0")
     sets = keep(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tokenledger.llm.spans import Span, apart, digest, in_code_points, written
 from tokenledger.llm.tables import keep
-from tokenledger.llm.words import text_column
+from tokenledger.llm.words import frugal, text_column
 
 KINDS = ("assign", "access", "hex", "learned")
 MIN_RECALL = 0.99
@@ -251,7 +251,7 @@ def _findings(texts: pa.Array, network: Network | None) -> Iterator[tuple[bytes,
 
 
 def _trained_network(texts: DataFrame) -> Network | None:
-    examples = keep(texts.mapInArrow(_labelled, "window binary, label int").distinct())
+    examples = keep(texts.mapInArrow(frugal(_labelled), "window binary, label int").distinct())
     chosen = []
     for label in (0, 1):
         chosen += examples.where(F.col("label") == label).orderBy(F.xxhash64("window"), "window").limit(TRAINING_FINDINGS // 2).collect()
@@ -286,7 +286,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"],
             )
 
-    return texts.mapInArrow(scan, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
+    return texts.mapInArrow(frugal(scan), "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
 
 
 def mask_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -313,4 +313,4 @@ def mask_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
             texts = pa.array(masked, given.type, mask=given.is_null().to_numpy(zero_copy_only=False))
             yield batch.set_column(place, batch.schema.field(place), texts)
 
-    return docs.mapInArrow(mask, docs.schema)
+    return docs.mapInArrow(frugal(mask), docs.schema)

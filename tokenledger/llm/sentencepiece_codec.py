@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokenledger.llm.words import text_column
+from tokenledger.llm.words import frugal, text_column
 
 SPACE = "▁"
 #: Words whose ids a task remembers; when there are so many, the older half is forgotten.
@@ -198,7 +198,7 @@ def encode_texts(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_c
     """
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return texts.mapInArrow(_encoding(shared), "doc_id long, ids array<int>, exact boolean")
+    return texts.mapInArrow(frugal(_encoding(shared)), "doc_id long, ids array<int>, exact boolean")
 
 
 def decode_ids(encoded: DataFrame, pieces: Pieces, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:

@@ -8,9 +8,10 @@ the same class, other than class 0.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,26 @@ class Words:
         return np.searchsorted(self.row, np.arange(self.n_rows + 1))
 
 
+def frugal(function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``function`` for ``mapInArrow``, returning unused memory to the system at the end of each task.
+
+    Spark keeps a Python worker for later tasks.  What its allocators hold back is then missing beside the executor's heap.
+    """
+
+    @wraps(function)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from function(batches)
+        finally:
+            _powers.cache_clear()
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+            if trim:
+                trim(0)
+
+    return run
+
+
 def text_column(batch: pa.RecordBatch, name: str) -> pa.Array:
     """A text column with nulls as empty texts."""
     return batch.column(name).cast(pa.large_string()).fill_null("")
