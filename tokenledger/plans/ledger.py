@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenledger.functions import ZERO_ADDRESS
-from tokenledger.operators import gains
+from tokenledger.operators import funding, gains, holdings
 from tokenledger.operators import ledger as ops
 from tokenledger.operators import prices as price_ops
 from tokenledger.plans.sql import DAILY_CLOSE_CTE, LEDGER_CTE, PRICED_LEGS_CTE, SQL_DAY
@@ -302,3 +302,57 @@ FROM flows f LEFT JOIN daily_close c ON f.token = c.token AND f.day = c.day GROU
 def realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each wallet gained or lost on tokens it gave away, first in first out, at daily closes."""
     return gains.realized_gains(_flows(spark, data_dir), price_ops.daily_close(read_input(spark, data_dir, "swaps")))
+
+
+def raw_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance of every wallet in every token in whole base units, exact whatever the number of digits."""
+    return holdings.raw_balances(read_input(spark, data_dir, "transfers"))
+
+
+def holding_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each wallet held each token, from first to last day, and the most it held."""
+    return holdings.holding_periods(read_input(spark, data_dir, "transfers"))
+
+
+def funding_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every wallet's first funder, and the wallet at which the trail of first funders begins."""
+    return funding.funding_origins(read_input(spark, data_dir, "transfers"))
+
+
+def monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wallet's monthly statement in USD: worth at start and end, movements, and the gain that remains."""
+    closes = price_ops.daily_close(read_input(spark, data_dir, "swaps"))
+    return holdings.monthly_statements(_entries(spark, data_dir), _anchor(spark, data_dir), closes)
+
+
+MONTHLY_STATEMENTS_SQL = f"""WITH {LEDGER_CTE}, {DAILY_CLOSE_CTE},
+entries AS (SELECT account, token, day, amount FROM ledger WHERE account IS NOT NULL),
+months AS (
+    SELECT account, CAST(unnest(generate_series(
+        CAST(date_trunc('month', min(day)) AS TIMESTAMP),
+        (SELECT CAST(date_trunc('month', max(day)) AS TIMESTAMP) FROM entries), INTERVAL 1 MONTH)) AS DATE) AS month
+    FROM entries GROUP BY account
+),
+held AS (
+    SELECT m.account, m.month, last_day(m.month) AS month_end, e.token, sum(e.amount) AS balance
+    FROM months m JOIN entries e ON e.account = m.account AND e.day <= last_day(m.month) GROUP BY ALL
+),
+worth AS (
+    SELECT h.account, h.month, sum(h.balance * c.price_usd) AS usd
+    FROM held h ASOF JOIN daily_close c ON h.token = c.token AND h.month_end >= c.day
+    WHERE h.balance > 0 GROUP BY ALL
+),
+moved AS (
+    SELECT e.account, CAST(date_trunc('month', e.day) AS DATE) AS month,
+           sum(greatest(e.amount, 0) * c.price_usd) AS received, sum(greatest(-e.amount, 0) * c.price_usd) AS sent
+    FROM entries e ASOF JOIN daily_close c ON e.token = c.token AND e.day >= c.day GROUP BY ALL
+),
+statements AS (
+    SELECT account, month, coalesce(received, 0) AS received_usd, coalesce(sent, 0) AS sent_usd,
+           coalesce(usd, 0) AS closing_usd,
+           lag(coalesce(usd, 0), 1, 0) OVER (PARTITION BY account ORDER BY month) AS opening_usd
+    FROM months LEFT JOIN worth USING (account, month) LEFT JOIN moved USING (account, month)
+)
+SELECT account, month, opening_usd, received_usd, sent_usd,
+       closing_usd - opening_usd - received_usd + sent_usd AS gain_usd, closing_usd
+FROM statements"""
