@@ -9,7 +9,7 @@ the same class, other than class 0.
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, wraps
 
@@ -158,8 +158,13 @@ def word_hashes(words: Words) -> np.ndarray:
 
 def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hash of the ``n`` words from each position on, over row borders; empty if there are fewer."""
-    size = max(0, len(hashes) - n + 1)
+    return pattern_hashes(hashes, range(n))
+
+
+def pattern_hashes(hashes: np.ndarray, places: Sequence[int]) -> np.ndarray:
+    """Hash of the words at some ``places`` after each position, in ascending order; over row borders too."""
+    size = max(0, len(hashes) - places[-1])
     total = np.zeros(size, dtype=_U64)
-    for k in range(n):
+    for k in places:
         total = total * _U64(_BASE) + hashes[k : k + size]
     return mix(total)
