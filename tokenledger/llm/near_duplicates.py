@@ -193,8 +193,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _linked_within(group: pa.Table, percent: int) -> pa.Table:
-    """Links ``a, b`` from each of some documents to the smallest one that similar ones among them connect it with."""
+    """Links ``a, b`` from each of some documents to the smallest one that similar ones among them connect it with.
+
+    Documents of one block are compared with each other, those of two blocks only with the other block.
+    """
     group = group.sort_by("rep")
+    blocks = group.column("block").to_numpy()
+    one, other = blocks == blocks.min(), blocks == blocks.max()
     ids, lists = group.column("rep").to_numpy(), group.column("shingles").combine_chunks()
     sizes = lists.value_lengths().to_numpy().astype(np.int64)
     flat, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(ids)), sizes)
@@ -202,13 +207,15 @@ def _linked_within(group: pa.Table, percent: int) -> pa.Table:
     column, owner = np.cumsum(np.diff(flat[order], prepend=flat[order[:1]]) != 0), owner[order]
     shared = np.bincount(column)[column] > 1
     column, owner = np.unique(column[shared], return_inverse=True)[1], owner[shared]
-    both = np.zeros((len(ids), len(ids)), np.float32)
+    common = np.zeros((one.sum(), other.sum()), np.float32)
     for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS_AT_ONCE):
         some = slice(*np.searchsorted(column, [first, first + COLUMNS_AT_ONCE]))
         holds = np.zeros((len(ids), COLUMNS_AT_ONCE), np.float32)
         holds[owner[some], column[some] - first] = 1
-        both += holds @ holds.T
-    both = both.astype(np.int64)
+        common += holds[one] @ holds[other].T
+    both = np.zeros((len(ids), len(ids)), np.int64)
+    both[np.ix_(one, other)] = common
+    both[np.ix_(other, one)] = common.T
     similar = 100 * both >= percent * (sizes[:, None] + sizes - both)
     apart, links = np.ones(len(ids), bool), []
     for start in range(len(ids)):
@@ -224,18 +231,35 @@ def _linked_within(group: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
 
+def _tiles(members: DataFrame) -> DataFrame:
+    """Members of dense nodes, ``x, y, block, rep``, for each two blocks ``x`` and ``y`` to compare.
+
+    A component that fills a block has blocks of its own, which are never compared with each other.
+    """
+    docs = members.groupBy("rep").agg(F.min("low").alias("home"), F.first("size").alias("size"), F.min("component").alias("component"))
+    fills = (F.count("*") >= BLOCK_DOCS) | (F.sum("size") >= BLOCK_SHINGLES)
+    large = docs.groupBy("component").agg(fills.alias("fills")).where("fills").select("component", F.col("component").alias("own"))
+    docs = docs.join(large, "component", "left")
+    docs = docs.withColumn("deck", F.when(F.col("own").isNull(), F.xxhash64("home")).otherwise(F.xxhash64(F.lit("own"), "own")))
+    parts = docs.groupBy("deck").agg(F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("size") / BLOCK_SHINGLES)).alias("parts"))
+    blocks = docs.join(parts, "deck").select("rep", "own", F.xxhash64("deck", F.pmod(F.xxhash64("rep"), "parts")).alias("block"))
+    members = keep(members.select("path", "rep").join(blocks, "rep"))
+    there = keep(members.select("path", "block", "own").distinct())
+    met = there.join(there.toDF("path", "other", "other_own"), "path").where("own is null or other_own is null or own <> other_own")
+    return (
+        members.select("path", "block", "rep").join(met.select("path", "block", "other"), ["path", "block"])
+        .select(F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "rep")
+        .distinct()
+    )
+
+
 def _linked_in_dense_nodes(texts: DataFrame, members: DataFrame, bound: Bound) -> DataFrame:
     """Confirmed links between members of nodes that stay large because all in them are much alike.
 
-    Such documents are dealt into blocks, and each two blocks that meet in a node are compared in one task.  A full
-    set is sent once for each block that it meets, not for each document.
+    Such documents are dealt into blocks, and each two blocks that meet in a node are compared in one task, unless
+    all in both are connected already.  A full set is sent once for each block that it meets, not for each document.
     """
-    homes = members.groupBy("rep").agg(F.min("low").alias("home"), F.first("size").alias("size"))
-    parts = homes.groupBy("home").agg(F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("size") / BLOCK_SHINGLES)).alias("parts"))
-    blocks = homes.join(parts, "home").select("rep", F.xxhash64("home", F.pmod(F.xxhash64("rep"), "parts")).alias("block"))
-    members = keep(members.select("path", "rep").join(blocks, "rep"))
-    met = members.select("path", F.col("block").alias("other")).distinct()
-    tiles = keep(members.join(met, "path").select(F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "rep").distinct())
+    tiles = keep(_tiles(members))
     sets = _sets_of(texts, tiles.select("rep")).toDF("rep", "shingles")
 
     def linked(group: pa.Table) -> pa.Table:
@@ -281,7 +305,7 @@ def _links_between(texts: DataFrame, sets: DataFrame, bound: Bound) -> DataFrame
             break
         members = keep(_unconnected(_branches(members, depth, bound)))
         ends = ends.unionByName(members if depth == MAX_DEPTH else members.where(F.col("n") <= NODE_LIMIT))
-    dense = ends.where(F.col("n") > NODE_LIMIT).select("path", F.col("pivot.rep").alias("low"), "rep", "size")
+    dense = ends.where(F.col("n") > NODE_LIMIT).select("path", F.col("pivot.rep").alias("low"), "rep", "size", "component")
     if dense.take(1):
         links = keep(links.union(_linked_in_dense_nodes(texts, dense, bound)))
         ends = keep(_grouped(ends, links))
