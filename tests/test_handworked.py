@@ -118,3 +118,12 @@ def test_hourly_close_latest_day_from_stored_flows(t):
     flows = positions.swap_daily_flows(t["swaps"]).where("day < DATE'2023-01-02'")
     got = {(r.token, r.bucket.strftime("%m-%d %H:%M")) for r in prices.hourly_close_latest_day(t["swaps"], flows).collect()}
     assert got == {("A", "01-01 10:30"), ("WETH", "01-01 10:30"), ("A", "01-01 11:30"), ("USDC", "01-01 11:30")}
+
+
+def test_negative_balances_and_token_holders(t):
+    entries = ledger.transfer_ledger(ledger.scale_transfers(t["transfers"], t["token_decimals"]))
+    assert {tuple(r) for r in ledger.negative_balances(entries).select("account", "token", "balance", "gross").collect()} == {
+        ("w2", "U", -2.5, 2.5), ("w3", "N", -7.0, 7.0)}
+    holders = ledger.token_holders(ledger.token_balances(entries))
+    assert {r.token: (r.holders, r.held, r.top_balance, r.top_share) for r in holders.collect()} == {
+        "A": (2, 100.0, 65.0, 0.65), "U": (1, 2.5, 2.5, 1.0), "N": (1, 7.0, 7.0, 1.0)}
