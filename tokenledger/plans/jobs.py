@@ -39,7 +39,7 @@ from tokenledger.operators import ledger as ledger_ops
 from tokenledger.operators import positions as position_ops
 from tokenledger.operators import prices as price_ops
 from tokenledger.operators.merge import cursor_slice, merge_add, merge_replace
-from tokenledger.sources.runs import Output, on_days_of, run, run_snapshot, settle
+from tokenledger.sources.runs import Output, days_of, on_days_of, run, run_snapshot, settle
 from tokenledger.sources.store import Store
 
 DAY_PARTITIONED = ("day",)
@@ -168,14 +168,24 @@ def flow_outputs(
     prefix: str,
     balances_schema: T.StructType,
     extra: Sequence[Output] = (),
+    in_order: bool = False,
 ) -> list[Output]:
-    """Stage one delta of daily flows, then merge it into stored daily flows and balances."""
+    """Stage one delta of daily flows, then merge it into stored daily flows and balances.
+
+    Only days that are stored already are merged; others are taken as they are.  ``in_order`` tells that each task of
+    the delta holds a range of days.
+    """
     delta_name, flows_table, balances_table = f"{prefix}_delta", f"{prefix}_daily_flows", f"{prefix}_balances"
 
     def flows(staged: dict) -> DataFrame:
         d = staged[delta_name]
         stored = on_days_of(store.read(flows_table, schemas.DAILY_FLOWS), d)
-        return merge_add(stored, d, FLOW_KEY, ["amount"])
+        days = days_of(stored)
+        if not days:
+            return d
+        known = F.coalesce(F.col("day").isin(days), F.lit(False))
+        merged = merge_add(stored, d.where(known), FLOW_KEY, ["amount"])
+        return d.where(~known).unionByName(merged.hint("rebalance", "day") if in_order else merged)
 
     def balances(staged: dict) -> DataFrame:
         # The delta is summed to the balance key before the merge.
@@ -185,7 +195,7 @@ def flow_outputs(
 
     return [
         Output(delta_name, schemas.DAILY_FLOWS, delta),
-        Output(flows_table, schemas.DAILY_FLOWS, flows, flows_table, DAY_PARTITIONED),
+        Output(flows_table, schemas.DAILY_FLOWS, flows, flows_table, DAY_PARTITIONED, gathered=in_order),
         Output(balances_table, balances_schema, balances, balances_table, bucket_by=BALANCE_KEY),
         *extra,
     ]
@@ -210,8 +220,7 @@ def refresh_swap_flows(store: Store, swaps: DataFrame, hi: int | None = None):
 
 
 def _transfer_delta(new_transfers: DataFrame, token_decimals: DataFrame) -> DataFrame:
-    scaled = ledger_ops.scale_transfers(new_transfers, token_decimals)
-    return ledger_ops.transfer_daily_flows(ledger_ops.transfer_ledger(scaled))
+    return ledger_ops.transfer_daily_flows(ledger_ops.ledger_by_day(new_transfers, token_decimals, in_order=True))
 
 
 def transfer_outputs(
@@ -220,12 +229,12 @@ def transfer_outputs(
     """New transfers added to flows and balances, and noted per day so that later gaps can be found."""
 
     def days(_: dict) -> DataFrame:
-        new = ledger_ops.event_days(ledger_ops.scale_transfers(new_transfers, token_decimals))
+        new = ledger_ops.event_days(ledger_ops.scaled_rows(new_transfers, token_decimals))
         return ledger_ops.combined_event_days(store.read("transfer_days", schemas.TRANSFER_DAYS), new)
 
     noted = Output("transfer_days", schemas.TRANSFER_DAYS, days, "transfer_days")
     return flow_outputs(
-        store, lambda _: _transfer_delta(new_transfers, token_decimals), "transfer", schemas.TRANSFER_BALANCES, [noted, *extra]
+        store, lambda _: _transfer_delta(new_transfers, token_decimals), "transfer", schemas.TRANSFER_BALANCES, [noted, *extra], in_order=True
     )
 
 

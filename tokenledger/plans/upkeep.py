@@ -87,13 +87,12 @@ def refresh_all_tables(store: Store, swaps: DataFrame, transfers: DataFrame, tok
 def _repair_outputs(store: Store, transfers: DataFrame, token_decimals: DataFrame, days: list[dt.date]) -> list[Output]:
     repaired = F.col("day").isin(days)
 
-    def scaled() -> DataFrame:
+    def late() -> DataFrame:
         # Bounds on the time reach the scan; the days between them that need no repair are left out after it.
-        on_days = cursor_slice(transfers, epoch_of_day(days[0]) - 1, epoch_of_day(days[-1]) + 86399).where(utc_day("ts").isin(days))
-        return ledger_ops.scale_transfers(on_days, token_decimals)
+        return cursor_slice(transfers, epoch_of_day(days[0]) - 1, epoch_of_day(days[-1]) + 86399).where(utc_day("ts").isin(days))
 
     def flows(_: dict) -> DataFrame:
-        return ledger_ops.transfer_daily_flows(ledger_ops.transfer_ledger(scaled()))
+        return ledger_ops.transfer_daily_flows(ledger_ops.ledger_by_day(late(), token_decimals, in_order=True))
 
     def difference(staged: dict) -> DataFrame:
         stored = store.read("transfer_daily_flows", schemas.DAILY_FLOWS).where(repaired)
@@ -106,10 +105,10 @@ def _repair_outputs(store: Store, transfers: DataFrame, token_decimals: DataFram
 
     def noted(_: dict) -> DataFrame:
         kept = store.read("transfer_days", schemas.TRANSFER_DAYS).where(~repaired)
-        return kept.unionByName(ledger_ops.event_days(scaled()))
+        return kept.unionByName(ledger_ops.event_days(ledger_ops.scaled_rows(late(), token_decimals)))
 
     return [
-        Output("transfer_daily_flows", schemas.DAILY_FLOWS, flows, "transfer_daily_flows", DAY_PARTITIONED),
+        Output("transfer_daily_flows", schemas.DAILY_FLOWS, flows, "transfer_daily_flows", DAY_PARTITIONED, gathered=True),
         Output("difference", schemas.DAILY_FLOWS, difference),
         Output("transfer_balances", schemas.TRANSFER_BALANCES, balances, "transfer_balances", bucket_by=BALANCE_KEY),
         Output("transfer_days", schemas.TRANSFER_DAYS, noted, "transfer_days"),
@@ -126,7 +125,7 @@ def repair_transfer_flows(store: Store, transfers: DataFrame, token_decimals: Da
     holds others; days that it lacks altogether stay as they are.  Without late transfers nothing is written.
     """
     settle(store, _repair_outputs(store, transfers, token_decimals, []))
-    found = ledger_ops.event_days(ledger_ops.scale_transfers(transfers, token_decimals)).alias("f")
+    found = ledger_ops.event_days(ledger_ops.scaled_rows(transfers, token_decimals)).alias("f")
     known = store.read("transfer_days", schemas.TRANSFER_DAYS).alias("k")
     same = F.col("f.events").eqNullSafe(F.col("k.events")) & F.col("f.digest").eqNullSafe(F.col("k.digest"))
     differing = found.join(known, F.col("f.day") == F.col("k.day"), "left").where(~same).select("f.day").collect()

@@ -27,7 +27,8 @@ from tokenledger.sources.store import Store
 class Output:
     """One staged output of a run; ``publish_as`` names the target table (None: staging only).
 
-    ``reads`` names stored tables that it is built from, besides the target.
+    ``reads`` names stored tables that it is built from, besides the target.  ``gathered`` tells that each task of
+    ``build`` holds few partitions of the target, which then needs no shuffle to be published.
     """
 
     name: str
@@ -37,12 +38,13 @@ class Output:
     partition_by: Sequence[str] = field(default_factory=tuple)
     bucket_by: Sequence[str] = field(default_factory=tuple)
     reads: Sequence[str] = field(default_factory=tuple)
+    gathered: bool = False
 
 
 def _publish(store: Store, run: str, outputs: Sequence[Output]) -> None:
     for out in outputs:
         if out.publish_as is not None:
-            store.publish(store.staging(run, out.name), out.publish_as, out.schema, out.partition_by, out.bucket_by)
+            store.publish(store.staging(run, out.name), out.publish_as, out.schema, out.partition_by, out.bucket_by, out.gathered)
 
 
 def _describe(outputs: Sequence[Output]) -> str:

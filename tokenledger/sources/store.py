@@ -81,12 +81,16 @@ class Store:
         df = self.spark.read.schema(schema).parquet(self.path(table))
         return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
-    def write(self, df: DataFrame, path: str, partition_by: Sequence[str] = (), dynamic: bool = False) -> None:
-        if partition_by:
+    def write(
+        self, df: DataFrame, path: str, partition_by: Sequence[str] = (), dynamic: bool = False, gathered: bool = False
+    ) -> None:
+        """``gathered``: the tasks that write hold few partitions each already, so that no shuffle is needed."""
+        if partition_by and not gathered:
             # Gather each partition's rows into few tasks so that a day folder
             # gets few files; adaptive execution still splits a very large day.
             df = df.hint("rebalance", *partition_by)
-        writer = df.write.mode("overwrite")
+        # Addresses are hexadecimal text, which takes half the space this way.
+        writer = df.write.mode("overwrite").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
             if dynamic:
@@ -100,6 +104,7 @@ class Store:
         schema: T.StructType,
         partition_by: Sequence[str] = (),
         bucket_by: Sequence[str] = (),
+        gathered: bool = False,
     ) -> None:
         """Overwrite ``table`` from a staging folder (only the staged partitions if partitioned)."""
         df = self.spark.read.schema(schema).parquet(staged)
@@ -113,7 +118,7 @@ class Store:
                 .saveAsTable(self.catalog_name(table))
             )
             return
-        self.write(df, self.path(table), partition_by, dynamic=bool(partition_by))
+        self.write(df, self.path(table), partition_by, dynamic=bool(partition_by), gathered=gathered)
 
     def catalog_name(self, table: str) -> str:
         """Name of the session catalog table over ``table`` when snapshots are bucketed."""
