@@ -38,3 +38,24 @@ def test_later_deliveries_add_to_stored_events(spark, tmp_path):
     rejected = spark.read.parquet(store.path("quarantine_transfers"))
     assert sorted(r.log_index for r in stored.collect()) == [1, 2]
     assert sorted(r.log_index for r in rejected.collect()) == [3, 4]
+
+
+def test_clean_events_reach_their_days_in_one_shuffle(spark, tmp_path, monkeypatch):
+    from tokenledger import schemas
+
+    rows = [(1672531200 + 3600 * k, "a", "b", "token", "5", f"hash-{k}", k) for k in range(960)]
+    source = str(tmp_path / "transfers")
+    spark.createDataFrame(rows + rows[:9], schemas.TRANSFERS).write.parquet(source)
+    writes, write = [], Store.write
+
+    def noted(self, df, path, partition_by=(), dynamic=False, gathered=False):
+        writes.append((tuple(partition_by), gathered))
+        write(self, df, path, partition_by, dynamic, gathered)
+
+    monkeypatch.setattr(Store, "write", noted)
+    store = Store(spark, str(tmp_path / "store"))
+    loaded = loaders.load_transfers(spark, source, store)
+    assert (("day",), True) in writes and (("day",), False) not in writes
+    assert loaded.count() == 960 and loaded.select("day").distinct().count() == 40
+    # Each task wrote a range of days, so that hardly any day is spread over two files.
+    assert len(loaded.inputFiles()) <= 60

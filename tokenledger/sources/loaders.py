@@ -70,13 +70,15 @@ def _load_events(
     def events(_: dict) -> DataFrame:
         # Copies share every column, so the distinct rows are one row per event.
         stored = on_days_of(store.read(name, clean.schema), clean)
-        return clean.unionByName(stored).select(*key, *[c for c in clean.columns if c not in key]).distinct()
+        # They also share the day, so that each task can hold a range of days.
+        dealt = clean.unionByName(stored).repartitionByRange("day", *key)
+        return dealt.select(*key, *[c for c in clean.columns if c not in key]).distinct()
 
     def quarantine(_: dict) -> DataFrame:
         return rejected.unionByName(store.read(f"quarantine_{name}", rejected.schema)).distinct()
 
     outputs = [
-        Output(name, clean.schema, events, name, ("day",)),
+        Output(name, clean.schema, events, name, ("day",), gathered=True),
         Output(f"quarantine_{name}", rejected.schema, quarantine, f"quarantine_{name}"),
     ]
     run_snapshot(store, f"load_{name}", outputs)
