@@ -56,3 +56,7 @@ def test_as_of_cutoff_reaches_the_scan(spark, sf):
 def test_no_python_runs_per_row(spark, sf, query):
     plan = _plan(query(spark, sf))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_daily_flows_shuffle_the_transfers_once(spark, sf):
+    assert _plan(ledger.transfer_daily_flows(spark, sf)).count("Exchange hashpartitioning") == 1 + 1  # and the decimals
