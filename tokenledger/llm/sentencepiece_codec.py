@@ -27,7 +27,7 @@ SPACE = "▁"
 REMEMBERED_WORDS = 200_000
 BYTES_AT_ONCE = 1 << 20
 
-_TWO = (2,)
+_SHORT = (2, 3)
 #: Stands for ``SPACE`` itself in a text; no valid text has this code point.
 _MARK = "\udc00"
 #: A word, number or run of marks (raised digits among them), with the spaces before it.
@@ -73,10 +73,10 @@ class Codec:
         self.byte_score = 2 * min((score for _, score in self.scored.values()), default=-1.0) - 1
         self.data = {i: piece.replace(SPACE, " ").encode() for piece, ((i,), _) in self.scored.items()}
         self.data.update((i, bytes([byte])) for byte, i in enumerate(self.byte_ids))
-        #: Lengths of the pieces with a given ending of three characters; those of two can end anywhere.
+        #: Lengths of the pieces with a given ending of four characters; those of two or three can end anywhere.
         self.lengths: dict[str, tuple[int, ...]] = {}
-        for size, ending in sorted({(len(piece), piece[-3:]) for piece in self.scored if len(piece) > 2}):
-            self.lengths[ending] = (*self.lengths.get(ending, (2,)), size)
+        for size, ending in sorted({(len(piece), piece[-4:]) for piece in self.scored if len(piece) > 3}):
+            self.lengths[ending] = (*self.lengths.get(ending, _SHORT), size)
         self.splits_words = all(_WORD.fullmatch(piece) for piece in self.scored)
         self.known: dict[str, tuple[int, ...]] = {}
 
@@ -93,7 +93,7 @@ class Codec:
             ids = piece_of(char) or self._bytes_of(char)
             top, first = totals[size] + ids[1], size
             size += 1
-            for length in lengths_of(window[-3:], _TWO):
+            for length in lengths_of(window[-4:], _SHORT):
                 if length > size:
                     break
                 step = piece_of(window[-length:])
