@@ -12,6 +12,8 @@ from tokenledger.functions.columns import (
     leg_price,
     scaled_amount,
     utc_day,
+    with_packed,
+    with_unpacked,
 )
 from tokenledger.functions.ordering import EVENT_ORDER, keep_last
 
@@ -25,4 +27,6 @@ __all__ = [
     "leg_price",
     "scaled_amount",
     "utc_day",
+    "with_packed",
+    "with_unpacked",
 ]

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tokenledger import schemas
-from tokenledger.functions import keep_last, utc_day
+from tokenledger.functions import keep_last, utc_day, with_packed, with_unpacked
 from tokenledger.operators import ledger as ledger_ops
 from tokenledger.operators import positions as position_ops
 from tokenledger.operators import prices as price_ops
@@ -162,6 +162,21 @@ def roll_up_prices(store: Store, per_day: bool = False) -> int:
 # -- swap flows and balances -------------------------------------------------------------
 
 
+def merged_flows(stored: DataFrame, delta: DataFrame) -> DataFrame:
+    """Daily flows with those of a delta added."""
+    both = (with_packed(flows, *BALANCE_KEY) for flows in (stored, delta))
+    return with_unpacked(merge_add(*both, FLOW_KEY, ["amount"]), *BALANCE_KEY)
+
+
+def added_balances(store: Store, table: str, schema: T.StructType, delta: DataFrame) -> DataFrame:
+    """Stored balances with a delta of daily flows added, which is summed to the balance key before the merge."""
+    stored = store.read_keyed(table, schema, BALANCE_KEY)
+    if store.snapshot_buckets:  # the buckets go by the text of the key
+        return merge_add(stored, position_ops.sum_balances(delta), BALANCE_KEY, ["balance"])
+    sums = position_ops.sum_balances(with_packed(delta, *BALANCE_KEY))
+    return with_unpacked(merge_add(with_packed(stored, *BALANCE_KEY), sums, BALANCE_KEY, ["balance"]), *BALANCE_KEY)
+
+
 def flow_outputs(
     store: Store,
     delta: Callable[[dict[str, DataFrame]], DataFrame],
@@ -184,14 +199,11 @@ def flow_outputs(
         if not days:
             return d
         known = F.coalesce(F.col("day").isin(days), F.lit(False))
-        merged = merge_add(stored, d.where(known), FLOW_KEY, ["amount"])
+        merged = merged_flows(stored, d.where(known))
         return d.where(~known).unionByName(merged.hint("rebalance", "day") if in_order else merged)
 
     def balances(staged: dict) -> DataFrame:
-        # The delta is summed to the balance key before the merge.
-        d = position_ops.sum_balances(staged[delta_name])
-        stored = store.read_keyed(balances_table, balances_schema, BALANCE_KEY)
-        return merge_add(stored, d, BALANCE_KEY, ["balance"])
+        return added_balances(store, balances_table, balances_schema, staged[delta_name])
 
     return [
         Output(delta_name, schemas.DAILY_FLOWS, delta),

@@ -13,16 +13,17 @@ from tokenledger.functions import utc_day
 from tokenledger.functions.columns import epoch_of_day
 from tokenledger.operators import ledger as ledger_ops
 from tokenledger.operators import positions as position_ops
-from tokenledger.operators.merge import cursor_slice, merge_add
+from tokenledger.operators.merge import cursor_slice
 from tokenledger.plans.jobs import (
     BALANCE_KEY,
     DAILY_PRICES_JOB,
     DAY_PARTITIONED,
-    FLOW_KEY,
     SWAP_FLOWS_JOB,
     TRANSFER_FLOWS_JOB,
+    added_balances,
     daily_price_output,
     flow_outputs,
+    merged_flows,
     transfer_outputs,
 )
 from tokenledger.sources.runs import Output, after_run, run, settle
@@ -97,11 +98,10 @@ def _repair_outputs(store: Store, transfers: DataFrame, token_decimals: DataFram
     def difference(staged: dict) -> DataFrame:
         stored = store.read("transfer_daily_flows", schemas.DAILY_FLOWS).where(repaired)
         taken_back = stored.withColumn("amount", -F.col("amount"))
-        return merge_add(taken_back, staged["transfer_daily_flows"], FLOW_KEY, ["amount"]).where("amount <> 0")
+        return merged_flows(taken_back, staged["transfer_daily_flows"]).where("amount <> 0")
 
     def balances(staged: dict) -> DataFrame:
-        stored = store.read_keyed("transfer_balances", schemas.TRANSFER_BALANCES, BALANCE_KEY)
-        return merge_add(stored, position_ops.sum_balances(staged["difference"]), BALANCE_KEY, ["balance"])
+        return added_balances(store, "transfer_balances", schemas.TRANSFER_BALANCES, staged["difference"])
 
     def noted(_: dict) -> DataFrame:
         kept = store.read("transfer_days", schemas.TRANSFER_DAYS).where(~repaired)
