@@ -3,7 +3,9 @@
 from pyspark.sql import functions as F
 
 from tokenledger import schemas
+from tokenledger.functions import utc_day
 from tokenledger.operators import ledger, positions, prices
+from tokenledger.operators.events import TRANSFER_KEY
 from tokenledger.plans import jobs
 from tokenledger.sources.loaders import load_transfers
 from tokenledger.sources.store import Store
@@ -121,3 +123,13 @@ def test_rejected_transfers_of_all_sources_are_kept(spark, tmp_path):
     load_transfers(spark, landed(4), store)
     tables = [spark.read.parquet(store.path(name)).select("value") for name in ("quarantine_transfers", "stream_quarantine_transfers")]
     assert sorted(row.value for row in tables[0].union(tables[1]).collect()) == ["bad1", "bad2", "bad3", "bad4"]
+
+
+def test_new_events_reach_their_days_in_one_shuffle(spark, tmp_path):
+    """Also their keys and daily flows are stored by day without a further shuffle."""
+    events = frames(spark)["transfers"].withColumn("day", utc_day("ts"))
+    store = Store(spark, str(tmp_path / "store"))
+    fresh = streams._unseen(store, events.unionByName(events), "seen_transfers", streams.SEEN_TRANSFERS, TRANSFER_KEY)
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Exchange rangepartitioning(day") == 1
+    assert sorted(map(str, fresh.select(*events.columns).collect())) == sorted(map(str, events.distinct().collect()))

@@ -21,11 +21,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tokenledger import schemas
-from tokenledger.functions import hour_bucket, utc_day
+from tokenledger.functions import hour_bucket, utc_day, with_packed, with_unpacked
 from tokenledger.operators import ledger as ledger_ops
 from tokenledger.operators import positions as position_ops
 from tokenledger.operators import prices as price_ops
-from tokenledger.operators.events import SWAP_KEY, TRANSFER_KEY, distinct_swaps, distinct_transfers
+from tokenledger.operators.events import SWAP_KEY, TRANSFER_KEY
 from tokenledger.plans.jobs import (
     DAY_PARTITIONED,
     flow_outputs,
@@ -33,7 +33,7 @@ from tokenledger.plans.jobs import (
     touched_days,
 )
 from tokenledger.sources.loaders import split_rejected, transfer_rejection
-from tokenledger.sources.runs import Output, on_days_of, run, settle
+from tokenledger.sources.runs import Output, days_of, on_days_of, run, settle
 from tokenledger.sources.store import Store
 
 SEEN_SWAPS = T.StructType(
@@ -113,9 +113,22 @@ def _start(
 
 
 def _unseen(store: Store, events: DataFrame, seen_table: str, seen_schema: T.StructType, key: list[str]) -> DataFrame:
-    """Events whose key is not in the seen-keys table, checked only on the days the batch touches."""
-    seen = on_days_of(store.read(seen_table, seen_schema), events)
-    return events.join(seen, [*key, "day"], "left_anti")
+    """Distinct events whose key is not in the seen-keys table, each task holding a range of days.
+
+    Keys are looked up only for days that have seen some.  Copies of an event share its key and day.
+    """
+    place = ["day", *key]
+    texts = [name for name, kind in events.dtypes if kind == "string"]
+    seen = on_days_of(store.read(seen_table, seen_schema).select(*place), events)
+    days = days_of(seen)
+    known = F.coalesce(F.col("day").isin(days), F.lit(False))
+    short = with_packed(events, *texts)
+    fresh = short.where(~known).repartitionByRange(*place).distinct()
+    if days:
+        keys = with_packed(seen, *(name for name in key if name in texts))
+        late = short.where(known).repartition(*place).distinct().join(keys, place, "left_anti")
+        fresh = fresh.unionByName(late.repartitionByRange(*place))
+    return with_unpacked(fresh, *texts)
 
 
 def _seen_output(store: Store, seen_table: str, seen_schema: T.StructType, key: list[str]) -> Output:
@@ -124,7 +137,7 @@ def _seen_output(store: Store, seen_table: str, seen_schema: T.StructType, key:
         stored = on_days_of(store.read(seen_table, seen_schema), new)
         return stored.unionByName(new)
 
-    return Output(seen_table, seen_schema, build, seen_table, DAY_PARTITIONED)
+    return Output(seen_table, seen_schema, build, seen_table, DAY_PARTITIONED, gathered=True)
 
 
 # -- daily prices -------------------------------------------------------------------------------
@@ -171,8 +184,7 @@ def stream_swap_balances(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def events(_: dict) -> DataFrame:
-            fresh = distinct_swaps(batch).withColumn("day", utc_day("ts"))
-            return _unseen(store, fresh, "seen_swaps", SEEN_SWAPS, SWAP_KEY)
+            return _unseen(store, batch.withColumn("day", utc_day("ts")), "seen_swaps", SEEN_SWAPS, SWAP_KEY)
 
         def delta(staged: dict) -> DataFrame:
             return position_ops.sum_daily_flows(position_ops.swap_flow_legs(staged["events"]))
@@ -205,16 +217,16 @@ def stream_transfer_balances(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def events(_: dict) -> DataFrame:
-            scaled = ledger_ops.scale_transfers(batch, token_decimals)
+            scaled = ledger_ops.scaled_rows(batch, token_decimals).withColumn("day", utc_day("ts"))
             return _unseen(store, scaled, "seen_transfers", SEEN_TRANSFERS, TRANSFER_KEY)
 
         def delta(staged: dict) -> DataFrame:
-            return ledger_ops.transfer_daily_flows(ledger_ops.transfer_ledger(staged["events"]))
+            return ledger_ops.transfer_daily_flows(ledger_ops.ledger_in_order(staged["events"]))
 
         outputs = [
             Output("events", SCALED_TRANSFERS, events),
             _seen_output(store, "seen_transfers", SEEN_TRANSFERS, TRANSFER_KEY),
-            *flow_outputs(store, delta, "transfer", schemas.TRANSFER_BALANCES),
+            *flow_outputs(store, delta, "transfer", schemas.TRANSFER_BALANCES, in_order=True),
         ]
         apply_batch_once(store, _batches_of(spark, job, checkpoint), batch_id, outputs)
 
@@ -251,9 +263,7 @@ def stream_load_transfers(
             rejected.withColumns(origin).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
                 *origin
             ).parquet(store.path("stream_quarantine_transfers"))
-            fresh = distinct_transfers(accepted).select(*accepted.columns).withColumn("day", utc_day("ts"))
-            stored = on_days_of(store.read("transfers", TRANSFERS_WITH_DAY), fresh)
-            new = fresh.join(stored.select(*TRANSFER_KEY, "day"), [*TRANSFER_KEY, "day"], "left_anti")
+            new = _unseen(store, accepted.withColumn("day", utc_day("ts")), "transfers", TRANSFERS_WITH_DAY, TRANSFER_KEY)
             columns = [f.name for f in TRANSFERS_WITH_DAY.fields]
             new.select(*columns).write.mode("append").partitionBy("day").parquet(target)
         finally:
