@@ -10,7 +10,7 @@ import pytest
 from tests.compare import duckdb_rows
 from tokenledger import schemas
 from tokenledger.operators.funding import funding_origins
-from tokenledger.operators.holdings import holding_periods, raw_balances
+from tokenledger.operators.holdings import holding_periods, monthly_statements, raw_balances
 from tokenledger.plans import ledger
 from tokenledger.plans.sql import DAILY_CLOSE_CTE, LEDGER_CTE
 
@@ -119,3 +119,13 @@ def test_monthly_statements_equal_their_sql(spark, data_root):
     assert found.keys() == expected.keys() and len(rows) == len(expected)
     for key, values in expected.items():
         assert found[key] == pytest.approx(values, rel=0, abs=1e-9 * max(1, moved.get(key[0], 0))), key
+
+
+def test_accounts_are_together_before_balances_become_monthly_rows(spark):
+    entries = spark.createDataFrame([("w", "A", dt.date(2024, 1, 5), 2.0)], "account string, token string, day date, amount double")
+    closes = spark.createDataFrame([("A", dt.date(2024, 1, 1), 3.0)], "token string, day date, price_usd double")
+    newest = spark.createDataFrame([(dt.date(2024, 3, 1),)], "anchor date")
+    statements = monthly_statements(entries, newest, closes)
+    assert sorted(tuple(row)[2:] for row in statements.collect()) == [(0.0, 6.0, 0.0, 0.0, 6.0), *[(6.0, 0.0, 0.0, 0.0, 6.0)] * 2]
+    plan = statements._jdf.queryExecution().optimizedPlan().toString()  # the last steps stand first
+    assert "RepartitionByExpression [account" in plan[plan.index("Generate explode"):]

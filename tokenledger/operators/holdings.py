@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tokenledger.functions import is_raw_amount, utc_day
+from tokenledger.functions import is_raw_amount, utc_day, with_packed, with_unpacked
 from tokenledger.functions.exact import PARTS, amount_parts, as_digits, carried, is_positive
 from tokenledger.operators.events import distinct_transfers
 from tokenledger.operators.gains import price_on_days
@@ -74,12 +74,14 @@ def monthly_statements(entries: DataFrame, newest: DataFrame, daily_prices: Data
     ).where("start <= last_day(anchor)")
     every_day = days.select("token", F.explode(F.sequence("start", F.last_day("anchor"))).alias("day"))
     prices = price_on_days(every_day, daily_prices).where(F.col("price_usd").isNotNull())
-    monthly = daily.join(prices, ["token", "day"], "left").groupBy(*key, month).agg(
+    monthly = with_packed(daily.join(prices, ["token", "day"], "left"), *key).groupBy(*key, month).agg(
         F.sum(F.col("received") - F.col("sent")).alias("change"),
         *(F.coalesce(F.sum(F.col(name) * F.col("price_usd")), F.lit(0.0)).alias(f"{name}_usd") for name in ("received", "sent")),
     )
     by_month = Window.partitionBy(*key).orderBy("month")
-    balances = monthly.crossJoin(final_month).select(
+    # An account has at most one row per token and month here.  Together from now on, they need no further shuffle,
+    # least of all once each balance has become a row per month.
+    balances = monthly.repartition("account").crossJoin(final_month).select(
         *key, "month", "final", "received_usd", "sent_usd",
         F.sum("change").over(by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("balance"),
         F.coalesce(F.add_months(F.lead("month").over(by_month), -1), "final").alias("until"),
@@ -91,13 +93,15 @@ def monthly_statements(entries: DataFrame, newest: DataFrame, daily_prices: Data
         *key, "balance", "at",
         *(F.when(F.col("at") == F.col("month"), F.col(name)).otherwise(F.lit(0.0)).alias(name) for name in ("received_usd", "sent_usd")),
     )
-    closes = prices.where(F.col("day") == F.last_day("day")).select("token", F.trunc("day", "month").alias("at"), "price_usd")
+    closes = with_packed(prices.where(F.col("day") == F.last_day("day")), "token").select(
+        "token", F.trunc("day", "month").alias("at"), "price_usd"
+    )
     worth = F.when(F.col("balance") > 0, F.col("balance") * F.col("price_usd"))
     statements = standing.join(closes, ["token", "at"], "left").groupBy("account", F.col("at").alias("month")).agg(
         F.sum("received_usd").alias("received_usd"), F.sum("sent_usd").alias("sent_usd"), F.coalesce(F.sum(worth), F.lit(0.0)).alias("closing_usd")
     )
     opening = F.lag("closing_usd", 1, 0.0).over(Window.partitionBy("account").orderBy("month"))
     gain = F.col("closing_usd") - F.col("opening_usd") - F.col("received_usd") + F.col("sent_usd")
-    return statements.withColumn("opening_usd", opening).select(
+    return with_unpacked(statements.withColumn("opening_usd", opening), "account").select(
         "account", "month", "opening_usd", "received_usd", "sent_usd", gain.alias("gain_usd"), "closing_usd"
     )
