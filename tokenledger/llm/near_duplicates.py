@@ -234,9 +234,13 @@ def _linked_within(group: pa.Table, percent: int) -> pa.Table:
 def _tiles(members: DataFrame) -> DataFrame:
     """Members of dense nodes, ``x, y, block, rep``, for each two blocks ``x`` and ``y`` to compare.
 
-    A component that fills a block has blocks of its own, which are never compared with each other.
+    Documents go to blocks with those that they share nodes with, so that a node's members fill few blocks although each
+    is in many other nodes as well.  A component that fills a block has blocks of its own, which are never compared
+    with each other.
     """
-    docs = members.groupBy("rep").agg(F.min("low").alias("home"), F.first("size").alias("size"), F.min("component").alias("component"))
+    homes = members.groupBy("rep").agg(F.min("low").alias("near"))
+    shared = members.select("path", "rep").join(homes, "rep").groupBy("path").agg(F.min("near").alias("home"))
+    docs = members.join(shared, "path").groupBy("rep").agg(F.min("home").alias("home"), F.first("size").alias("size"), F.min("component").alias("component"))
     fills = (F.count("*") >= BLOCK_DOCS) | (F.sum("size") >= BLOCK_SHINGLES)
     large = docs.groupBy("component").agg(fills.alias("fills")).where("fills").select("component", F.col("component").alias("own"))
     docs = docs.join(large, "component", "left")
@@ -244,10 +248,13 @@ def _tiles(members: DataFrame) -> DataFrame:
     parts = docs.groupBy("deck").agg(F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("size") / BLOCK_SHINGLES)).alias("parts"))
     blocks = docs.join(parts, "deck").select("rep", "own", F.xxhash64("deck", F.pmod(F.xxhash64("rep"), "parts")).alias("block"))
     members = keep(members.select("path", "rep").join(blocks, "rep"))
-    there = keep(members.select("path", "block", "own").distinct())
-    met = there.join(there.toDF("path", "other", "other_own"), "path").where("own is null or other_own is null or own <> other_own")
+    # Similar documents share many nodes.  Those in which the same blocks meet count as one, a circle.
+    circles = members.groupBy("path").agg(F.xxhash64(F.array_sort(F.collect_set("block"))).alias("circle"))
+    members = keep(members.join(circles, "path").select("circle", "block", "own", "rep").distinct())
+    there = keep(members.select("circle", "block", "own").distinct())
+    met = there.join(there.toDF("circle", "other", "other_own"), "circle").where("own is null or other_own is null or own <> other_own")
     return (
-        members.select("path", "block", "rep").join(met.select("path", "block", "other"), ["path", "block"])
+        members.select("circle", "block", "rep").join(met.select("circle", "block", "other"), ["circle", "block"])
         .select(F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "rep")
         .distinct()
     )
