@@ -133,3 +133,17 @@ def test_new_events_reach_their_days_in_one_shuffle(spark, tmp_path):
     plan = fresh._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == plan.count("Exchange rangepartitioning(day") == 1
     assert sorted(map(str, fresh.select(*events.columns).collect())) == sorted(map(str, events.distinct().collect()))
+
+
+def test_load_stream_holds_no_batch_in_memory(spark, tmp_path, monkeypatch):
+    real, plans = streams._unseen, []
+
+    def noted(store, events, *rest):
+        plans.append(events._jdf.queryExecution().executedPlan().toString())
+        return real(store, events, *rest)
+
+    monkeypatch.setattr(streams, "_unseen", noted)
+    landing, store = str(tmp_path / "landing"), Store(spark, str(tmp_path / "store"))
+    _land(frames(spark)["transfers"], landing)
+    streams.stream_load_transfers(spark, landing, store, str(tmp_path / "c")).awaitTermination()
+    assert plans and not any("InMemoryTableScan" in plan for plan in plans)

@@ -255,19 +255,15 @@ def stream_load_transfers(
     target = store.path("transfers")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds two writes; keep it for the handler instead of reading its files twice.
-        batch = batch.persist()
-        try:
-            accepted, rejected = split_rejected(batch, transfer_rejection(batch))
-            origin = {"stream": F.lit(_batches_of(spark, "load", checkpoint)), "batch_id": F.lit(batch_id)}
-            rejected.withColumns(origin).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                *origin
-            ).parquet(store.path("stream_quarantine_transfers"))
-            new = _unseen(store, accepted.withColumn("day", utc_day("ts")), "transfers", TRANSFERS_WITH_DAY, TRANSFER_KEY)
-            columns = [f.name for f in TRANSFERS_WITH_DAY.fields]
-            new.select(*columns).write.mode("append").partitionBy("day").parquet(target)
-        finally:
-            batch.unpersist()
+        # The batch feeds two writes.  Its files are read for each, as they are far smaller than the rows in memory.
+        accepted, rejected = split_rejected(batch, transfer_rejection(batch))
+        origin = {"stream": F.lit(_batches_of(spark, "load", checkpoint)), "batch_id": F.lit(batch_id)}
+        rejected.withColumns(origin).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            *origin
+        ).parquet(store.path("stream_quarantine_transfers"))
+        new = _unseen(store, accepted.withColumn("day", utc_day("ts")), "transfers", TRANSFERS_WITH_DAY, TRANSFER_KEY)
+        columns = [f.name for f in TRANSFERS_WITH_DAY.fields]
+        new.select(*columns).write.mode("append").partitionBy("day").parquet(target)
 
     stream = read_stream(spark, source, schemas.TRANSFERS, max_files_per_trigger)
     return _start(stream, handle, checkpoint, available_now, "stream_load_transfers")
