@@ -235,3 +235,12 @@ def test_hourly_prices_read_swaps_that_land_after_a_run(spark, t, tmp_path):
     jobs.refresh_hourly_prices(store, t["swaps"])
     hourly = sorted(tuple(r) for r in jobs.stored_table(store, "hourly_prices").collect())
     assert hourly == sorted(tuple(r) for r in prices.hourly_close(t["swaps"]).collect())
+
+
+def test_new_flows_have_equal_tokens_side_by_side(spark):
+    t = frames(spark)
+    flows = ledger.flows_in_order(t["transfers"], t["token_decimals"])
+    in_tasks = [[(row.token, row.account, row.day) for row in rows] for rows in flows.rdd.glom().collect()]
+    assert any(in_tasks) and all(rows == sorted(rows) for rows in in_tasks)
+    plain = ledger.transfer_daily_flows(ledger.transfer_ledger(ledger.scale_transfers(t["transfers"], t["token_decimals"])))
+    assert sorted(map(str, flows.collect())) == sorted(map(str, plain.collect()))

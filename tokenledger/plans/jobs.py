@@ -231,10 +231,6 @@ def refresh_swap_flows(store: Store, swaps: DataFrame, hi: int | None = None):
 # -- transfer flows, balances and net worth ---------------------------------------------------
 
 
-def _transfer_delta(new_transfers: DataFrame, token_decimals: DataFrame) -> DataFrame:
-    return ledger_ops.transfer_daily_flows(ledger_ops.ledger_by_day(new_transfers, token_decimals, in_order=True))
-
-
 def transfer_outputs(
     store: Store, new_transfers: DataFrame, token_decimals: DataFrame, extra: Sequence[Output] = ()
 ) -> list[Output]:
@@ -246,7 +242,7 @@ def transfer_outputs(
 
     noted = Output("transfer_days", schemas.TRANSFER_DAYS, days, "transfer_days")
     return flow_outputs(
-        store, lambda _: _transfer_delta(new_transfers, token_decimals), "transfer", schemas.TRANSFER_BALANCES, [noted, *extra], in_order=True
+        store, lambda _: ledger_ops.flows_in_order(new_transfers, token_decimals), "transfer", schemas.TRANSFER_BALANCES, [noted, *extra], in_order=True
     )
 
 

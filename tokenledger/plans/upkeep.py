@@ -93,7 +93,7 @@ def _repair_outputs(store: Store, transfers: DataFrame, token_decimals: DataFram
         return cursor_slice(transfers, epoch_of_day(days[0]) - 1, epoch_of_day(days[-1]) + 86399).where(utc_day("ts").isin(days))
 
     def flows(_: dict) -> DataFrame:
-        return ledger_ops.transfer_daily_flows(ledger_ops.ledger_by_day(late(), token_decimals, in_order=True))
+        return ledger_ops.flows_in_order(late(), token_decimals)
 
     def difference(staged: dict) -> DataFrame:
         stored = store.read("transfer_daily_flows", schemas.DAILY_FLOWS).where(repaired)
